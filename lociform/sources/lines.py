@@ -9,8 +9,17 @@ LINE_COLUMNS = ["file", "line_no", "line"]
 
 
 def select_files(lines: DataFrame, name_regex: str) -> DataFrame:
-    """Keep the lines of files whose name matches ``name_regex``."""
-    return lines.filter(F.col("file").rlike(name_regex))
+    """Keep the lines of files whose name matches ``name_regex``.
+
+    A literal prefix of an anchored pattern is also applied as ``startswith``,
+    which Parquet scans take as a pushed filter.
+    """
+    import re
+    out = lines.filter(F.col("file").rlike(name_regex))
+    m = re.match(r"\^([A-Za-z0-9_\-]+)", name_regex)
+    if m and not re.match(r"[?*+{|]", name_regex[m.end():m.end() + 1] or "x"):
+        out = out.filter(F.col("file").startswith(m.group(1)))
+    return out
 
 
 def name_part(file: Column, regex: str, group: int = 1) -> Column:
