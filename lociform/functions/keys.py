@@ -25,7 +25,17 @@ KEY_COLUMNS = ["_seq", "_pos", "_del", "_ins"]
 POSITION_KEY_COLUMNS = ["_seq", "_pos"]
 
 
-def _common_prefix_length(a: Column, b: Column) -> Column:
+def let(value: Column, body) -> Column:
+    """Bind ``value`` once and evaluate ``body(value)``.
+
+    Written as ``transform(array(value), body)[0]``: the lambda variable is
+    computed once per row, so a value used many times in ``body`` is neither
+    recomputed nor copied when Catalyst substitutes column aliases.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def common_prefix_length(a: Column, b: Column) -> Column:
     """Length of the longest common prefix of two non-null strings."""
     m = F.least(F.length(a), F.length(b))
     first_diff = F.array_position(
@@ -38,40 +48,57 @@ def _common_prefix_length(a: Column, b: Column) -> Column:
         F.least(first_diff.cast("int") - 1, m))
 
 
+def variant_key_struct(chrom: Column, pos: Column, ref: Column, alt: Column) -> Column:
+    """``struct<_seq, _pos, _del, _ins>`` for a raw ``chr, pos, ref, alt`` (pos 1-based)."""
+
+    def with_prefix(v):
+        r, a = v["r"], v["a"]
+        snv = (F.length(r) == 1) & (F.length(a) == 1)
+        p = (F.when(snv, F.when(r == a, F.lit(1)).otherwise(F.lit(0)))
+             .otherwise(common_prefix_length(r, a)))
+        return let(F.struct(v["c"].alias("c"), v["q"].alias("q"), p.alias("p"),
+                            F.substring(r, p + 1, 1 << 30).alias("rr"),
+                            F.substring(a, p + 1, 1 << 30).alias("ar")), with_suffix)
+
+    def with_suffix(w):
+        rr, ar = w["rr"], w["ar"]
+        s = (F.when((F.length(rr) <= 1) & (F.length(ar) <= 1),
+                    F.when((F.length(rr) == 1) & (rr == ar), F.lit(1)).otherwise(F.lit(0)))
+             .otherwise(common_prefix_length(F.reverse(rr), F.reverse(ar))))
+        return let(F.struct(w["c"].alias("c"), w["q"].alias("q"), w["p"].alias("p"),
+                            rr.alias("rr"), ar.alias("ar"), s.alias("s")), finish)
+
+    def finish(x):
+        c, q = x["c"], x["q"]
+        valid = c.isNotNull() & (F.length(c) > 0) & q.isNotNull() & (q >= 0)
+        return F.struct(
+            F.when(valid, normalize_contig(c)).alias("_seq"),
+            F.when(valid, q - 1 + x["p"]).otherwise(F.lit(-1)).cast("int").alias("_pos"),
+            F.when(valid, F.length(x["rr"]) - x["s"]).otherwise(F.lit(-1)).cast("int").alias("_del"),
+            F.when(valid, F.substring(x["ar"], 1, F.length(x["ar"]) - x["s"])).alias("_ins"))
+
+    init = F.struct(F.coalesce(ref, F.lit("")).alias("r"), F.coalesce(alt, F.lit("")).alias("a"),
+                    chrom.alias("c"), pos.cast("long").alias("q"))
+    return let(init, with_prefix)
+
+
 def variant_key(chrom: Column, pos: Column, ref: Column, alt: Column) -> dict[str, Column]:
     """The four key columns for a raw ``chr, pos, ref, alt`` (pos 1-based)."""
-    r = F.coalesce(ref, F.lit(""))
-    a = F.coalesce(alt, F.lit(""))
-    seq = normalize_contig(chrom)
-    valid = seq.isNotNull() & (F.length(chrom) > 0) & pos.isNotNull() & (pos >= 0)
-
-    p = _common_prefix_length(r, a)
-    r_rest = F.substring(r, p + 1, 1 << 30)
-    a_rest = F.substring(a, p + 1, 1 << 30)
-    s = _common_prefix_length(F.reverse(r_rest), F.reverse(a_rest))
-    gen_pos = pos - 1 + p
-    gen_del = F.length(r_rest) - s
-    gen_ins = F.substring(a_rest, 1, F.length(a_rest) - s)
-    # A substring call with length 0 returns "", which is the wanted value.
-
-    snv = (F.length(r) == 1) & (F.length(a) == 1)
-    same = r == a
-    k_pos = F.when(snv & same, pos).when(snv, pos - 1).otherwise(gen_pos)
-    k_del = F.when(snv & same, F.lit(0)).when(snv, F.lit(1)).otherwise(gen_del)
-    k_ins = F.when(snv & same, F.lit("")).when(snv, a).otherwise(gen_ins)
-    return {
-        "_seq": F.when(valid, seq),
-        "_pos": F.when(valid, k_pos).otherwise(F.lit(-1)).cast("int"),
-        "_del": F.when(valid, k_del).otherwise(F.lit(-1)).cast("int"),
-        "_ins": F.when(valid, k_ins),
-    }
+    k = variant_key_struct(chrom, pos, ref, alt)
+    return {c: k[c] for c in KEY_COLUMNS}
+
+
+def add_variant_key(df: DataFrame, chrom: Column, pos: Column, ref: Column,
+                    alt: Column) -> DataFrame:
+    """Add the four key columns (computed once per row as one struct)."""
+    out = df.withColumn("_key", variant_key_struct(chrom, pos, ref, alt))
+    return out.withColumns({c: F.col("_key")[c] for c in KEY_COLUMNS}).drop("_key")
 
 
 def with_variant_key(df: DataFrame, chrom: str = "chr", pos: str = "pos", ref: str = "ref",
                      alt: str = "alt", drop_raw: bool = True) -> DataFrame:
     """Add the variant key columns; by default replace the raw four columns."""
-    key = variant_key(F.col(chrom), F.col(pos).cast("long"), F.col(ref), F.col(alt))
-    out = df.withColumns(key)
+    out = add_variant_key(df, F.col(chrom), F.col(pos), F.col(ref), F.col(alt))
     if drop_raw:
         out = out.drop(*[c for c in (chrom, pos, ref, alt) if c not in KEY_COLUMNS])
     return out

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lociform.functions.keys import common_prefix_length, let
 from lociform.sources.fasta import DEFAULT_TILE
 
 DEFAULT_FLANK = 1000
@@ -83,7 +84,7 @@ def check_reference(df: DataFrame, ext: DataFrame, seq: str, pos: str, ref: str,
 
 
 def _leading_matches(u: Column, n: Column, m: Column, limit: Column) -> Column:
-    """How many steps j = 1..limit in a row have ``u[n-m-j] == u[n-j]`` (1-based)."""
+    """How many steps j = 1..limit in a row have ``u[n-m-j+1] == u[n-j+1]`` (1-based)."""
     fails = F.transform(F.sequence(F.lit(1), F.greatest(limit, F.lit(1))),
                         lambda j: F.substring(u, (n - m - j + 1).cast("int"), 1)
                         != F.substring(u, (n - j + 1).cast("int"), 1))
@@ -91,64 +92,88 @@ def _leading_matches(u: Column, n: Column, m: Column, limit: Column) -> Column:
     return F.when(limit <= 0, F.lit(0)).when(first == 0, limit).otherwise(first - 1)
 
 
-def left_align(df: DataFrame, ext: DataFrame, seq: str, pos: str, ref: str, alt: str,
+def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
+                 flank: int = DEFAULT_FLANK) -> Column:
+    """``struct<norm_pos, norm_ref, norm_alt, norm_exhausted>`` for one allele.
+
+    Needs the record's extended tile attached (``g_start, g_bases``).  Shifting
+    an indel of sequence X one base left is valid when the base before it
+    equals X's last base; repeated, that is a periodicity test on the left
+    flank followed by X, done with one array scan.  Every intermediate is bound
+    once with ``let``.
+    """
+
+    def trimmed(v):
+        r, a = v["r"], v["a"]
+        p = common_prefix_length(r, a)
+        r1, a1 = F.substring(r, p + 1, 1 << 30), F.substring(a, p + 1, 1 << 30)
+        return let(F.struct(v["r"].alias("r"), v["a"].alias("a"), v["q"].alias("q"),
+                            v["st"].alias("st"), r1.alias("r1"), a1.alias("a1"),
+                            (v["q"] - 1 + p).alias("at")), suffix)
+
+    def suffix(w):
+        s = common_prefix_length(F.reverse(w["r1"]), F.reverse(w["a1"]))
+        xd = F.substring(w["r1"], 1, F.length(w["r1"]) - s)
+        xi = F.substring(w["a1"], 1, F.length(w["a1"]) - s)
+        return let(F.struct(w["r"].alias("r"), w["a"].alias("a"), w["q"].alias("q"),
+                            w["st"].alias("st"), w["at"].alias("at"), xd.alias("xd"),
+                            xi.alias("xi")), flanked)
+
+    def flanked(x):
+        is_del = (F.length(x["xd"]) > 0) & (F.length(x["xi"]) == 0)
+        is_ins = (F.length(x["xi"]) > 0) & (F.length(x["xd"]) == 0)
+        seq_x = F.when(is_del, x["xd"]).otherwise(x["xi"])
+        ll = F.least(x["at"], F.lit(flank))
+        u = F.concat(window(x["at"] - ll, ll), seq_x)
+        return let(F.struct(x["r"].alias("r"), x["a"].alias("a"), x["q"].alias("q"),
+                            x["st"].alias("st"), x["at"].alias("at"), x["xd"].alias("xd"),
+                            x["xi"].alias("xi"), is_del.alias("is_del"), is_ins.alias("is_ins"),
+                            ll.alias("ll"), u.alias("u"), F.length(seq_x).alias("m")), shifted)
+
+    def shifted(y):
+        u, m, ll, at = y["u"], y["m"], y["ll"], y["at"]
+        n = ll + m
+        indel = (y["is_del"] | y["is_ins"]) & u.isNotNull() & (y["st"] != "unchecked")
+        limit = F.when(at - ll == 0, ll - 1).otherwise(ll)
+        k = F.when(indel, _leading_matches(u, n, m, limit))
+        return let(F.struct(y["r"].alias("r"), y["a"].alias("a"), y["q"].alias("q"),
+                            y["st"].alias("st"), at.alias("at"), y["xd"].alias("xd"),
+                            y["xi"].alias("xi"), y["is_del"].alias("is_del"),
+                            y["is_ins"].alias("is_ins"), indel.alias("indel"), k.alias("k"),
+                            (at - k).alias("new_at"), ll.alias("ll"),
+                            F.substring(u, (n - m - k + 1).cast("int"), m.cast("int")).alias("x2"),
+                            F.substring(u, (n - m - k).cast("int"), 1).alias("anc")), finish)
+
+    def finish(z):
+        changed = F.length(z["xd"]) + F.length(z["xi"]) > 0
+        keep = (z["st"] == "unchecked") | ~changed
+        ind = z["indel"]
+        return F.struct(
+            F.when(keep, z["q"]).when(ind, z["new_at"]).otherwise(z["at"] + 1)
+             .cast("int").alias("norm_pos"),
+            F.when(keep, z["r"]).when(ind & z["is_del"], F.concat(z["anc"], z["x2"]))
+             .when(ind, z["anc"]).otherwise(z["xd"]).alias("norm_ref"),
+            F.when(keep, z["a"]).when(ind & z["is_ins"], F.concat(z["anc"], z["x2"]))
+             .when(ind, z["anc"]).otherwise(z["xi"]).alias("norm_alt"),
+            F.coalesce(ind & (z["k"] == z["ll"]) & (z["new_at"] > 0), F.lit(False))
+             .alias("norm_exhausted"))
+
+    init = F.struct(ref.alias("r"), alt.alias("a"), pos.cast("long").alias("q"),
+                    status.alias("st"))
+    return let(init, trimmed)
+
+
+def left_align(df: DataFrame, seq: str, pos: str, ref: str, alt: str,
                flank: int = DEFAULT_FLANK) -> DataFrame:
-    """Move indels to their leftmost equivalent position, with one anchor base.
+    """Add ``norm_pos, norm_ref, norm_alt, norm_exhausted`` (leftmost form, one anchor base).
 
-    Expects upper-case alleles that agree with the genome and the extended tile
-    of the record attached (as ``check_reference`` leaves it).  Adds
-    ``norm_pos, norm_ref, norm_alt``.  Substitutions are trimmed to their
-    changed bases.  An indel in a repeat longer than ``flank`` bases moves by
-    ``flank`` only and is marked by ``norm_exhausted``.
+    Expects upper-case alleles that agree with the genome, ``ref_status`` and
+    the extended tile attached, as ``check_reference`` leaves them.
+    Substitutions are trimmed to their changed bases; unchecked alleles are
+    kept.  An indel in a repeat longer than ``flank`` bases moves by ``flank``
+    only and is marked by ``norm_exhausted``.
     """
-    r, a = F.col(ref), F.col(alt)
-    p = F.col("_p")
-    base = df.withColumn("_p", _prefix(r, a))
-    r1, a1 = F.substring(r, p + 1, 1 << 30), F.substring(a, p + 1, 1 << 30)
-    s = _prefix(F.reverse(r1), F.reverse(a1))
-    base = (base.withColumn("_x_del", F.substring(r1, 1, F.length(r1) - s))
-            .withColumn("_x_ins", F.substring(a1, 1, F.length(a1) - s))
-            .withColumn("_at", F.col(pos).cast("long") - 1 + p))
-    is_del = (F.length("_x_del") > 0) & (F.length("_x_ins") == 0)
-    is_ins = (F.length("_x_ins") > 0) & (F.length("_x_del") == 0)
-    x = F.when(is_del, F.col("_x_del")).otherwise(F.col("_x_ins"))
-    at = F.col("_at")
-    left_len = F.least(at, F.lit(flank))
-    left = window(at - left_len, left_len)
-    u = F.concat(left, x)
-    m = F.length(x)
-    n = left_len + m
-    limit = F.when(at - left_len == 0, left_len - 1).otherwise(left_len)
-    k = _leading_matches(u, n, m, limit)
-    indel = (is_del | is_ins) & left.isNotNull() & (F.col("ref_status") != "unchecked")
-    base = base.withColumn("_indel", indel).withColumn("_k", F.when(indel, k))
-    kk = F.col("_k")
-    x2 = F.substring(u, (n - m - kk + 1).cast("int"), m.cast("int"))
-    anchor = F.substring(u, (n - m - kk).cast("int"), 1)
-    new_pos = at - kk  # 0-based first inserted/deleted base; the anchor sits just before it
-    changed = F.length("_x_del") + F.length("_x_ins") > 0
-    unchecked = F.col("ref_status") == "unchecked"
-    out = base.select(
-        "*",
-        F.when(unchecked | ~changed, F.col(pos).cast("int"))
-         .when(F.col("_indel"), new_pos.cast("int"))
-         .otherwise((at + 1).cast("int")).alias("norm_pos"),
-        F.when(unchecked | ~changed, r)
-         .when(F.col("_indel") & is_del, F.concat(anchor, x2))
-         .when(F.col("_indel"), anchor)
-         .otherwise(F.col("_x_del")).alias("norm_ref"),
-        F.when(unchecked | ~changed, a)
-         .when(F.col("_indel") & is_ins, F.concat(anchor, x2))
-         .when(F.col("_indel"), anchor)
-         .otherwise(F.col("_x_ins")).alias("norm_alt"),
-        (F.col("_indel") & (kk == left_len) & (at - left_len > 0)).alias("norm_exhausted"),
-    )
-    return out.drop("_p", "_x_del", "_x_ins", "_at", "_indel", "_k")
-
-
-def _prefix(a: Column, b: Column) -> Column:
-    m = F.least(F.length(a), F.length(b))
-    first = F.array_position(
-        F.transform(F.sequence(F.lit(1), F.greatest(m, F.lit(1))),
-                    lambda i: F.substring(a, i, 1) != F.substring(b, i, 1)), True)
-    return F.when(m == 0, F.lit(0)).when(first == 0, m).otherwise(F.least(first - 1, m))
+    out = df.withColumn("_norm", left_aligned(F.col(ref), F.col(alt), F.col(pos),
+                                              F.col("ref_status"), flank))
+    return out.withColumns({c: F.col("_norm")[c] for c in
+                            ("norm_pos", "norm_ref", "norm_alt", "norm_exhausted")}).drop("_norm")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lociform.functions.keys import KEY_COLUMNS, POSITION_KEY_COLUMNS, variant_key
+from lociform.functions.keys import KEY_COLUMNS, POSITION_KEY_COLUMNS, add_variant_key
 from lociform.operators.dedup import keep_first
 from lociform.session import new_output_dir
 from lociform.sinks.database import DatabaseInfo, manifest_schema, read_manifest, write_database
@@ -40,8 +40,7 @@ def key_records(records: DataFrame, upper: bool, chrom: str = "chr", pos: str =
     r, a = F.col(ref), F.col(alt)
     if upper:
         r, a = F.upper(r), F.upper(a)
-    key = variant_key(F.col(chrom), F.col(pos).cast("long"), r, a)
-    out = records.withColumns(key)
+    out = add_variant_key(records, F.col(chrom), F.col(pos), r, a)
     return out.drop(*[c for c in (chrom, pos, ref, alt) if c not in KEY_COLUMNS])
 
 
