@@ -100,29 +100,6 @@ def write_database(df: DataFrame, path: str, info: DatabaseInfo | dict[str, Data
     return roots
 
 
-def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.parquet as pq
-    import xxhash
-
-    for b in batches:
-        out = []
-        for path in b["path"]:
-            fs, p = files.resolve(path)
-            h = xxhash.xxh32(seed=0)
-            size = 0
-            with fs.open_input_stream(p) as f:
-                while True:
-                    chunk = f.read(1 << 22)
-                    if not chunk:
-                        break
-                    size += len(chunk)
-                    h.update(chunk)
-            with fs.open_input_file(p) as f:
-                rows = pq.ParquetFile(f).metadata.num_rows
-            out.append((path, size, rows, h.hexdigest()))
-        yield pd.DataFrame(out, columns=["path", "n_bytes", "n_rows", "xxh32"])
-
-
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """One row per data file below ``root``: ``path`` (relative), ``_seq``, size, rows, xxh32.
 
@@ -131,8 +108,36 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.parquet").load(root).select("path"))
+
+    # Defined inside so that it is shipped to executors by value.
+    def hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.parquet as pq
+        import xxhash
+        from pyarrow import fs as pafs
+
+        for b in batches:
+            out = []
+            for path in b["path"]:
+                if path.startswith("file:"):
+                    fs, p = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+                else:
+                    fs, p = pafs.FileSystem.from_uri(path)
+                h = xxhash.xxh32(seed=0)
+                size = 0
+                with fs.open_input_stream(p) as f:
+                    while True:
+                        chunk = f.read(1 << 22)
+                        if not chunk:
+                            break
+                        size += len(chunk)
+                        h.update(chunk)
+                with fs.open_input_file(p) as f:
+                    rows = pq.ParquetFile(f).metadata.num_rows
+                out.append((path, size, rows, h.hexdigest()))
+            yield pd.DataFrame(out, columns=["path", "n_bytes", "n_rows", "xxh32"])
+
     hashed = listing.mapInPandas(
-        _hash_files, "path string, n_bytes long, n_rows long, xxh32 string")
+        hash_files, "path string, n_bytes long, n_rows long, xxh32 string")
     rel = F.regexp_extract(F.col("path"), r"((?:[^/]+=[^/]+/)*[^/]+)$", 1)
     return hashed.select(
         rel.alias("path"),
