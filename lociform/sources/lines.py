@@ -38,16 +38,23 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, name_folder: str | None = None) -> DataFrame:
     """Read text files into a line table with 1-based line numbers per file.
 
+    ``file`` is the file's name or, with ``name_folder``, the value of the
+    ``<name_folder>=<value>`` folder that holds it (as written by
+    ``partitionBy``).
+
     Spark splits large files across tasks, so line numbers are rebuilt without
     sending a file to one task: each split's rows carry consecutive ids, the
     number of lines per split is counted, and running sums of those counts
     (one row per split, a small table) give each split's first line number.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_name").alias("file"),
+    name = F.col("_metadata.file_name")
+    if name_folder:
+        name = F.regexp_extract(F.col("_metadata.file_path"), rf"/{name_folder}=([^/]*)/[^/]*$", 1)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
+           .select(name.alias("file"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_id"),
                    F.col("value").alias("line")))
