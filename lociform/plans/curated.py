@@ -139,3 +139,19 @@ def annotate_by_gene(spark: SparkSession, tables_dir: str) -> DataFrame:
     genes = clinical_gene_table(load_table(spark, tables_dir, "clinical_vcf"))
     out = lookup_join(rows.withColumn("_gene_id", F.col("entrezid")), genes, ["_gene_id"])
     return out.select("file", "line_no", "entrezid", "clinical_symbols", "n_records")
+
+
+LIFTOVER_COLUMNS = ["file", "line_no", "allele_index", "chr", "pos", "ref", "alt", "status",
+                    "lifted_chr", "lifted_pos", "lifted_ref", "lifted_alt"]
+
+
+def liftover_hg19_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """hg19 frequency records lifted to hg38 through the chain blocks, with a status per allele."""
+    from lociform.sources.vcf import split_alleles
+    lines = select_files(load_table(spark, tables_dir, "freq_vcf"), r"^popv2_")
+    rows = split_alleles(vcf_records(lines)).select(
+        "file", "line_no", "allele_index", F.col("CHROM").alias("chr"),
+        F.col("POS").cast("int").alias("pos"), F.col("REF").alias("ref"), F.col("ALT").alias("alt"))
+    out = lift(rows, load_table(spark, tables_dir, "chain_blocks"),
+               normalize_contig(F.col("chr")), F.col("pos"), F.col("ref"), F.col("alt"))
+    return out.withColumnRenamed("lift_status", "status").select(*LIFTOVER_COLUMNS)
