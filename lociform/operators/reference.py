@@ -77,9 +77,10 @@ def check_reference(df: DataFrame, ext: DataFrame, seq: str, pos: str, ref: str,
     g = window(start, F.length(r))
     out = out.withColumn(status, ref_status(r, a, g, known)).withColumn("_g", g)
     st = F.col(status)
-    return (out.withColumn(ref, F.when(st == "swapped", a).when(st == "fixed", F.col("_g"))
-                           .when(st == "ok", r).otherwise(r))
-            .withColumn(alt, F.when(st == "swapped", r).otherwise(a))
+    # Both alleles are replaced in one projection, so each reads the original values.
+    return (out.withColumns({ref: F.when(st == "swapped", a).when(st == "fixed", F.col("_g"))
+                             .otherwise(r),
+                             alt: F.when(st == "swapped", r).otherwise(a)})
             .drop("_g"))
 
 
