@@ -28,6 +28,35 @@ def header_catalog(lines: DataFrame) -> DataFrame:
                     F.coalesce("n_contigs", F.lit(0)).alias("n_contigs")))
 
 
+# Reference SQL (DuckDB) for the VCF header catalogue.
+VCF_HEADER_CATALOG_SQL = r"""
+WITH l AS (SELECT file, line_no, line FROM freq_vcf WHERE starts_with(line, '##')
+           UNION ALL SELECT file, line_no, line FROM clinical_vcf WHERE starts_with(line, '##')
+           UNION ALL SELECT file, line_no, line FROM somatic_vcf WHERE starts_with(line, '##')
+           UNION ALL SELECT file, line_no, line FROM snp_vcf WHERE starts_with(line, '##')
+           UNION ALL SELECT file, line_no, line FROM sample_vcf WHERE starts_with(line, '##')),
+b AS (SELECT file, line_no, regexp_extract(line, '^##INFO=<(.*)>\s*$', 1) AS body FROM l
+      WHERE starts_with(line, '##INFO=<')),
+d AS (SELECT file, line_no,
+             nullif(regexp_extract(body, '(?:^|,)ID=([^,"]*)', 1), '') AS info_id,
+             nullif(regexp_extract(body, '(?:^|,)Number=([^,"]*)', 1), '') AS number,
+             nullif(regexp_extract(body, '(?:^|,)Type=([^,"]*)', 1), '') AS type,
+             CASE WHEN regexp_matches(body, 'Description="')
+                  THEN regexp_extract(body, 'Description="((?:[^"\\]|\\.)*)"', 1) END AS description
+      FROM b),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY file, info_id ORDER BY line_no) AS rn
+           FROM d WHERE info_id IS NOT NULL),
+dates AS (SELECT file, replace(replace(arg_min(line, line_no), '##fileDate=', ''), '-', '') AS file_date
+          FROM l WHERE starts_with(line, '##fileDate=') GROUP BY file),
+contigs AS (SELECT file, CAST(count(*) AS INTEGER) AS n_contigs FROM l
+            WHERE starts_with(line, '##contig=') GROUP BY file)
+SELECT f.file, f.info_id, f.number, f.type, f.description, dates.file_date,
+       coalesce(contigs.n_contigs, 0) AS n_contigs
+FROM firsts f LEFT JOIN dates USING (file) LEFT JOIN contigs USING (file)
+WHERE f.rn = 1
+"""
+
+
 def vcf_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """INFO definitions, release date and contig count of every VCF file."""
     lines = None

@@ -93,3 +93,32 @@ def position_key(chrom: Column, base: Column) -> dict[str, Column]:
 
 __all__ = ["BuildResult", "ORDER", "POSITION_KEY_COLUMNS", "REJECT_SCHEMA", "key_records",
            "locus_reject", "position_key", "read_back", "run_build", "split_valid", "unique_by_key"]
+
+
+# Reference SQL (DuckDB) for keyed build jobs.  ``{records}`` is a WITH clause
+# ending in a ``records`` relation with file, line_no, allele_index, chr, pos,
+# ref, alt and the payload; the key is derived exactly as documented for the
+# variant key and the first row in input order is kept per key.
+KEYED_DATABASE_SQL = """
+{records},
+_k1 AS (SELECT *, coalesce(ref, '') AS _r, coalesce(alt, '') AS _a,
+               least(length(coalesce(ref, '')), length(coalesce(alt, ''))) AS _m FROM records),
+_k2 AS (SELECT *, coalesce(list_position(list_transform(range(1, _m + 1),
+               lambda i: substr(_r, i::INTEGER, 1) <> substr(_a, i::INTEGER, 1)), true) - 1, _m) AS _p
+        FROM _k1),
+_k3 AS (SELECT *, substr(_r, _p + 1) AS _rr, substr(_a, _p + 1) AS _ar FROM _k2),
+_k4 AS (SELECT *, least(length(_rr), length(_ar)) AS _m2 FROM _k3),
+_k5 AS (SELECT *, coalesce(list_position(list_transform(range(1, _m2 + 1),
+               lambda i: substr(reverse(_rr), i::INTEGER, 1) <> substr(reverse(_ar), i::INTEGER, 1)),
+               true) - 1, _m2) AS _s FROM _k4),
+keyed AS (SELECT *,
+          CASE WHEN regexp_replace(chr, '^chr', '') = 'MT' THEN 'M'
+               ELSE regexp_replace(chr, '^chr', '') END AS _seq,
+          CAST(pos - 1 + _p AS INTEGER) AS _pos,
+          CAST(length(_rr) - _s AS INTEGER) AS _del,
+          substr(_ar, 1, length(_ar) - _s) AS _ins
+          FROM _k5),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {group} _seq, _pos, _del, _ins
+                                        ORDER BY file, line_no, allele_index) AS _rn FROM keyed)
+SELECT {columns} FROM ranked WHERE _rn = 1
+"""

@@ -72,6 +72,25 @@ def build_cardio_db(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_back(spark, result, CARDIO_COLUMNS, group=["dataset", "genome"])
 
 
+# Reference SQL (DuckDB) for the cardio pathogenicity labels.
+CARDIO_LABELS_SQL = r"""
+WITH l AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS line FROM curated_lines
+           WHERE regexp_matches(file, '^cardio_(cardiomyopathy|arrhythmia)_grch37_')),
+h AS (SELECT file, arg_min(line, line_no) AS hdr, min(line_no) AS hno FROM l GROUP BY file),
+d AS (SELECT l.file, l.line_no, string_split(l.line, chr(9)) AS f, string_split(h.hdr, chr(9)) AS n
+      FROM l JOIN h USING (file) WHERE l.line_no > h.hno),
+v AS (SELECT file, line_no, regexp_extract(file, '^cardio_([a-z]+)_', 1) AS dataset,
+             CASE WHEN list_position(n, 'pathogenicity') > 0
+                  THEN nullif(f[list_position(n, 'pathogenicity')], '') END AS t FROM d)
+SELECT file, line_no, dataset, TRY_CAST(t AS DOUBLE) AS pathogenicity,
+       CASE WHEN TRY_CAST(trim(t) AS DECIMAL(38, 18)) IS NULL THEN NULL
+            WHEN TRY_CAST(trim(t) AS DECIMAL(38, 18)) >= 0.9 THEN 'Disease-causing'
+            WHEN TRY_CAST(trim(t) AS DECIMAL(38, 18)) <= 0.1 THEN 'Benign'
+            ELSE 'VUS' END AS label
+FROM v
+"""
+
+
 def classify_cardio_pathogenicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every cardio score line Disease-causing, Benign or VUS by the written decimal."""
     rows = cardio_rows(load_table(spark, tables_dir, "curated_lines"))
@@ -145,6 +164,39 @@ LIFTOVER_COLUMNS = ["file", "line_no", "allele_index", "chr", "pos", "ref", "alt
                     "lifted_chr", "lifted_pos", "lifted_ref", "lifted_alt"]
 
 
+# Reference SQL (DuckDB) for lifting hg19 frequency records.
+LIFTOVER_HG19_RECORDS_SQL = """
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM freq_vcf
+             WHERE starts_with(file, 'popv2_') AND NOT starts_with(line, '#')),
+rec AS (SELECT file, line_no, f[1] AS chr, TRY_CAST(f[2] AS INTEGER) AS pos, f[4] AS ref,
+               CASE WHEN f[5] IS NULL THEN [NULL]
+                    ELSE string_split(CASE WHEN f[5] = '.' THEN '' ELSE f[5] END, ',') END AS alts
+        FROM raw),
+al AS (SELECT file, line_no, CAST(i AS INTEGER) AS allele_index, chr, pos, ref, alts[i] AS alt,
+              CASE WHEN regexp_replace(chr, '^chr', '') = 'MT' THEN 'M'
+                   ELSE regexp_replace(chr, '^chr', '') END AS contig,
+              pos - 1 AS a, length(coalesce(ref, '')) AS r
+       FROM rec, range(1, len(alts) + 1) t(i)),
+j AS (SELECT al.*, b.src_end, b.src_start, b.dst_seq, b.dst_start, b.strand
+      FROM al LEFT JOIN chain_blocks b
+        ON b.src_seq = 'chr' || al.contig AND b.src_start <= al.a AND al.a < b.src_end)
+SELECT file, line_no, allele_index, chr, pos, ref, alt,
+       CASE WHEN src_end IS NULL THEN 'unmapped' WHEN a + r > src_end THEN 'spanning'
+            ELSE 'lifted' END AS status,
+       CASE WHEN src_end IS NOT NULL AND a + r <= src_end THEN dst_seq END AS lifted_chr,
+       CASE WHEN src_end IS NOT NULL AND a + r <= src_end THEN CAST(
+            CASE WHEN strand = '-' THEN dst_start + (src_end - a - r)
+                 ELSE dst_start + (a - src_start) END + 1 AS INTEGER) END AS lifted_pos,
+       CASE WHEN src_end IS NOT NULL AND a + r <= src_end THEN
+            CASE WHEN strand = '-' THEN reverse(translate(ref, 'ACGTNacgtn', 'TGCANtgcan'))
+                 ELSE ref END END AS lifted_ref,
+       CASE WHEN src_end IS NOT NULL AND a + r <= src_end THEN
+            CASE WHEN strand = '-' THEN reverse(translate(alt, 'ACGTNacgtn', 'TGCANtgcan'))
+                 ELSE alt END END AS lifted_alt
+FROM j
+"""
+
+
 def liftover_hg19_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """hg19 frequency records lifted to hg38 through the chain blocks, with a status per allele."""
     from lociform.sources.vcf import split_alleles

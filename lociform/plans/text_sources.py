@@ -16,8 +16,8 @@ from lociform.functions.keys import KEY_COLUMNS
 from lociform.functions.text import (clean_allele, clean_nbsp, list_literal, locus_position,
                                      percent_to_fraction)
 from lociform.operators.dedup import keep_best
-from lociform.plans.common import (key_records, locus_reject, read_back, run_build, split_valid,
-                                   unique_by_key)
+from lociform.plans.common import (KEYED_DATABASE_SQL, key_records, locus_reject, read_back,
+                                   run_build, split_valid, unique_by_key)
 from lociform.plans.vcf_sources import SPEC_TYPES
 from lociform.session import load_table
 from lociform.sinks.database import DatabaseInfo
@@ -110,6 +110,24 @@ def whole_genome_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _finish(rows, rejects, WHOLE_GENOME_COLUMNS, upper=False, group=["genome"])
 
 
+# Reference SQL (DuckDB) for the genome-wide score databases.
+WHOLE_GENOME_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM score_lines
+             WHERE regexp_matches(file, '^whole_genome_snv_(grch37|grch38)_')
+               AND NOT starts_with(line, '#')),
+records AS (SELECT file, line_no, 1 AS allele_index,
+                   CASE WHEN contains(file, 'grch37') THEN 'hg19' ELSE 'hg38' END AS genome,
+                   f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos,
+                   nullif(nullif(f[3], ''), '.') AS ref, nullif(nullif(f[4], ''), '.') AS alt,
+                   TRY_CAST(nullif(nullif(f[5], ''), '.') AS FLOAT) AS score,
+                   TRY_CAST(nullif(nullif(f[6], ''), '.') AS FLOAT) AS phred
+            FROM raw
+            WHERE len(f) >= 6 AND f[1] <> '' AND TRY_CAST(f[2] AS BIGINT) >= 0
+              AND (nullif(nullif(f[5], ''), '.') IS NULL OR TRY_CAST(f[5] AS FLOAT) IS NOT NULL)
+              AND (nullif(nullif(f[6], ''), '.') IS NULL OR TRY_CAST(f[6] AS FLOAT) IS NOT NULL))""",
+    group="genome,", columns="genome, _seq, _pos, _del, _ins, score, phred")
+
+
 def build_whole_genome_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           overwrite: bool = False) -> DataFrame:
     """Genome-wide deleteriousness scores for hg38 and hg19 (raw and scaled, float32)."""
@@ -131,6 +149,19 @@ def lm_conservation_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _finish(rows, rejects, LM_COLUMNS, upper=False)
 
 
+# Reference SQL (DuckDB) for the language-model conservation database.
+LM_CONSERVATION_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM score_lines
+             WHERE starts_with(file, 'lm_conservation_grch38_') AND NOT starts_with(line, '#')),
+records AS (SELECT file, line_no, 1 AS allele_index, f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos,
+                   nullif(nullif(f[3], ''), '.') AS ref, nullif(nullif(f[4], ''), '.') AS alt,
+                   TRY_CAST(nullif(nullif(f[5], ''), '.') AS FLOAT) AS score
+            FROM raw
+            WHERE len(f) >= 5 AND f[1] <> '' AND TRY_CAST(f[2] AS BIGINT) >= 0
+              AND (nullif(nullif(f[5], ''), '.') IS NULL OR TRY_CAST(f[5] AS FLOAT) IS NOT NULL))""",
+    group="", columns="_seq, _pos, _del, _ins, score")
+
+
 def build_lm_conservation_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              overwrite: bool = False) -> DataFrame:
     """hg38 language-model conservation scores (float32)."""

@@ -39,6 +39,25 @@ def _track_build(spark: SparkSession, tables_dir: str, regex: str, name: str,
     return read_back(spark, result, TRACK_COLUMNS, group=["genome"])
 
 
+# Reference SQL (DuckDB) for the per-base phyloP databases.
+PHYLOP_DB_SQL = r"""
+WITH rec AS (SELECT file, line_no, regexp_split_to_array(trim(line), '\s+') AS f FROM track_lines
+             WHERE regexp_matches(file, '^phylop100_(grch37|grch38)_')
+               AND NOT regexp_matches(line, '^\s*(#|track\b|browser\b)')),
+iv AS (SELECT file, line_no, CASE WHEN contains(file, 'grch37') THEN 'hg19' ELSE 'hg38' END AS genome,
+              CASE WHEN regexp_replace(f[1], '^chr', '') = 'MT' THEN 'M'
+                   ELSE regexp_replace(f[1], '^chr', '') END AS _seq,
+              TRY_CAST(f[2] AS BIGINT) AS s, TRY_CAST(f[3] AS BIGINT) AS e,
+              TRY_CAST(f[4] AS DOUBLE) AS score
+       FROM rec WHERE len(f) >= 4 AND f[1] <> ''),
+bases AS (SELECT file, line_no, genome, _seq, unnest(range(s, e)) AS _pos, score FROM iv
+          WHERE s IS NOT NULL AND e IS NOT NULL AND score IS NOT NULL AND e > s),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY genome, _seq, _pos ORDER BY file, line_no) AS rn
+           FROM bases)
+SELECT genome, _seq, CAST(_pos AS INTEGER) AS _pos, score FROM ranked WHERE rn = 1
+"""
+
+
 def build_phylop_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     overwrite: bool = False) -> DataFrame:
     """Per-base phylogenetic conservation for hg38 and hg19, one POSITION database per genome."""

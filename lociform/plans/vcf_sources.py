@@ -16,7 +16,8 @@ from lociform.functions.keys import KEY_COLUMNS
 from lociform.functions.stats import masked_allele_balance, null_empty_histogram
 from lociform.functions.text import strip_commas
 from lociform.operators.dedup import first_per_id
-from lociform.plans.common import key_records, read_back, run_build, split_valid, unique_by_key
+from lociform.plans.common import (KEYED_DATABASE_SQL, key_records, read_back, run_build,
+                                   split_valid, unique_by_key)
 from lociform.session import load_table
 from lociform.sinks.database import DatabaseInfo
 from lociform.sources.lines import select_files
@@ -57,6 +58,32 @@ def clinical_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique_by_key(keyed, [*KEY_COLUMNS, *CLINICAL_FIELDS]), rejects
 
 
+# Reference SQL (DuckDB) for the clinical database.
+CLINICAL_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM clinical_vcf
+             WHERE NOT starts_with(line, '#')),
+rec AS (SELECT file, line_no, f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos, upper(f[4]) AS ref,
+               string_split(CASE WHEN f[5] = '.' THEN '' ELSE upper(f[5]) END, ',') AS alts,
+               nullif(nullif(f[8], ''), '.') AS info
+        FROM raw
+        WHERE len(f) >= 8 AND f[1] NOT IN ('', '.') AND TRY_CAST(f[2] AS BIGINT) >= 0),
+records AS (SELECT file, line_no, i AS allele_index, chr, pos, ref, alts[i] AS alt,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)CLNDN=([^;]*)', 1), ''), '.') AS CLNDN,
+                   replace(nullif(nullif(regexp_extract(info, '(?:^|;)CLNREVSTAT=([^;]*)', 1), ''), '.'), ',', '') AS CLNREVSTAT,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)CLNSIG=([^;]*)', 1), ''), '.') AS CLNSIG,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)CLNSIGCONF=([^;]*)', 1), ''), '.') AS CLNSIGCONF,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)ONCDN=([^;]*)', 1), ''), '.') AS ONCDN,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)ONC=([^;]*)', 1), ''), '.') AS ONC,
+                   replace(nullif(nullif(regexp_extract(info, '(?:^|;)ONCREVSTAT=([^;]*)', 1), ''), '.'), ',', '') AS ONCREVSTAT,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)ONCCONF=([^;]*)', 1), ''), '.') AS ONCCONF,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)SCIDN=([^;]*)', 1), ''), '.') AS SCIDN,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)SCI=([^;]*)', 1), ''), '.') AS SCI,
+                   replace(nullif(nullif(regexp_extract(info, '(?:^|;)SCIREVSTAT=([^;]*)', 1), ''), '.'), ',', '') AS SCIREVSTAT,
+                   nullif(nullif(regexp_extract(info, '(?:^|;)ORIGIN=([^;]*)', 1), ''), '.') AS ORIGIN
+            FROM rec, range(1, len(alts) + 1) t(i))""",
+    group="", columns="_seq, _pos, _del, _ins, " + ", ".join(CLINICAL_FIELDS))
+
+
 def release_version(lines: DataFrame, base: str) -> str:
     """``<base>-<first ##fileDate without dashes>`` over the files (one row per file)."""
     dates = [r["file_date"] for r in file_dates(lines).orderBy("file").collect() if r["file_date"]]
