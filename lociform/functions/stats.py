@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lociform.functions.keys import let
+
 N_BINS = 20
 
 # Abramowitz and Stegun 26.2.17 coefficients for the normal CDF.
@@ -39,44 +41,68 @@ def histogram_counts(hist: Column, n_bins: int = N_BINS) -> Column:
     return F.when(hist.isNotNull() & ok, ints)
 
 
-def histogram_moments(counts: Column) -> dict[str, Column]:
-    """``n``, ``s1`` (= sum c (2i+1)), ``mean`` and population ``var`` of a counts array."""
-    n = F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, c: acc + c)
-    s1 = F.aggregate(F.transform(counts, lambda c, i: c * (2 * i + 1)),
-                     F.lit(0).cast("bigint"), lambda acc, v: acc + v)
-    mean = s1.cast("double") / (n.cast("double") * 40.0)
-    ss = F.aggregate(
-        F.transform(counts, lambda c, i: c.cast("double") * F.pow((2 * i + 1) / 40.0 - mean, 2)),
-        F.lit(0.0), lambda acc, v: acc + v)
-    var = F.when(n <= 1, F.lit(0.0)).otherwise(ss / n.cast("double"))
-    return {"n": n, "s1": s1, "mean": mean, "var": var}
-
-
-def allele_balance(hist: Column) -> dict[str, Column]:
-    """``p_value``, ``mean`` and ``low_mean`` (mean <= 0.3, exact) of an allele-balance histogram.
+def allele_balance_struct(hist: Column) -> Column:
+    """``struct<p_value, mean, low_mean>`` of an allele-balance histogram.
 
     All three are null for a null or malformed histogram; a zero total gives
-    ``p_value`` 1.0 and ``mean`` 0.5.
+    ``p_value`` 1.0 and ``mean`` 0.5.  ``low_mean`` is ``mean <= 0.3`` decided
+    on integer sums (``sum c (2i+1) <= 12 N``).  Every intermediate is bound
+    once with ``let``.
     """
+
+    def sums(c: Column) -> Column:
+        n = F.aggregate(c, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+        s1 = F.aggregate(F.transform(c, lambda x, i: x * (2 * i + 1)),
+                         F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+        return let(F.struct(c.alias("c"), n.alias("n"), s1.alias("s1")), moments)
+
+    def moments(v: Column) -> Column:
+        n, s1 = v["n"], v["s1"]
+        mean = F.try_divide(s1.cast("double"), n.cast("double") * 40.0)
+        return let(F.struct(v["c"].alias("c"), n.alias("n"), s1.alias("s1"), mean.alias("m")),
+                   variance)
+
+    def variance(w: Column) -> Column:
+        m, n = w["m"], w["n"]
+        ss = F.aggregate(F.transform(w["c"], lambda x, i: x.cast("double") * F.pow((2 * i + 1) / 40.0 - m, 2)),
+                         F.lit(0.0), lambda acc, v: acc + v)
+        var = F.when(n <= 1, F.lit(0.0)).otherwise(F.try_divide(ss, n.cast("double")))
+        z = (m - 0.5) / F.sqrt(F.try_divide(var, n.cast("double")) + 1e-10)
+        return let(F.struct(n.alias("n"), w["s1"].alias("s1"), m.alias("m"), z.alias("z")), finish)
+
+    def finish(y: Column) -> Column:
+        empty = y["n"] == 0
+        return F.struct(
+            F.when(empty, F.lit(1.0)).otherwise(normal_cdf(y["z"])).alias("p_value"),
+            F.when(empty, F.lit(0.5)).otherwise(y["m"]).alias("mean"),
+            F.when(empty, F.lit(False)).otherwise(y["s1"] <= 12 * y["n"]).alias("low_mean"))
+
     counts = histogram_counts(hist)
-    m = histogram_moments(counts)
-    valid = counts.isNotNull()
-    empty = m["n"] == 0
-    z = (m["mean"] - 0.5) / F.sqrt(m["var"] / m["n"].cast("double") + 1e-10)
-    p = F.when(~valid, None).when(empty, F.lit(1.0)).otherwise(normal_cdf(z))
-    mean = F.when(~valid, None).when(empty, F.lit(0.5)).otherwise(m["mean"])
-    low = F.when(~valid, None).when(empty, F.lit(False)).otherwise(m["s1"] <= 12 * m["n"])
-    return {"p_value": p, "mean": mean, "low_mean": low}
+    return F.when(counts.isNotNull(), let(counts, sums))
+
+
+def allele_balance(hist: Column) -> dict[str, Column]:
+    """``p_value``, ``mean`` and ``low_mean`` of an allele-balance histogram (see the struct form)."""
+    ab = allele_balance_struct(hist)
+    return {k: ab[k] for k in ("p_value", "mean", "low_mean")}
+
+
+def normal_cdf_bound(z: Column) -> Column:
+    """``normal_cdf`` with ``z`` evaluated once."""
+    return let(z, normal_cdf)
 
 
 def masked_allele_balance(hist: Column, alpha: float = 0.05) -> dict[str, Column]:
     """Stored statistics: ``ab_mean`` kept when mean <= 0.3, ``ab_p_value`` when also p <= alpha."""
-    ab = allele_balance(hist)
-    keep_mean = F.coalesce(ab["low_mean"], F.lit(False))
-    return {
-        "ab_p_value": F.when(keep_mean & (ab["p_value"] <= alpha), ab["p_value"]).cast("float"),
-        "ab_mean": F.when(keep_mean, ab["mean"]).cast("float"),
-    }
+
+    def mask(ab: Column) -> Column:
+        keep_mean = F.coalesce(ab["low_mean"], F.lit(False))
+        return F.struct(
+            F.when(keep_mean & (ab["p_value"] <= alpha), ab["p_value"]).cast("float").alias("p"),
+            F.when(keep_mean, ab["mean"]).cast("float").alias("m"))
+
+    masked = let(allele_balance_struct(hist), mask)
+    return {"ab_p_value": masked["p"], "ab_mean": masked["m"]}
 
 
 def null_empty_histogram(hist: Column) -> Column:

@@ -43,5 +43,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one input table ``<tables_dir>/<name>.parquet``.
+
+    Line tables are parsed with CPU-heavy expressions.  When the scan yields
+    fewer partitions than the cluster has cores (a small file stored as one
+    row group), its rows are spread round-robin over the cores; a large input
+    already has enough splits and is read as it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -113,18 +113,41 @@ class InfoField:
         return self.name or self.key
 
 
+def info_map(info: Column) -> Column:
+    """INFO as ``map<string, string>`` (flags map to null), first occurrence of a key wins.
+
+    Entries are split once; repeated keys are removed before ``str_to_map`` so
+    it never meets a duplicate.  Looking keys up in the map is much cheaper
+    than scanning the INFO text once per key.
+    """
+    from lociform.functions.keys import let
+
+    def dedupe(v: Column) -> Column:
+        first = F.filter(v["e"], lambda e, i: F.array_position(v["k"], F.get(v["k"], i)) == i + 1)
+        return F.str_to_map(F.array_join(first, ";"), F.lit(";"), F.lit("="))
+
+    def with_keys(entries: Column) -> Column:
+        return let(F.struct(entries.alias("e"),
+                            F.transform(entries, lambda e: F.substring_index(e, "=", 1)).alias("k")),
+                   dedupe)
+
+    return with_keys(F.split(info, ";"))
+
+
 def extract_info(records: DataFrame, fields: list[InfoField], info: str = "INFO",
                  allele_index: str = "allele_index") -> DataFrame:
     """Add one typed column per INFO field, sliced to the row's allele."""
+    out = records.withColumn("_info", F.when(F.col(info).isNotNull(), info_map(F.col(info))))
+    m = F.col("_info")
     cols = {}
     for fld in fields:
         if fld.spark_type == "boolean" or fld.number == "0":
-            cols[fld.column] = info_flag(F.col(info), fld.key)
+            cols[fld.column] = F.coalesce(F.map_contains_key(m, F.lit(fld.key)), F.lit(False))
             continue
-        raw = info_value(F.col(info), fld.key)
+        raw = dot_null(F.try_element_at(m, F.lit(fld.key)))
         raw = allele_slice(raw, F.col(allele_index), fld.number)
         cols[fld.column] = cast_value(raw, fld.spark_type)
-    return records.withColumns(cols)
+    return out.withColumns(cols).drop("_info")
 
 
 def vcf_header_lines(lines: DataFrame) -> DataFrame:
