@@ -18,6 +18,15 @@ from lociform.sources.fasta import DEFAULT_TILE
 DEFAULT_FLANK = 1000
 
 
+def extended_tiles_from_lines(lines: DataFrame, flank: int = DEFAULT_FLANK) -> DataFrame:
+    """Extended tiles straight from FASTA lines (one aggregation, no neighbour joins)."""
+    from lociform.sources.fasta import genome_window_tiles
+    return genome_window_tiles(lines, DEFAULT_TILE, flank).select(
+        F.col("_seq").alias("g_seq"), F.col("tile").alias("g_tile"),
+        F.col("start").alias("g_start"), F.col("bases").alias("g_bases"),
+        F.col("contig_length").alias("g_len"))
+
+
 def extended_tiles(tiles: DataFrame, flank: int = DEFAULT_FLANK) -> DataFrame:
     """``_seq, tile, g_start, g_bases, contig_length``: tile bases plus ``flank`` on each side."""
     t = tiles.select("_seq", "tile", "bases", "contig_length")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lociform.functions.contig import accession_to_contig, normalize_contig
 from lociform.functions.keys import KEY_COLUMNS, add_variant_key
-from lociform.operators.reference import (check_reference, extended_tiles, join_tiles,
+from lociform.operators.reference import (check_reference, extended_tiles_from_lines, join_tiles,
                                           left_align, window)
 from lociform.plans.common import read_back, run_build, split_valid, unique_by_key
 from lociform.plans.samples import ALLELE_ID, sample_alleles
@@ -42,7 +42,7 @@ NORMALIZE_COLUMNS = [*ALLELE_ID, "ref_status", "norm_pos", "norm_ref", "norm_alt
 
 def normalize_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User VCF alleles split, checked against the genome, left-aligned and keyed."""
-    ext = extended_tiles(genome_tiles(load_table(spark, tables_dir, "genome_fasta")))
+    ext = extended_tiles_from_lines(load_table(spark, tables_dir, "genome_fasta"))
     alleles = sample_alleles(load_table(spark, tables_dir, "sample_vcf")).drop(*KEY_COLUMNS)
     valid = F.col("chr").isNotNull() & (F.col("chr") != "") & (F.col("pos") >= 0)
     good = normalize_alleles(alleles.filter(valid), ext)
@@ -57,7 +57,7 @@ SNP_COLUMNS = [*KEY_COLUMNS, "rs"]
 
 
 def snp_database(lines: DataFrame, genome_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ext = extended_tiles(genome_tiles(genome_lines))
+    ext = extended_tiles_from_lines(genome_lines)
     rec = vcf_records(lines).withColumn("chr", accession_to_contig(F.col("CHROM")))
     kept, rejects = split_valid(rec, F.coalesce(
         F.col("reject"), F.when(F.col("chr").isNull(), F.lit("scaffold or unknown contig"))))
@@ -106,7 +106,7 @@ def reference_status(records: DataFrame, ext: DataFrame) -> DataFrame:
 
 def reference_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hg38 VCF file and status, how many records match, swap, mismatch or are unknown."""
-    ext = extended_tiles(genome_tiles(load_table(spark, tables_dir, "genome_fasta")))
+    ext = extended_tiles_from_lines(load_table(spark, tables_dir, "genome_fasta"))
     records = vcf_records(hg38_vcf_lines(spark, tables_dir))
     return (reference_status(records, ext).groupBy("file", "status")
             .agg(F.count(F.lit(1)).alias("n_records")))

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from lociform.functions.contig import normalize_contig
 
-BLOCK_LINES = 100_000
+BLOCK_LINES = 20_000
 DEFAULT_TILE = 10_000
 
 
@@ -55,18 +55,35 @@ def genome_lines(lines: DataFrame) -> DataFrame:
                     "bases"))
 
 
-def genome_tiles(lines: DataFrame, tile: int = DEFAULT_TILE) -> DataFrame:
-    """``_seq, tile, bases, contig_length``: bases ``[tile*T, (tile+1)*T)`` of each contig."""
+def genome_window_tiles(lines: DataFrame, tile: int = DEFAULT_TILE, flank: int = 0) -> DataFrame:
+    """``_seq, tile, start, bases, contig_length``: bases ``[tile*T - flank, (tile+1)*T + flank)``.
+
+    Every base line is cut into the pieces that fall in each tile's range,
+    flanks included, so tiles with flanks come out of a single aggregation
+    instead of joins between neighbouring tiles.  A tile holds at most
+    ``tile + 2 * flank`` bases, so no group grows with the genome.
+    """
     g = genome_lines(lines).withColumn("_len", F.length("bases").cast("long"))
-    pieces = (g.withColumn("tile", F.explode(F.sequence(
-                  F.floor(F.col("offset") / tile), F.floor((F.col("offset") + F.col("_len") - 1) / tile))))
-              .withColumn("_s", F.greatest(F.col("offset"), F.col("tile") * tile))
-              .withColumn("_e", F.least(F.col("offset") + F.col("_len"), (F.col("tile") + 1) * tile))
+    lo = F.greatest(F.floor((F.col("offset") - flank) / tile), F.lit(0))
+    hi = F.floor((F.col("offset") + F.col("_len") - 1 + flank) / tile)
+    pieces = (g.withColumn("tile", F.explode(F.sequence(lo, hi)))
+              .withColumn("_s", F.greatest(F.col("offset"), F.col("tile") * tile - flank))
+              .withColumn("_e", F.least(F.col("offset") + F.col("_len"),
+                                        (F.col("tile") + 1) * tile + flank))
+              .filter(F.col("_e") > F.col("_s"))
               .select("_seq", F.col("tile").cast("int").alias("tile"), "_s",
                       F.substring(F.col("bases"), (F.col("_s") - F.col("offset") + 1).cast("int"),
                                   (F.col("_e") - F.col("_s")).cast("int")).alias("_piece")))
     tiles = (pieces.groupBy("_seq", "tile")
-             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_s", "_piece"))),
+             .agg(F.min("_s").alias("start"),
+                  F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_s", "_piece"))),
                                            lambda x: x["_piece"]), "").alias("bases")))
     lengths = g.groupBy("_seq").agg(F.sum("_len").alias("contig_length"))
-    return tiles.join(lengths, "_seq").select("_seq", "tile", "bases", "contig_length")
+    return (tiles.join(lengths, "_seq")
+            .filter(F.col("tile").cast("long") * tile < F.col("contig_length"))
+            .select("_seq", "tile", "start", "bases", "contig_length"))
+
+
+def genome_tiles(lines: DataFrame, tile: int = DEFAULT_TILE) -> DataFrame:
+    """``_seq, tile, bases, contig_length``: bases ``[tile*T, (tile+1)*T)`` of each contig."""
+    return genome_window_tiles(lines, tile, 0).drop("start")

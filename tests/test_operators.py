@@ -172,3 +172,28 @@ def test_region_join_equals_naive_overlap(spark):
                 if seq == s2 and pos < en and st < pos + max(d, 1)]
         want += [(aid, j) for j in hits] or [(aid, None)]
     assert got == sorted(want, key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+
+
+def test_genome_tiles_and_windows_from_fasta_lines(spark):
+    from lociform.operators.reference import extended_tiles_from_lines
+    from lociform.sources.fasta import genome_tiles
+    rnd = random.Random(11)
+    seqs = {"chr1": "".join(rnd.choice("ACGTacgtN") for _ in range(25_013)),
+            "chrMT": "".join(rnd.choice("ACGT") for _ in range(9_999))}
+    rows, n = [], 0
+    for name, bases in seqs.items():
+        n += 1
+        rows.append(("g.fa", n, f">{name} made-up contig"))
+        for i in range(0, len(bases), 61):
+            n += 1
+            rows.append(("g.fa", n, bases[i:i + 61]))
+    lines = spark.createDataFrame(rows, "file string, line_no long, line string")
+    tiles = {(r._seq, r.tile): (r.bases, r.contig_length) for r in genome_tiles(lines).collect()}
+    want = {("1", t): (seqs["chr1"].upper()[t * 10_000:(t + 1) * 10_000], 25_013) for t in range(3)}
+    want[("M", 0)] = (seqs["chrMT"], 9_999)
+    assert tiles == want
+    ext = {(r.g_seq, r.g_tile): (r.g_start, r.g_bases) for r in extended_tiles_from_lines(lines, 1000).collect()}
+    up = seqs["chr1"].upper()
+    assert ext[("1", 1)] == (9_000, up[9_000:21_000])
+    assert ext[("1", 0)] == (0, up[0:11_000])
+    assert ext[("1", 2)] == (19_000, up[19_000:])
