@@ -48,16 +48,16 @@ REGION_BIN = 1 << 16
 
 
 def annotate_by_region(alleles: DataFrame, regions: DataFrame, columns: Sequence[str],
-                       bin_size: int = REGION_BIN) -> DataFrame:
+                       bin_size: int = REGION_BIN, id_cols: Sequence[str] = ALLELE_ID) -> DataFrame:
     """One row per (allele, overlapping region); alleles overlapping none keep one null row.
 
     An allele covers ``[_pos, _pos + max(_del, 1))``; a region ``[_start,
     _end)``.  Both are cut into bins and equi-joined on ``(_seq, bin)`` with
     the overlap test; a pair is kept only in the first bin both share, so it
     appears once.  The region side is broadcast when its binned size is
-    within the checked limit.
+    within the checked limit.  ``id_cols`` identify an allele (unique per row).
     """
-    a = (alleles.withColumn("_aid", F.monotonically_increasing_id())
+    a = (alleles.withColumn("_aid", F.struct(*[F.col(c) for c in id_cols]))
          .withColumn("_aend", F.col("_pos") + F.greatest(F.col("_del"), F.lit(1))))
     ab = a.select("_aid", F.col("_seq").alias("_aseq"), F.col("_pos").alias("_as"), "_aend",
                   F.explode(bins_of(F.col("_pos"), F.col("_aend"), bin_size)).alias("_bin"))

@@ -131,8 +131,11 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
                             break
                         size += len(chunk)
                         h.update(chunk)
-                with fs.open_input_file(p) as f:
-                    rows = pq.ParquetFile(f).metadata.num_rows
+                try:
+                    with fs.open_input_file(p) as f:
+                        rows = pq.ParquetFile(f).metadata.num_rows
+                except Exception:  # a damaged file has no readable footer
+                    rows = None
                 out.append((path, size, rows, h.hexdigest()))
             yield pd.DataFrame(out, columns=["path", "n_bytes", "n_rows", "xxh32"])
 

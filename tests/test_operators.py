@@ -93,6 +93,7 @@ def _leftmost(genome: str, pos0: int, ref: str, alt: str):
 
 def test_left_align_matches_brute_force(spark):
     rnd = random.Random(7)
+    # A made-up genome with repeats, for the test only.
     genome = "".join(rnd.choice("ACGT") for _ in range(400))
     genome = genome[:100] + "CACACACACA" + genome[110:200] + "TTTTTT" + genome[206:]
     rows = []
@@ -165,7 +166,7 @@ def test_region_join_equals_naive_overlap(spark):
                ((j, rnd.randrange(0, 300000)) for j in range(60))]
     a = spark.createDataFrame(alleles, "aid int, _seq string, _pos int, _del int, _ins string")
     r = spark.createDataFrame(regions, "exon_id long, _seq string, _start int, _end int")
-    got = sorted((x.aid, x.exon_id) for x in annotate_by_region(a, r, ["exon_id"]).collect())
+    got = sorted((x.aid, x.exon_id) for x in annotate_by_region(a, r, ["exon_id"], id_cols=["aid"]).collect())
     want = []
     for aid, seq, pos, d, _ in alleles:
         hits = [j for j, s2, st, en in regions
