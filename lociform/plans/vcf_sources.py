@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from lociform.functions.keys import KEY_COLUMNS
 from lociform.functions.stats import masked_allele_balance, null_empty_histogram
 from lociform.functions.text import strip_commas
-from lociform.operators.dedup import first_per_id
-from lociform.plans.common import (KEYED_DATABASE_SQL, key_records, read_back, run_build,
-                                   split_valid, unique_by_key)
+from lociform.operators.dedup import first_per_id, keep_first
+from lociform.plans.common import (KEYED_DATABASE_SQL, ORDER, BuildResult, key_records, read_back,
+                                   run_build, split_valid, unique_by_key)
 from lociform.session import load_table
-from lociform.sinks.database import DatabaseInfo
+from lociform.sinks.database import DatabaseInfo, write_database
 from lociform.sources.lines import select_files
 from lociform.sources.vcf import (VCF_TYPES, InfoField, extract_info, file_dates,
                                   info_definitions, split_alleles, vcf_records)
@@ -184,15 +184,42 @@ def popv4_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   overwrite: bool = False) -> DataFrame:
-    """hg38 population-frequency databases (exomes, genomes) with allele-balance statistics."""
-    lines = load_table(spark, tables_dir, "freq_vcf")
-    db, rejects = popv4_database(lines)
+                   overwrite: bool = False, shards_per_step: int = 16) -> DataFrame:
+    """hg38 population-frequency databases (exomes, genomes) with allele-balance statistics.
+
+    Shards are processed in steps of ``shards_per_step`` files (sorted by
+    name, so the steps are the same on every run).  Each step writes its
+    keyed rows and rejects atomically under ``<out>/staging/step=<i>``; a run
+    restarted in the same ``out_dir`` skips steps already committed, so no
+    finished shard is redone or doubled.  The staged rows are then merged by
+    key (first row in input order wins) into one database per cohort.
+    """
+    from lociform.session import new_output_dir
+    from lociform.sinks import files as fs
+
+    lines = select_files(load_table(spark, tables_dir, "freq_vcf"), r"^popv4_(exomes|genomes)_")
+    out = out_dir or new_output_dir(spark, "popv4")
+    if fs.exists(f"{out}/database") and not overwrite:
+        from lociform.sinks.database import DatabaseExistsError
+        raise DatabaseExistsError(f"database already exists: {out}/database")
+    # One name per shard file: a list that grows with files, not records.
+    shards = sorted(r["file"] for r in lines.select("file").distinct().collect())
+    for i in range(0, len(shards), shards_per_step):
+        step = f"step={i // shards_per_step:05d}"
+        if fs.exists(f"{out}/staging/{step}/_SUCCESS") and fs.exists(f"{out}/rejects/{step}/_SUCCESS"):
+            continue
+        part = lines.filter(F.col("file").isin(shards[i:i + shards_per_step]))
+        keyed, rejects = popv4_rows(part)
+        staged = keep_first(keyed.select(*POPV4_COLUMNS, *ORDER), ["cohort", *KEY_COLUMNS], ORDER)
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects/{step}")
+        staged.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/staging/{step}")
+    merged = keep_first(spark.read.parquet(f"{out}/staging").drop("step"),
+                        ["cohort", *KEY_COLUMNS], ORDER).select(*POPV4_COLUMNS)
     info = {f"cohort={c}": DatabaseInfo(name=f"popv4_{c}", version="0.0.1", genome="hg38",
                                         description=f"Population allele frequencies, {c}")
             for c in ("exomes", "genomes")}
-    result = run_build(spark, db, rejects, info, out_dir, "popv4", group=["cohort"],
-                       overwrite=overwrite)
+    roots = write_database(merged, f"{out}/database", info, group=["cohort"], overwrite=overwrite)
+    result = BuildResult(f"{out}/database", roots, f"{out}/rejects", merged.schema)
     return read_back(spark, result, POPV4_COLUMNS, group=["cohort"])
 
 
