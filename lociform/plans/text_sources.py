@@ -18,7 +18,7 @@ from lociform.functions.text import (clean_allele, clean_nbsp, list_literal, loc
 from lociform.operators.dedup import keep_best
 from lociform.plans.common import (KEYED_DATABASE_SQL, key_records, locus_reject, read_back,
                                    run_build, split_valid, unique_by_key)
-from lociform.plans.vcf_sources import SPEC_TYPES
+from lociform.operators.columns import parse_column_spec
 from lociform.session import load_table
 from lociform.sinks.database import DatabaseInfo
 from lociform.sources.delimited import body_lines, field, split_fields, with_header
@@ -438,13 +438,6 @@ def build_mito_popfreq_db(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 # ---------------------------------------------------------------- any delimited file
 
-def parse_spec(spec: str) -> tuple[str, str, str | None]:
-    """``source[/target][:TYPE]`` to ``(source, target, spark type or None)``."""
-    head, _, typ = spec.partition(":")
-    source, _, target = head.partition("/")
-    return source, target or source, SPEC_TYPES[typ.upper()] if typ else None
-
-
 def import_delimited(lines: DataFrame, sep: str = "\t", null: str | None = None,
                      comment: str | None = None, skip: int = 0,
                      header: Sequence[str] | None = None, specs: Sequence[str] = (),
@@ -455,7 +448,7 @@ def import_delimited(lines: DataFrame, sep: str = "\t", null: str | None = None,
     values: int when every value fits int32, else double when numeric, else text.
     """
     body, names = with_header(lines, sep, skip, comment, header=list(header) if header else None)
-    parsed = {s: parse_spec(s) for s in specs}
+    parsed = {s: parse_column_spec(s) for s in specs}
     by_source = {src: (tgt, typ) for src, tgt, typ in parsed.values()}
     raw = {n: _value(field(n), "string", null) for n in names if n not in exclude}
     untyped = [n for n in raw if by_source.get(n, (None, None))[1] is None

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lociform.functions.keys import KEY_COLUMNS
 from lociform.functions.stats import masked_allele_balance, null_empty_histogram
 from lociform.functions.text import strip_commas
+from lociform.operators.columns import SPEC_TYPES
 from lociform.operators.dedup import first_per_id, keep_first
 from lociform.plans.common import (KEYED_DATABASE_SQL, ORDER, BuildResult, key_records, read_back,
                                    run_build, split_valid, unique_by_key)
@@ -305,12 +306,6 @@ def import_vcf(lines: DataFrame, fields: Sequence[str], keep_id: bool,
     return unique_by_key(keyed, [*KEY_COLUMNS, *keep, *[f.column for f in infos]]), rejects
 
 
-# Type names accepted in column specs, in any case.
-SPEC_TYPES = {"TEXT": "string", "STRING": "string", "INT32": "int", "INT16": "smallint",
-              "INT64": "bigint", "FLOAT32": "float", "FLOAT64": "double", "BOOL": "boolean",
-              "BOOLEAN": "boolean", "INTEGER": "int", "FLOAT": "float", "FLAG": "boolean"}
-
-
 def _spec_type(name: str) -> str:
     return SPEC_TYPES[name.upper()]
 

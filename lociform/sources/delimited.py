@@ -127,3 +127,40 @@ def null_if(c: Column, null: str | None = ".") -> Column:
 def field_count_ok() -> Column:
     """True when the line has as many fields as its header."""
     return F.size(F.col("_fields")) == F.size(F.col("_names"))
+
+
+def _typed(value: Column, spark_type: str, null: str | None) -> Column:
+    v = null_if(F.when(value != "", value), null)
+    return v if spark_type == "string" else v.try_cast(spark_type)
+
+
+def read_delimited(lines: DataFrame, sep: str = "\t", null: str | None = ".",
+                   comment: str | None = None, schema: dict[str, str] | None = None,
+                   quoted: bool = False, skip: int = 0, strip_cr: bool = False) -> DataFrame:
+    """Delimited text with a header line per file (shards may order columns differently).
+
+    Returns ``file, line_no`` and one column per header name (union over
+    files), typed by ``schema`` (text by default); ``null`` and empty fields
+    are null.
+    """
+    body, names = with_header(lines, sep, skip, comment, quoted, strip_cr)
+    schema = schema or {}
+    return body.select("file", "line_no",
+                       *[_typed(field(n), schema.get(n, "string"), null).alias(n) for n in names])
+
+
+def read_headerless(lines: DataFrame, names: list[str], sep: str = "\t", comment: str | None = "#",
+                    schema: dict[str, str] | None = None, null: str | None = ".",
+                    skip: int = 0) -> DataFrame:
+    """Delimited text without a header: columns named by position; comment lines skipped."""
+    body = body_lines(lines, skip, comment).withColumn("_fields", split_fields(F.col("line"), sep))
+    schema = schema or {}
+    return body.select("file", "line_no",
+                       *[_typed(field_at(i + 1), schema.get(n, "string"), null).alias(n)
+                         for i, n in enumerate(names)])
+
+
+def read_after_preamble(lines: DataFrame, skip: int, names: list[str], sep: str = "\t",
+                        schema: dict[str, str] | None = None) -> DataFrame:
+    """Skip the first ``skip`` lines of every file, whatever they hold, then read by ``names``."""
+    return read_headerless(lines, names, sep, comment=None, schema=schema, null=None, skip=skip)

@@ -198,3 +198,42 @@ def test_genome_tiles_and_windows_from_fasta_lines(spark):
     assert ext[("1", 1)] == (9_000, up[9_000:21_000])
     assert ext[("1", 0)] == (0, up[0:11_000])
     assert ext[("1", 2)] == (19_000, up[19_000:])
+
+
+def test_column_operators(spark):
+    from lociform.operators.columns import (apply_column_spec, drop_incomplete, drop_placeholder_rows,
+                                            drop_scaffolds, narrow_floats, project_columns,
+                                            rename_columns, select_ordinals, split_assemblies)
+    df = spark.createDataFrame([("1", "5", "A", "G", 0.25, "x")],
+                               "`#chr` string, pos string, ref string, alt string, s double, junk string")
+    assert rename_columns(df, {"#chr": "chr", "nope": "z"}).columns[0] == "chr"
+    assert project_columns(df, drop=["junk"], first=["s"]).columns == ["s", "#chr", "pos", "ref", "alt"]
+    assert select_ordinals(df, [1, (3, 4)]).columns == ["#chr", "ref", "alt"]
+    typed = apply_column_spec(df, ["#chr/chr:TEXT", "pos:int32"], exclude=["junk"])
+    assert typed.dtypes[:2] == [("chr", "string"), ("pos", "int")] and "junk" not in typed.columns
+    assert dict(narrow_floats(df).dtypes)["s"] == "float"
+    rows = spark.createDataFrame([("1", ".", "A"), ("1", "5", "A"), ("NT_1.1", "5", None)],
+                                 "chr string, pos string, ref string")
+    assert drop_placeholder_rows(rows, ["pos"]).count() == 2
+    assert drop_incomplete(rows, ["ref"]).count() == 2
+    assert drop_scaffolds(rows).count() == 2
+    both = spark.createDataFrame([("1", 10, "1", None, 0.5), ("2", 20, "2", 25, None)],
+                                 "chr string, pos int, hg38_chr string, hg38_pos int, score double")
+    split = split_assemblies(both, {"hg19": ("chr", "pos"), "hg38": ("hg38_chr", "hg38_pos")},
+                             ["score"], required=["score"])
+    assert sorted((r.genome, r.chr, r.pos) for r in split.collect()) == [("hg19", "1", 10)]
+
+
+def test_delimited_readers(spark):
+    from lociform.sources.delimited import read_after_preamble, read_delimited, read_headerless
+    lines = spark.createDataFrame(
+        [("a.tsv", 1, "chr\tpos\tscore"), ("a.tsv", 2, "1\t5\t."), ("b.tsv", 1, "pos\tchr\tscore"),
+         ("b.tsv", 2, "7\tX\t0.5"), ("c.txt", 1, "# comment"), ("c.txt", 2, "2\t9\t1.5")],
+        "file string, line_no long, line string")
+    got = sorted(tuple(r) for r in read_delimited(
+        lines.filter("file != 'c.txt'"), schema={"pos": "int", "score": "double"}).collect())
+    assert got == [("a.tsv", 2, "1", 5, None), ("b.tsv", 2, "X", 7, 0.5)]
+    h = read_headerless(lines.filter("file = 'c.txt'"), ["chr", "pos", "score"], schema={"pos": "int"})
+    assert [tuple(r) for r in h.collect()] == [("c.txt", 2, "2", 9, "1.5")]
+    p = read_after_preamble(lines.filter("file = 'a.tsv'"), 1, ["chr", "pos", "score"])
+    assert [tuple(r) for r in p.collect()] == [("a.tsv", 2, "1", "5", ".")]
