@@ -48,10 +48,10 @@ def annotated_alleles_stream(spark: SparkSession, lines: DataFrame, sources: Seq
 
 
 def start_annotation_stream(spark: SparkSession, landing: str, sources: Sequence[Source],
-                            out_path: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            out_path: str, checkpoint: str, available_now: bool = True,
+                            files_per_trigger: int = 1000) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has landed and stops."""
-    lines = read_line_stream(spark, landing)
+    lines = read_line_stream(spark, landing, files_per_trigger)
     out = annotated_alleles_stream(spark, lines, sources).select(*ANNOTATE_VCF_COLUMNS)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))

@@ -1,80 +1,93 @@
 """Keep the hg38 population-frequency databases current as VCF shard lines arrive.
 
 Each micro-batch (after a stateful drop of re-delivered ``(file, line_no)``
-lines) is parsed exactly like the batch build — records do not depend on their
-file's header lines, so headers may arrive late — keyed, reduced to one row per
-key, and written to its own ``batch_id=<n>`` folder (overwritten if a batch is
-replayed after a restart, so nothing is lost or doubled).  ``upsert_database``
-merges the staged rows into the databases by key, keeping for every key the
-row that comes first in input order, which makes the merged result equal to the
-batch build whatever order the lines arrived in.
+lines) is parsed exactly like the batch build (records do not depend on their
+file's header lines, so headers may arrive late), keyed and reduced to one row
+per key.  The batch then:
+
+1. stages its rows under ``staging/batch_id=<n>/cohort=<c>/_seq=<s>``
+   (overwritten when a batch is replayed after a restart);
+2. upserts by key: for every (cohort, contig) it touched, all staged rows of
+   that contig are merged (the first row in input order wins) and the
+   contig's folder in the database is replaced by a dynamic partition
+   overwrite; the manifests are refreshed.
+
+Because the merge is recomputed from the staged rows, a replayed batch gives
+the same database, and the final result equals the batch build whatever order
+the lines arrived in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lociform.functions.keys import KEY_COLUMNS
 from lociform.operators.dedup import keep_first
 from lociform.plans.common import ORDER
 from lociform.plans.vcf_sources import POPV4_COLUMNS, popv4_rows
-from lociform.sinks.database import DatabaseInfo, write_database
+from lociform.sinks.database import DatabaseInfo, write_manifest
 from lociform.sources.lines import select_files
 from lociform.streaming.annotate_stream import read_line_stream
 
+COHORTS = ("exomes", "genomes")
+
+
+def _upsert_batch(out_dir: str):
+    staging, rejects, database = f"{out_dir}/staging", f"{out_dir}/rejects", f"{out_dir}/database"
 
-def _stage_batch(staging: str, rejects: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         lines = select_files(batch, r"^popv4_(exomes|genomes)_")
         keyed, bad = popv4_rows(lines)
         slim = keyed.select(*POPV4_COLUMNS, *ORDER)
         winners = keep_first(slim, ["cohort", *KEY_COLUMNS], ORDER)
         (winners.write.mode("overwrite").option("compression", "zstd")
-         .parquet(f"{staging}/batch_id={batch_id}"))
+         .partitionBy("cohort", "_seq").parquet(f"{staging}/batch_id={batch_id}"))
         bad.write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+        schema = winners.schema
+        # (cohort, contig) pairs of this batch: at most cohorts x contigs rows.
+        touched = (spark.read.schema(schema).parquet(f"{staging}/batch_id={batch_id}")
+                   .select("cohort", "_seq").distinct().collect())
+        if not touched:
+            return
+        cond = F.lit(False)
+        for r in touched:
+            cond = cond | ((F.col("cohort") == r["cohort"]) & (F.col("_seq") == r["_seq"]))
+        staged_schema = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+        staged = (spark.read.schema(staged_schema)
+                  .option("basePath", staging).parquet(staging))
+        merged = keep_first(staged.filter(cond).drop("batch_id"), ["cohort", *KEY_COLUMNS], ORDER)
+        (merged.select(*POPV4_COLUMNS).sortWithinPartitions("cohort", *KEY_COLUMNS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "zstd").partitionBy("cohort", "_seq").parquet(database))
+        columns = [(f.name, f.dataType.simpleString()) for f in merged.select(*POPV4_COLUMNS).schema
+                   if f.name != "cohort"]
+        for c in sorted({r["cohort"] for r in touched}):
+            write_manifest(spark, f"{database}/cohort={c}",
+                           DatabaseInfo(name=f"popv4_{c}", genome="hg38"), columns)
     return handle
 
 
 def start_popv4_stream(spark: SparkSession, landing: str, out_dir: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Stage popv4 rows per micro-batch under ``out_dir`` (``staging``, ``rejects``)."""
-    lines = read_line_stream(spark, landing).dropDuplicates(["file", "line_no"])
-    writer = (lines.writeStream.foreachBatch(_stage_batch(f"{out_dir}/staging",
-                                                          f"{out_dir}/rejects"))
+                       available_now: bool = True, files_per_trigger: int = 1000) -> StreamingQuery:
+    """Upsert popv4 rows into ``<out_dir>/database`` micro-batch by micro-batch."""
+    lines = read_line_stream(spark, landing, files_per_trigger).dropDuplicates(["file", "line_no"])
+    writer = (lines.writeStream.foreachBatch(_upsert_batch(out_dir))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="60 seconds")
     return writer.start()
 
 
-def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/staging")
-
-
-def upsert_database(spark: SparkSession, out_dir: str, version: int) -> str:
-    """Merge all staged micro-batches by key into database version ``version``; return its path.
-
-    Each version is written to its own folder, so readers of the previous
-    version are never disturbed and a failed merge can simply be repeated.
-    """
-    merged = keep_first(staged_rows(spark, out_dir).drop("batch_id"),
-                        ["cohort", *KEY_COLUMNS], ORDER).select(*POPV4_COLUMNS)
-    path = f"{out_dir}/database/v={version}"
-    info = {f"cohort={c}": DatabaseInfo(name=f"popv4_{c}", genome="hg38")
-            for c in ("exomes", "genomes")}
-    write_database(merged, path, info, group=["cohort"], overwrite=True)
-    return path
-
-
-def read_popv4_database(spark: SparkSession, path: str) -> DataFrame:
-    """A merged version of the streamed databases, typed as written."""
+def read_popv4_database(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The streamed databases as they stand, typed by their manifests."""
     from lociform.sinks.database import manifest_schema, read_manifest
     from lociform.sinks.files import exists
-    from pyspark.sql import types as T
-    roots = [f"{path}/cohort={c}" for c in ("exomes", "genomes") if exists(f"{path}/cohort={c}")]
+    path = f"{out_dir}/database"
+    roots = [f"{path}/cohort={c}" for c in COHORTS if exists(f"{path}/cohort={c}/_manifest.json")]
     schema = manifest_schema(read_manifest(roots[0]))
     schema = T.StructType([T.StructField("cohort", T.StringType()), *schema.fields])
-    return (spark.read.schema(schema).option("basePath", path).parquet(path)
-            .select(*POPV4_COLUMNS).withColumn("cohort", F.col("cohort")))
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*POPV4_COLUMNS)
