@@ -11,7 +11,7 @@ from lociform.operators.reference import (check_reference, extended_tiles_from_l
                                           left_align, window)
 from lociform.plans.common import read_back, run_build, split_valid, unique_by_key
 from lociform.plans.samples import ALLELE_ID, sample_alleles
-from lociform.session import load_table
+from lociform.session import cut_lineage, load_table
 from lociform.sinks.database import DatabaseInfo
 from lociform.sources.fasta import DEFAULT_TILE, genome_tiles
 from lociform.sources.lines import select_files
@@ -23,18 +23,36 @@ def genome_tiles_job(spark: SparkSession, tables_dir: str, tile: int = DEFAULT_T
     return genome_tiles(load_table(spark, tables_dir, "genome_fasta"), tile)
 
 
-def normalize_alleles(rows: DataFrame, ext: DataFrame) -> DataFrame:
+def normalize_alleles(rows: DataFrame, ext: DataFrame, exact: bool = True) -> DataFrame:
     """Check REF, repair it, left-align and key rows with ``chr, pos, ref, alt``.
 
     Adds ``ref_status, norm_pos, norm_ref, norm_alt`` and the key of the
-    normalised allele.
+    normalised allele.  One pass moves an indel at most one flank to the left;
+    with ``exact`` the rows that used up the flank (repeats longer than it) are
+    continued from where they stopped, round after round, until every indel is
+    at its leftmost position.  The aligned rows are checkpointed to the shared
+    folder first, so looking for such rows does not recompute the pipeline.
     """
     seq = normalize_contig(F.col("chr"))
     checked = check_reference(rows.withColumn("_nseq", seq), ext, "_nseq", "pos", "ref", "alt")
-    aligned = left_align(checked, "_nseq", "pos", "ref", "alt")
+    aligned = left_align(checked, "_nseq", "pos", "ref", "alt").drop("g_start", "g_bases", "g_len")
+    if exact:
+        aligned = cut_lineage(aligned)
+        done = aligned.filter(~F.col("norm_exhausted"))
+        todo = aligned.filter(F.col("norm_exhausted"))
+        while not todo.isEmpty():
+            again = (todo.withColumns({"pos": F.col("norm_pos").cast("long"), "ref": F.col("norm_ref"),
+                                       "alt": F.col("norm_alt")})
+                     .drop("norm_pos", "norm_ref", "norm_alt", "norm_exhausted"))
+            again = join_tiles(again, ext, F.col("_nseq"), F.col("pos") - 1)
+            again = cut_lineage(left_align(again, "_nseq", "pos", "ref", "alt")
+                                .drop("g_start", "g_bases", "g_len"))
+            done = done.unionByName(again.filter(~F.col("norm_exhausted")))
+            todo = again.filter(F.col("norm_exhausted"))
+        aligned = done
     keyed = add_variant_key(aligned, F.col("chr"), F.col("norm_pos"), F.col("norm_ref"),
                             F.col("norm_alt"))
-    return keyed.drop("_nseq", "g_start", "g_bases", "g_len", "norm_exhausted")
+    return keyed.drop("_nseq", "norm_exhausted")
 
 
 NORMALIZE_COLUMNS = [*ALLELE_ID, "ref_status", "norm_pos", "norm_ref", "norm_alt", *KEY_COLUMNS]

@@ -237,3 +237,20 @@ def test_delimited_readers(spark):
     assert [tuple(r) for r in h.collect()] == [("c.txt", 2, "2", 9, "1.5")]
     p = read_after_preamble(lines.filter("file = 'a.tsv'"), 1, ["chr", "pos", "score"])
     assert [tuple(r) for r in p.collect()] == [("a.tsv", 2, "1", "5", ".")]
+
+
+def test_left_align_continues_through_long_repeats(spark):
+    from lociform.plans.genome import normalize_alleles
+    rnd = random.Random(5)
+    # A made-up genome with a 3,000-base CA repeat, for the test only.
+    left = "".join(rnd.choice("ACGT") for _ in range(9_500)) + "G"
+    genome = left + "CA" * 1500 + "T" + "".join(rnd.choice("ACGT") for _ in range(500))
+    end = len(left) + 3000  # 0-based position just after the repeat
+    rows = spark.createDataFrame(
+        [("f", 1, 1, "1", end - 2, genome[end - 3:end], genome[end - 3])],
+        "file string, line_no long, allele_index int, chr string, pos long, ref string, alt string")
+    ext = extended_tiles(_tiles(spark, {"1": genome}))
+    r = normalize_alleles(rows, ext).first()
+    # Deleting one CA unit anywhere in the repeat gives the same sequence; leftmost is its start.
+    assert (r.norm_pos, r.norm_ref, r.norm_alt) == (len(left), "GCA", "G")
+    assert (r._pos, r._del, r._ins) == (len(left), 2, "")
