@@ -184,16 +184,38 @@ def popv4_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique_by_key(keyed, POPV4_COLUMNS, group=["cohort"]), rejects
 
 
+def shard_steps(lines: DataFrame, lines_per_step: int) -> list[list[str]]:
+    """Shard files packed, in name order, into steps of about ``lines_per_step`` lines.
+
+    Uses one row per file (name and line count), so the packing is the same on
+    every run over the same input.
+    """
+    counts = sorted((r["file"], r["n"]) for r in
+                    lines.groupBy("file").agg(F.count(F.lit(1)).alias("n")).collect())
+    steps: list[list[str]] = []
+    current: list[str] = []
+    size = 0
+    for name, n in counts:
+        if current and size + n > lines_per_step:
+            steps.append(current)
+            current, size = [], 0
+        current.append(name)
+        size += n
+    if current:
+        steps.append(current)
+    return steps
+
+
 def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   overwrite: bool = False, shards_per_step: int = 16) -> DataFrame:
+                   overwrite: bool = False, lines_per_step: int = 5_000_000) -> DataFrame:
     """hg38 population-frequency databases (exomes, genomes) with allele-balance statistics.
 
-    Shards are processed in steps of ``shards_per_step`` files (sorted by
-    name, so the steps are the same on every run).  Each step writes its
-    keyed rows and rejects atomically under ``<out>/staging/step=<i>``; a run
-    restarted in the same ``out_dir`` skips steps already committed, so no
-    finished shard is redone or doubled.  The staged rows are then merged by
-    key (first row in input order wins) into one database per cohort.
+    Shard files are processed in steps of about ``lines_per_step`` lines (the
+    same steps on every run).  Each step writes its keyed rows and rejects
+    atomically under ``<out>/staging/step=<i>``; a run restarted in the same
+    ``out_dir`` skips steps already committed, so no finished shard is redone
+    or doubled.  The staged rows are then merged by key (first row in input
+    order wins) into one database per cohort.
     """
     from lociform.session import new_output_dir
     from lociform.sinks import files as fs
@@ -203,19 +225,20 @@ def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     if fs.exists(f"{out}/database") and not overwrite:
         from lociform.sinks.database import DatabaseExistsError
         raise DatabaseExistsError(f"database already exists: {out}/database")
-    # One name per shard file: a list that grows with files, not records.
-    shards = sorted(r["file"] for r in lines.select("file").distinct().collect())
-    for i in range(0, len(shards), shards_per_step):
-        step = f"step={i // shards_per_step:05d}"
+    steps = shard_steps(lines, lines_per_step)
+    for i, shards in enumerate(steps):
+        step = f"step={i:05d}"
         if fs.exists(f"{out}/staging/{step}/_SUCCESS") and fs.exists(f"{out}/rejects/{step}/_SUCCESS"):
             continue
-        part = lines.filter(F.col("file").isin(shards[i:i + shards_per_step]))
+        part = lines.filter(F.col("file").isin(shards)) if len(steps) > 1 else lines
         keyed, rejects = popv4_rows(part)
         staged = keep_first(keyed.select(*POPV4_COLUMNS, *ORDER), ["cohort", *KEY_COLUMNS], ORDER)
         rejects.write.mode("overwrite").parquet(f"{out}/rejects/{step}")
         staged.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/staging/{step}")
-    merged = keep_first(spark.read.parquet(f"{out}/staging").drop("step"),
-                        ["cohort", *KEY_COLUMNS], ORDER).select(*POPV4_COLUMNS)
+    staged_all = spark.read.parquet(f"{out}/staging").drop("step")
+    if len(steps) > 1:
+        staged_all = keep_first(staged_all, ["cohort", *KEY_COLUMNS], ORDER)
+    merged = staged_all.select(*POPV4_COLUMNS)
     info = {f"cohort={c}": DatabaseInfo(name=f"popv4_{c}", version="0.0.1", genome="hg38",
                                         description=f"Population allele frequencies, {c}")
             for c in ("exomes", "genomes")}
