@@ -122,6 +122,44 @@ def reference_status(records: DataFrame, ext: DataFrame) -> DataFrame:
     return joined.withColumn("status", status)
 
 
+# Reference SQL (DuckDB): whole contigs rebuilt from the FASTA lines, then the REF test.
+REFERENCE_MISMATCH_SQL = r"""
+WITH g AS (SELECT file, line_no, line,
+                  max(CASE WHEN starts_with(line, '>') THEN line_no END)
+                      OVER (PARTITION BY file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS h
+           FROM genome_fasta),
+names AS (SELECT file, line_no AS h,
+                 regexp_replace(regexp_split_to_array(trim(substr(line, 2)), '\s+')[1], '^>', '') AS raw
+          FROM genome_fasta WHERE starts_with(line, '>')),
+contigs AS (SELECT CASE WHEN regexp_replace(n.raw, '^chr', '') = 'MT' THEN 'M'
+                        ELSE regexp_replace(n.raw, '^chr', '') END AS contig,
+                   string_agg(upper(regexp_replace(g.line, '\s', '', 'g')), '' ORDER BY g.line_no) AS seq
+            FROM g JOIN names n ON g.file = n.file AND g.h = n.h
+            WHERE NOT starts_with(g.line, '>')
+            GROUP BY 1),
+lines AS (SELECT file, line FROM freq_vcf
+          WHERE starts_with(file, 'popv4_') OR starts_with(file, 'cohortf8_')
+          UNION ALL SELECT file, line FROM clinical_vcf
+          UNION ALL SELECT file, line FROM somatic_vcf WHERE contains(file, '_grch38_')
+          UNION ALL SELECT file, line FROM sample_vcf),
+rec AS (SELECT file, string_split(line, chr(9)) AS f FROM lines WHERE NOT starts_with(line, '#')),
+v AS (SELECT file, CASE WHEN regexp_replace(f[1], '^chr', '') = 'MT' THEN 'M'
+                        ELSE regexp_replace(f[1], '^chr', '') END AS contig,
+             TRY_CAST(f[2] AS BIGINT) AS pos, upper(coalesce(f[4], '')) AS ref,
+             string_split(upper(coalesce(f[5], '')), ',') AS alts
+      FROM rec),
+s AS (SELECT v.*, c.seq,
+             CASE WHEN c.seq IS NOT NULL AND v.pos >= 1 AND v.pos - 1 + length(v.ref) <= length(c.seq)
+                       AND regexp_full_match(v.ref, '[ACGTN]+')
+                  THEN substr(c.seq, v.pos::INTEGER, length(v.ref)) END AS g
+      FROM v LEFT JOIN contigs c ON v.contig = c.contig)
+SELECT file, CASE WHEN g IS NULL THEN 'unknown' WHEN ref = g THEN 'match'
+                  WHEN list_contains(alts, g) THEN 'swap' ELSE 'mismatch' END AS status,
+       count(*) AS n_records
+FROM s GROUP BY 1, 2
+"""
+
+
 def reference_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hg38 VCF file and status, how many records match, swap, mismatch or are unknown."""
     ext = extended_tiles_from_lines(load_table(spark, tables_dir, "genome_fasta"))

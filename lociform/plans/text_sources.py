@@ -251,6 +251,26 @@ def varity_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _finish(rows, rejects, VARITY_COLUMNS, upper=True)
 
 
+# Reference SQL (DuckDB) for the missense effect score database.
+VARITY_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM score_lines
+             WHERE starts_with(file, 'varity_like_') AND line_no > 1),
+typed AS (SELECT file, line_no, f,
+                 [nullif(nullif(f[9], ''), '.'), nullif(nullif(f[10], ''), '.'),
+                  nullif(nullif(f[11], ''), '.'), nullif(nullif(f[12], ''), '.')] AS s
+          FROM raw),
+records AS (SELECT file, line_no, 1 AS allele_index, nullif(nullif(f[1], ''), '.') AS chr,
+                   TRY_CAST(nullif(nullif(f[2], ''), '.') AS INTEGER) AS pos,
+                   upper(nullif(nullif(f[3], ''), '.')) AS ref, upper(nullif(nullif(f[4], ''), '.')) AS alt,
+                   TRY_CAST(s[1] AS DOUBLE) AS VARITY_R, TRY_CAST(s[2] AS DOUBLE) AS VARITY_ER,
+                   TRY_CAST(s[3] AS DOUBLE) AS VARITY_R_LOO, TRY_CAST(s[4] AS DOUBLE) AS VARITY_ER_LOO
+            FROM typed
+            WHERE len(f) >= 12 AND nullif(nullif(f[1], ''), '.') IS NOT NULL
+              AND TRY_CAST(nullif(nullif(f[2], ''), '.') AS INTEGER) >= 0
+              AND list_bool_and(list_transform(s, lambda v: v IS NULL OR TRY_CAST(v AS DOUBLE) IS NOT NULL)))""",
+    group="", columns="_seq, _pos, _del, _ins, VARITY_R, VARITY_ER, VARITY_R_LOO, VARITY_ER_LOO")
+
+
 def build_varity_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     overwrite: bool = False) -> DataFrame:
     """Missense effect scores from columns 1-4 and 9-12 of the prediction file."""

@@ -287,6 +287,25 @@ def cohortf8_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique_by_key(keyed, COHORTF8_COLUMNS), rejects
 
 
+# Reference SQL (DuckDB) for the cohort frequency database.
+COHORTF8_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM freq_vcf
+             WHERE starts_with(file, 'cohortf8_') AND NOT starts_with(line, '#')),
+rec AS (SELECT file, line_no, f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos, f[4] AS ref,
+               string_split(CASE WHEN f[5] = '.' THEN '' ELSE f[5] END, ',') AS alts,
+               nullif(nullif(f[7], ''), '.') AS filter_value, nullif(nullif(f[8], ''), '.') AS info
+        FROM raw
+        WHERE len(f) >= 8 AND f[1] NOT IN ('', '.') AND TRY_CAST(f[2] AS BIGINT) >= 0),
+records AS (SELECT file, line_no, i AS allele_index, chr, pos, ref, alts[i] AS alt,
+                   filter_value AS "FILTER",
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AC=([^;]*)', 1), ''), '.'), ',')[i], '.') AS INTEGER) AS AC,
+                   TRY_CAST(nullif(nullif(regexp_extract(info, '(?:^|;)AN=([^;]*)', 1), ''), '.') AS INTEGER) AS AN,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)Hom=([^;]*)', 1), ''), '.'), ',')[i], '.') AS INTEGER) AS Hom
+            FROM rec, range(1, len(alts) + 1) t(i))""",
+    group="", columns='_seq, _pos, _del, _ins, "FILTER", AF, AC, AN, Hom')
+
+
 def build_cohortf8_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       overwrite: bool = False) -> DataFrame:
     """hg38 cohort allele frequencies: FILTER, AF, AC, AN and homozygote counts."""
