@@ -181,6 +181,19 @@ def combined_del_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _finish(rows, rejects, COMBINED_DEL_COLUMNS, upper=False)
 
 
+# Reference SQL (DuckDB) for the combined deleteriousness database.
+COMBINED_DEL_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM score_lines
+             WHERE starts_with(file, 'combined_del_grch38_') AND NOT starts_with(line, '#')),
+records AS (SELECT file, line_no, 1 AS allele_index, f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos,
+                   nullif(nullif(f[3], ''), '.') AS ref, nullif(nullif(f[4], ''), '.') AS alt,
+                   TRY_CAST(nullif(nullif(f[8], ''), '.') AS DOUBLE) AS score
+            FROM raw
+            WHERE len(f) >= 8 AND f[1] <> '' AND TRY_CAST(f[2] AS BIGINT) >= 0
+              AND (nullif(nullif(f[8], ''), '.') IS NULL OR TRY_CAST(f[8] AS DOUBLE) IS NOT NULL))""",
+    group="", columns="_seq, _pos, _del, _ins, score")
+
+
 def build_combined_del_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           overwrite: bool = False) -> DataFrame:
     """hg38 combined deleteriousness scores from headerless 8-column files (double)."""
@@ -196,6 +209,21 @@ MISSENSE_PATH_NAMES = ["chr", "pos", "ref", "alt", "genome", "uniprot_id", "tran
                        "protein_variant", "am_pathogenicity", "am_class"]
 
 
+# Reference SQL (DuckDB) for the missense pathogenicity database.
+MISSENSE_PATH_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM score_lines
+             WHERE starts_with(file, 'missense_path_grch38_') AND line_no > 4),
+records AS (SELECT file, line_no, 1 AS allele_index, nullif(f[1], '') AS chr,
+                   TRY_CAST(nullif(f[2], '') AS BIGINT) AS pos,
+                   upper(nullif(f[3], '')) AS ref, upper(nullif(f[4], '')) AS alt,
+                   TRY_CAST(nullif(f[9], '') AS FLOAT) AS am_pathogenicity, nullif(f[10], '') AS am_class
+            FROM raw
+            WHERE len(f) >= 10 AND nullif(f[1], '') IS NOT NULL
+              AND TRY_CAST(nullif(f[2], '') AS BIGINT) >= 0
+              AND (nullif(f[9], '') IS NULL OR TRY_CAST(f[9] AS FLOAT) IS NOT NULL))""",
+    group="", columns="_seq, _pos, _del, _ins, am_pathogenicity, am_class")
+
+
 def missense_path_database(lines: DataFrame, preamble: int = 4) -> tuple[DataFrame, DataFrame]:
     lines = select_files(lines, r"^missense_path_grch38_")
     rows, rejects = read_columns(

@@ -39,10 +39,10 @@ def _track_build(spark: SparkSession, tables_dir: str, regex: str, name: str,
     return read_back(spark, result, TRACK_COLUMNS, group=["genome"])
 
 
-# Reference SQL (DuckDB) for the per-base phyloP databases.
-PHYLOP_DB_SQL = r"""
+# Reference SQL (DuckDB) for a per-base track database; {files} is a file-name pattern.
+TRACK_DB_SQL = r"""
 WITH rec AS (SELECT file, line_no, regexp_split_to_array(trim(line), '\s+') AS f FROM track_lines
-             WHERE regexp_matches(file, '^phylop100_(grch37|grch38)_')
+             WHERE regexp_matches(file, '{files}')
                AND NOT regexp_matches(line, '^\s*(#|track\b|browser\b)')),
 iv AS (SELECT file, line_no, CASE WHEN contains(file, 'grch37') THEN 'hg19' ELSE 'hg38' END AS genome,
               CASE WHEN regexp_replace(f[1], '^chr', '') = 'MT' THEN 'M'
@@ -58,6 +58,10 @@ SELECT genome, _seq, CAST(_pos AS INTEGER) AS _pos, score FROM ranked WHERE rn =
 """
 
 
+PHYLOP_DB_SQL = TRACK_DB_SQL.replace("{files}", "^phylop100_(grch37|grch38)_")
+PHASTCONS_DB_SQL = TRACK_DB_SQL.replace("{files}", "^phastcons100_grch38_")
+
+
 def build_phylop_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     overwrite: bool = False) -> DataFrame:
     """Per-base phylogenetic conservation for hg38 and hg19, one POSITION database per genome."""
