@@ -98,7 +98,9 @@ __all__ = ["BuildResult", "ORDER", "POSITION_KEY_COLUMNS", "REJECT_SCHEMA", "key
 # Reference SQL (DuckDB) for keyed build jobs.  ``{records}`` is a WITH clause
 # ending in a ``records`` relation with file, line_no, allele_index, chr, pos,
 # ref, alt and the payload; the key is derived exactly as documented for the
-# variant key and the first row in input order is kept per key.
+# variant key and the first row by ``{order}`` is kept per key.
+INPUT_ORDER = "file, line_no, allele_index"
+
 KEYED_DATABASE_SQL = """
 {records},
 _k1 AS (SELECT *, coalesce(ref, '') AS _r, coalesce(alt, '') AS _a,
@@ -119,6 +121,6 @@ keyed AS (SELECT *,
           substr(_ar, 1, length(_ar) - _s) AS _ins
           FROM _k5),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY {group} _seq, _pos, _del, _ins
-                                        ORDER BY file, line_no, allele_index) AS _rn FROM keyed)
+                                        ORDER BY {order}) AS _rn FROM keyed)
 SELECT {columns} FROM ranked WHERE _rn = 1
 """

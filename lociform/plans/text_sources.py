@@ -16,7 +16,7 @@ from lociform.functions.keys import KEY_COLUMNS
 from lociform.functions.text import (clean_allele, clean_nbsp, list_literal, locus_position,
                                      percent_to_fraction)
 from lociform.operators.dedup import keep_best
-from lociform.plans.common import (KEYED_DATABASE_SQL, key_records, locus_reject, read_back,
+from lociform.plans.common import (INPUT_ORDER, KEYED_DATABASE_SQL, key_records, locus_reject, read_back,
                                    run_build, split_valid, unique_by_key)
 from lociform.operators.columns import parse_column_spec
 from lociform.session import load_table
@@ -125,7 +125,7 @@ records AS (SELECT file, line_no, 1 AS allele_index,
             WHERE len(f) >= 6 AND f[1] <> '' AND TRY_CAST(f[2] AS BIGINT) >= 0
               AND (nullif(nullif(f[5], ''), '.') IS NULL OR TRY_CAST(f[5] AS FLOAT) IS NOT NULL)
               AND (nullif(nullif(f[6], ''), '.') IS NULL OR TRY_CAST(f[6] AS FLOAT) IS NOT NULL))""",
-    group="genome,", columns="genome, _seq, _pos, _del, _ins, score, phred")
+    order=INPUT_ORDER, group="genome,", columns="genome, _seq, _pos, _del, _ins, score, phred")
 
 
 def build_whole_genome_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -159,7 +159,7 @@ records AS (SELECT file, line_no, 1 AS allele_index, f[1] AS chr, TRY_CAST(f[2]
             FROM raw
             WHERE len(f) >= 5 AND f[1] <> '' AND TRY_CAST(f[2] AS BIGINT) >= 0
               AND (nullif(nullif(f[5], ''), '.') IS NULL OR TRY_CAST(f[5] AS FLOAT) IS NOT NULL))""",
-    group="", columns="_seq, _pos, _del, _ins, score")
+    order=INPUT_ORDER, group="", columns="_seq, _pos, _del, _ins, score")
 
 
 def build_lm_conservation_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -191,7 +191,7 @@ records AS (SELECT file, line_no, 1 AS allele_index, f[1] AS chr, TRY_CAST(f[2]
             FROM raw
             WHERE len(f) >= 8 AND f[1] <> '' AND TRY_CAST(f[2] AS BIGINT) >= 0
               AND (nullif(nullif(f[8], ''), '.') IS NULL OR TRY_CAST(f[8] AS DOUBLE) IS NOT NULL))""",
-    group="", columns="_seq, _pos, _del, _ins, score")
+    order=INPUT_ORDER, group="", columns="_seq, _pos, _del, _ins, score")
 
 
 def build_combined_del_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -221,7 +221,7 @@ records AS (SELECT file, line_no, 1 AS allele_index, nullif(f[1], '') AS chr,
             WHERE len(f) >= 10 AND nullif(f[1], '') IS NOT NULL
               AND TRY_CAST(nullif(f[2], '') AS BIGINT) >= 0
               AND (nullif(f[9], '') IS NULL OR TRY_CAST(f[9] AS FLOAT) IS NOT NULL))""",
-    group="", columns="_seq, _pos, _del, _ins, am_pathogenicity, am_class")
+    order=INPUT_ORDER, group="", columns="_seq, _pos, _del, _ins, am_pathogenicity, am_class")
 
 
 def missense_path_database(lines: DataFrame, preamble: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -296,7 +296,7 @@ records AS (SELECT file, line_no, 1 AS allele_index, nullif(nullif(f[1], ''), '.
             WHERE len(f) >= 12 AND nullif(nullif(f[1], ''), '.') IS NOT NULL
               AND TRY_CAST(nullif(nullif(f[2], ''), '.') AS INTEGER) >= 0
               AND list_bool_and(list_transform(s, lambda v: v IS NULL OR TRY_CAST(v AS DOUBLE) IS NOT NULL)))""",
-    group="", columns="_seq, _pos, _del, _ins, VARITY_R, VARITY_ER, VARITY_R_LOO, VARITY_ER_LOO")
+    order=INPUT_ORDER, group="", columns="_seq, _pos, _del, _ins, VARITY_R, VARITY_ER, VARITY_R_LOO, VARITY_ER_LOO")
 
 
 def build_varity_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -323,6 +323,33 @@ def mutation_pred_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return best.select(*MUTATION_PRED_COLUMNS), rejects
 
 
+# Reference SQL (DuckDB) for the disease-causing prediction database.
+MUTATION_PRED_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH l AS (SELECT file, line_no, line FROM score_lines
+           WHERE starts_with(file, 'mutation_pred_grch37_') AND NOT starts_with(line, '%')),
+h AS (SELECT file, arg_min(line, line_no) AS hdr, min(line_no) AS hno FROM l GROUP BY file),
+d AS (SELECT l.file, l.line_no, string_split(l.line, chr(9)) AS f, string_split(h.hdr, chr(9)) AS n
+      FROM l JOIN h USING (file) WHERE l.line_no > h.hno),
+v AS (SELECT file, line_no, len(f) AS nf, len(n) AS nn,
+             nullif(nullif(f[list_position(n, '#chromosome')], ''), '.') AS chr,
+             nullif(nullif(f[list_position(n, 'position')], ''), '.') AS pos_t,
+             nullif(nullif(f[list_position(n, 'ref')], ''), '.') AS ref,
+             nullif(nullif(f[list_position(n, 'alt')], ''), '.') AS alt,
+             nullif(nullif(f[list_position(n, 'trees_deleterious')], ''), '.') AS td_t,
+             nullif(nullif(f[list_position(n, 'trees_benign')], ''), '.') AS tb_t,
+             nullif(nullif(f[list_position(n, 'prediction')], ''), '.') AS prediction
+      FROM d),
+records AS (SELECT file, line_no, 1 AS allele_index, chr, TRY_CAST(pos_t AS BIGINT) AS pos, ref, alt,
+                   TRY_CAST(td_t AS INTEGER) AS trees_deleterious,
+                   TRY_CAST(tb_t AS INTEGER) AS trees_benign, prediction
+            FROM v
+            WHERE nf >= nn AND chr IS NOT NULL AND TRY_CAST(pos_t AS BIGINT) >= 0
+              AND (td_t IS NULL OR TRY_CAST(td_t AS INTEGER) IS NOT NULL)
+              AND (tb_t IS NULL OR TRY_CAST(tb_t AS INTEGER) IS NOT NULL))""",
+    order="trees_deleterious IS NULL, trees_deleterious DESC, file, line_no", group="",
+    columns="_seq, _pos, _del, _ins, trees_deleterious, trees_benign, prediction")
+
+
 def build_mutation_pred_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            overwrite: bool = False) -> DataFrame:
     """hg19 disease-causing predictions: the most deleterious prediction per variant."""

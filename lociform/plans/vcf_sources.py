@@ -17,7 +17,7 @@ from lociform.functions.stats import masked_allele_balance, null_empty_histogram
 from lociform.functions.text import strip_commas
 from lociform.operators.columns import SPEC_TYPES
 from lociform.operators.dedup import first_per_id, keep_first
-from lociform.plans.common import (KEYED_DATABASE_SQL, ORDER, BuildResult, key_records, read_back,
+from lociform.plans.common import (INPUT_ORDER, KEYED_DATABASE_SQL, ORDER, BuildResult, key_records, read_back,
                                    run_build, split_valid, unique_by_key)
 from lociform.session import load_table
 from lociform.sinks.database import DatabaseInfo, write_database
@@ -82,7 +82,7 @@ records AS (SELECT file, line_no, i AS allele_index, chr, pos, ref, alts[i] AS a
                    replace(nullif(nullif(regexp_extract(info, '(?:^|;)SCIREVSTAT=([^;]*)', 1), ''), '.'), ',', '') AS SCIREVSTAT,
                    nullif(nullif(regexp_extract(info, '(?:^|;)ORIGIN=([^;]*)', 1), ''), '.') AS ORIGIN
             FROM rec, range(1, len(alts) + 1) t(i))""",
-    group="", columns="_seq, _pos, _del, _ins, " + ", ".join(CLINICAL_FIELDS))
+    order=INPUT_ORDER, group="", columns="_seq, _pos, _del, _ins, " + ", ".join(CLINICAL_FIELDS))
 
 
 def release_version(lines: DataFrame, base: str) -> str:
@@ -255,6 +255,38 @@ POPV2_FIELDS = ([InfoField("AF", "A", "double"), InfoField("AC", "A", "int"),
 POPV2_COLUMNS = ["cohort", *KEY_COLUMNS, "FILTER", "AF", "AC", "AN", *POPV2_FREQS[1:]]
 
 
+# Reference SQL (DuckDB) for the hg19 population-frequency databases.
+POPV2_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM freq_vcf
+             WHERE regexp_matches(file, '^popv2_(exomes|genomes)_') AND NOT starts_with(line, '#')),
+rec AS (SELECT file, line_no, regexp_extract(file, '^popv2_([a-z]+)_', 1) AS cohort,
+               f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos, f[4] AS ref,
+               string_split(CASE WHEN f[5] = '.' THEN '' ELSE f[5] END, ',') AS alts,
+               nullif(nullif(f[7], ''), '.') AS filter_value, nullif(nullif(f[8], ''), '.') AS info
+        FROM raw
+        WHERE len(f) >= 8 AND f[1] NOT IN ('', '.') AND TRY_CAST(f[2] AS BIGINT) >= 0),
+records AS (SELECT file, line_no, i AS allele_index, cohort, chr, pos, ref, alts[i] AS alt,
+                   filter_value AS "FILTER",
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AC=([^;]*)', 1), ''), '.'), ',')[i], '.') AS INTEGER) AS AC,
+                   TRY_CAST(nullif(nullif(regexp_extract(info, '(?:^|;)AN=([^;]*)', 1), ''), '.') AS INTEGER) AS AN,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_male=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_male,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_female=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_female,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_raw=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_raw,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_afr=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_afr,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_amr=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_amr,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_asj=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_asj,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_eas=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_eas,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_fin=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_fin,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_nfe=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_nfe,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_oth=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_oth,
+                   TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)AF_popmax=([^;]*)', 1), ''), '.'), ',')[i], '.') AS DOUBLE) AS AF_popmax
+            FROM rec, range(1, len(alts) + 1) t(i))""",
+    order=INPUT_ORDER, group="cohort,",
+    columns='cohort, _seq, _pos, _del, _ins, "FILTER", AF, AC, AN, AF_male, AF_female, AF_raw, '
+            'AF_afr, AF_amr, AF_asj, AF_eas, AF_fin, AF_nfe, AF_oth, AF_popmax')
+
+
 def popv2_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = select_files(lines, r"^popv2_(exomes|genomes)_")
     rows, rejects = vcf_allele_rows(lines, POPV2_FIELDS, keep=["FILTER"])
@@ -303,7 +335,7 @@ records AS (SELECT file, line_no, i AS allele_index, chr, pos, ref, alts[i] AS a
                    TRY_CAST(nullif(nullif(regexp_extract(info, '(?:^|;)AN=([^;]*)', 1), ''), '.') AS INTEGER) AS AN,
                    TRY_CAST(nullif(string_split(nullif(nullif(regexp_extract(info, '(?:^|;)Hom=([^;]*)', 1), ''), '.'), ',')[i], '.') AS INTEGER) AS Hom
             FROM rec, range(1, len(alts) + 1) t(i))""",
-    group="", columns='_seq, _pos, _del, _ins, "FILTER", AF, AC, AN, Hom')
+    order=INPUT_ORDER, group="", columns='_seq, _pos, _del, _ins, "FILTER", AF, AC, AN, Hom')
 
 
 def build_cohortf8_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
