@@ -259,6 +259,22 @@ def ensemble_missense_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return db, rejects.unionByName(dropped)
 
 
+# Reference SQL (DuckDB) for the ensemble missense database.
+ENSEMBLE_MISSENSE_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, ',') AS f FROM score_lines
+             WHERE starts_with(file, 'ensemble_missense_') AND line_no > 1),
+records AS (SELECT file, line_no, 1 AS allele_index, nullif(nullif(f[1], ''), '.') AS chr,
+                   TRY_CAST(nullif(nullif(f[3], ''), '.') AS INTEGER) AS pos,
+                   upper(nullif(nullif(f[4], ''), '.')) AS ref, upper(nullif(nullif(f[5], ''), '.')) AS alt,
+                   TRY_CAST(nullif(nullif(f[8], ''), '.') AS DOUBLE) AS REVEL
+            FROM raw
+            WHERE NOT coalesce(f[3] = '.' OR f[4] = '.' OR f[5] = '.', false)
+              AND len(f) >= 8 AND nullif(nullif(f[1], ''), '.') IS NOT NULL
+              AND TRY_CAST(nullif(nullif(f[3], ''), '.') AS INTEGER) >= 0
+              AND (nullif(nullif(f[8], ''), '.') IS NULL OR TRY_CAST(f[8] AS DOUBLE) IS NOT NULL))""",
+    order=INPUT_ORDER, group="", columns="_seq, _pos, _del, _ins, REVEL")
+
+
 def build_ensemble_missense_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                overwrite: bool = False) -> DataFrame:
     """hg38 ensemble missense scores from the CSV, positioned by its hg38 column."""
@@ -503,6 +519,40 @@ def mito_popfreq_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _finish(rows, rejects, MITO_POPFREQ_COLUMNS, upper=True)
 
 
+# Reference SQL (DuckDB) for the mitochondrial population-frequency database.
+MITO_POPFREQ_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH l AS (SELECT file, line_no, line FROM mito_lines WHERE starts_with(file, 'mito_popfreq_')),
+h AS (SELECT file, arg_min(line, line_no) AS hdr, min(line_no) AS hno FROM l GROUP BY file),
+d AS (SELECT l.file, l.line_no, string_split(l.line, chr(9)) AS f, string_split(h.hdr, chr(9)) AS n
+      FROM l JOIN h USING (file) WHERE l.line_no > h.hno),
+v AS (SELECT file, line_no, len(f) AS nf, len(n) AS nn,
+             nullif(f[list_position(n, 'chromosome')], '') AS chr,
+             nullif(f[list_position(n, 'position')], '') AS pos_t,
+             nullif(f[list_position(n, 'ref')], '') AS ref, nullif(f[list_position(n, 'alt')], '') AS alt,
+             nullif(f[list_position(n, 'filters')], '') AS filters,
+             nullif(f[list_position(n, 'AC_hom')], '') AS ach, nullif(f[list_position(n, 'AC_het')], '') AS acz,
+             nullif(f[list_position(n, 'AF_hom')], '') AS afh, nullif(f[list_position(n, 'AF_het')], '') AS afz,
+             nullif(f[list_position(n, 'AN')], '') AS an,
+             nullif(f[list_position(n, 'max_observed_heteroplasmy')], '') AS moh
+      FROM d),
+records AS (SELECT file, line_no, 1 AS allele_index, chr, TRY_CAST(pos_t AS INTEGER) AS pos,
+                   upper(ref) AS ref, upper(alt) AS alt, filters,
+                   TRY_CAST(ach AS INTEGER) AS AC_hom, TRY_CAST(acz AS INTEGER) AS AC_het,
+                   TRY_CAST(afh AS DOUBLE) AS AF_hom, TRY_CAST(afz AS DOUBLE) AS AF_het,
+                   TRY_CAST(an AS INTEGER) AS AN, TRY_CAST(moh AS DOUBLE) AS max_observed_heteroplasmy
+            FROM v
+            WHERE nf >= nn AND chr IS NOT NULL AND TRY_CAST(pos_t AS INTEGER) >= 0
+              AND (ach IS NULL OR TRY_CAST(ach AS INTEGER) IS NOT NULL)
+              AND (acz IS NULL OR TRY_CAST(acz AS INTEGER) IS NOT NULL)
+              AND (afh IS NULL OR TRY_CAST(afh AS DOUBLE) IS NOT NULL)
+              AND (afz IS NULL OR TRY_CAST(afz AS DOUBLE) IS NOT NULL)
+              AND (an IS NULL OR TRY_CAST(an AS INTEGER) IS NOT NULL)
+              AND (moh IS NULL OR TRY_CAST(moh AS DOUBLE) IS NOT NULL))""",
+    order=INPUT_ORDER, group="",
+    columns="_seq, _pos, _del, _ins, filters, AC_hom, AC_het, AF_hom, AF_het, AN, "
+            "max_observed_heteroplasmy")
+
+
 def build_mito_popfreq_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           overwrite: bool = False) -> DataFrame:
     """Mitochondrial population frequencies keyed from chromosome and position columns."""

@@ -134,6 +134,32 @@ def somatic_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique_by_key(keyed, SOMATIC_COLUMNS, group=["dataset", "genome"]), rejects
 
 
+# Reference SQL (DuckDB) for the four somatic databases.
+SOMATIC_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f,
+                    regexp_extract(file, '^somatic_([a-z]+)_', 1) AS dataset,
+                    CASE WHEN contains(file, '_grch37_') THEN 'hg19' ELSE 'hg38' END AS genome
+             FROM somatic_vcf
+             WHERE regexp_matches(file, '^somatic_(screens|noncoding)_(grch37|grch38)_')
+               AND NOT starts_with(line, '#')),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY dataset, genome, nullif(nullif(f[3], ''), '.')
+                                        ORDER BY file, line_no) AS _first FROM raw),
+rec AS (SELECT file, line_no, dataset, genome, f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos,
+               upper(f[4]) AS ref, nullif(nullif(f[3], ''), '.') AS "ID",
+               string_split(CASE WHEN f[5] = '.' THEN '' ELSE upper(f[5]) END, ',') AS alts,
+               nullif(nullif(f[8], ''), '.') AS info
+        FROM firsts
+        WHERE _first = 1 AND len(f) >= 8 AND f[1] NOT IN ('', '.') AND TRY_CAST(f[2] AS BIGINT) >= 0),
+records AS (SELECT file, line_no, i AS allele_index, dataset, genome, chr, pos, ref, alts[i] AS alt, "ID",
+                   nullif(nullif(regexp_extract(info, '(?:^|;)TIER=([^;]*)', 1), ''), '.') AS "TIER",
+                   TRY_CAST(nullif(nullif(regexp_extract(info,
+                       CASE WHEN dataset = 'screens' THEN '(?:^|;)GENOME_SCREEN_SAMPLE_COUNT=([^;]*)'
+                            ELSE '(?:^|;)SAMPLE_COUNT=([^;]*)' END, 1), ''), '.') AS INTEGER) AS sample_count
+            FROM rec, range(1, len(alts) + 1) t(i))""",
+    order=INPUT_ORDER, group="dataset, genome,",
+    columns='dataset, genome, _seq, _pos, _del, _ins, "ID", "TIER", sample_count')
+
+
 def build_somatic_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      overwrite: bool = False) -> DataFrame:
     """Four somatic databases (screens, noncoding x hg19, hg38); first record of each mutation ID."""
