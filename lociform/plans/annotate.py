@@ -25,6 +25,39 @@ def annotate_by_key(alleles: DataFrame, db: DataFrame, keys: Sequence[str],
     return lookup_join(alleles, slim, keys)
 
 
+def _annotate_by_variant_sql() -> str:
+    from lociform.plans.common import INPUT_ORDER, KEYED_DATABASE_SQL
+    from lociform.plans.vcf_sources import CLINICAL_DB_SQL
+    samples = KEYED_DATABASE_SQL.format(records="""
+WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM sample_vcf
+             WHERE NOT starts_with(line, '#')),
+rec AS (SELECT file, line_no, f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos, f[4] AS ref,
+               CASE WHEN f[5] IS NULL THEN [NULL]
+                    ELSE string_split(CASE WHEN f[5] = '.' THEN '' ELSE f[5] END, ',') END AS alts
+        FROM raw),
+records AS (SELECT file, line_no, CAST(i AS INTEGER) AS allele_index, chr, pos, ref, alts[i] AS alt
+            FROM rec, range(1, len(alts) + 1) t(i))""",
+        order=INPUT_ORDER, group="file, line_no, allele_index,",
+        columns="file, line_no, allele_index, chr, pos, _seq, _pos, _del, _ins")
+    return f"""
+WITH db AS ({CLINICAL_DB_SQL}),
+s AS ({samples}),
+k AS (SELECT *, chr IS NOT NULL AND length(chr) > 0 AND pos IS NOT NULL AND pos >= 0 AS ok FROM s)
+SELECT k.file, k.line_no, k.allele_index,
+       CASE WHEN k.ok THEN k._seq END AS _seq,
+       CASE WHEN k.ok THEN k._pos ELSE -1 END AS _pos,
+       CASE WHEN k.ok THEN k._del ELSE -1 END AS _del,
+       CASE WHEN k.ok THEN k._ins END AS _ins,
+       db.CLNSIG, db.CLNREVSTAT, db.CLNDN
+FROM k LEFT JOIN db
+  ON k.ok AND k._seq = db._seq AND k._pos = db._pos AND k._del = db._del AND k._ins = db._ins
+"""
+
+
+# Reference SQL (DuckDB): sample alleles keyed independently, joined to the clinical database.
+ANNOTATE_BY_VARIANT_SQL = _annotate_by_variant_sql()
+
+
 def annotate_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User alleles with CLNSIG, CLNREVSTAT and CLNDN of the clinical database (exact key)."""
     from lociform.plans.vcf_sources import build_clinical_db

@@ -18,6 +18,28 @@ from lociform.sources.lines import select_files
 from lociform.sources.vcf import InfoField, extract_info, split_alleles, vcf_records
 
 
+# Reference SQL (DuckDB) for 10,000-base genome tiles: contigs rebuilt from the FASTA lines.
+GENOME_TILES_SQL = r"""
+WITH g AS (SELECT file, line_no, line,
+                  max(CASE WHEN starts_with(line, '>') THEN line_no END)
+                      OVER (PARTITION BY file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS h
+           FROM genome_fasta),
+names AS (SELECT file, line_no AS h,
+                 regexp_replace(regexp_split_to_array(trim(substr(line, 2)), '\s+')[1], '^>', '') AS raw
+          FROM genome_fasta WHERE starts_with(line, '>')),
+contigs AS (SELECT CASE WHEN regexp_replace(n.raw, '^chr', '') = 'MT' THEN 'M'
+                        ELSE regexp_replace(n.raw, '^chr', '') END AS contig,
+                   string_agg(upper(regexp_replace(g.line, '\s', '', 'g')), '' ORDER BY g.line_no) AS seq
+            FROM g JOIN names n ON g.file = n.file AND g.h = n.h
+            WHERE NOT starts_with(g.line, '>')
+            GROUP BY 1)
+SELECT contig AS _seq, CAST(t AS INTEGER) AS tile, substr(seq, (t * 10000 + 1)::INTEGER, 10000) AS bases,
+       CAST(length(seq) AS BIGINT) AS contig_length
+FROM contigs, range(0, CAST(ceil(length(seq) / 10000.0) AS BIGINT)) r(t)
+WHERE length(seq) > 0
+"""
+
+
 def genome_tiles_job(spark: SparkSession, tables_dir: str, tile: int = DEFAULT_TILE) -> DataFrame:
     """The genome FASTA as ``_seq, tile, bases, contig_length`` tiles of ``tile`` bases."""
     return genome_tiles(load_table(spark, tables_dir, "genome_fasta"), tile)
