@@ -25,10 +25,9 @@ def annotate_by_key(alleles: DataFrame, db: DataFrame, keys: Sequence[str],
     return lookup_join(alleles, slim, keys)
 
 
-def _annotate_by_variant_sql() -> str:
+def _sample_alleles_sql() -> str:
     from lociform.plans.common import INPUT_ORDER, KEYED_DATABASE_SQL
-    from lociform.plans.vcf_sources import CLINICAL_DB_SQL
-    samples = KEYED_DATABASE_SQL.format(records="""
+    keyed = KEYED_DATABASE_SQL.format(records="""
 WITH raw AS (SELECT file, line_no, string_split(line, chr(9)) AS f FROM sample_vcf
              WHERE NOT starts_with(line, '#')),
 rec AS (SELECT file, line_no, f[1] AS chr, TRY_CAST(f[2] AS BIGINT) AS pos, f[4] AS ref,
@@ -40,22 +39,44 @@ records AS (SELECT file, line_no, CAST(i AS INTEGER) AS allele_index, chr, pos,
         order=INPUT_ORDER, group="file, line_no, allele_index,",
         columns="file, line_no, allele_index, chr, pos, _seq, _pos, _del, _ins")
     return f"""
-WITH db AS ({CLINICAL_DB_SQL}),
-s AS ({samples}),
+WITH s AS ({keyed}),
 k AS (SELECT *, chr IS NOT NULL AND length(chr) > 0 AND pos IS NOT NULL AND pos >= 0 AS ok FROM s)
-SELECT k.file, k.line_no, k.allele_index,
-       CASE WHEN k.ok THEN k._seq END AS _seq,
-       CASE WHEN k.ok THEN k._pos ELSE -1 END AS _pos,
-       CASE WHEN k.ok THEN k._del ELSE -1 END AS _del,
-       CASE WHEN k.ok THEN k._ins END AS _ins,
+SELECT file, line_no, allele_index, ok,
+       CASE WHEN ok THEN _seq END AS _seq, CASE WHEN ok THEN _pos ELSE -1 END AS _pos,
+       CASE WHEN ok THEN _del ELSE -1 END AS _del, CASE WHEN ok THEN _ins END AS _ins
+FROM k
+"""
+
+
+# Reference SQL (DuckDB): the user's alleles keyed independently, with an ``ok`` flag.
+SAMPLE_ALLELES_SQL = _sample_alleles_sql()
+
+# Reference SQL (DuckDB): sample alleles joined to the clinical database by exact key.
+ANNOTATE_BY_VARIANT_SQL = f"""
+WITH db AS ({{clinical}}),
+k AS ({SAMPLE_ALLELES_SQL})
+SELECT k.file, k.line_no, k.allele_index, k._seq, k._pos, k._del, k._ins,
        db.CLNSIG, db.CLNREVSTAT, db.CLNDN
 FROM k LEFT JOIN db
   ON k.ok AND k._seq = db._seq AND k._pos = db._pos AND k._del = db._del AND k._ins = db._ins
 """
 
 
-# Reference SQL (DuckDB): sample alleles keyed independently, joined to the clinical database.
-ANNOTATE_BY_VARIANT_SQL = _annotate_by_variant_sql()
+def _with_clinical(sql: str) -> str:
+    from lociform.plans.vcf_sources import CLINICAL_DB_SQL
+    return sql.replace("{clinical}", CLINICAL_DB_SQL)
+
+
+ANNOTATE_BY_VARIANT_SQL = _with_clinical(ANNOTATE_BY_VARIANT_SQL)
+
+# Reference SQL (DuckDB): every (allele, exon) pair whose half-open ranges share a base.
+ANNOTATE_BY_REGION_SQL = f"""
+WITH k AS ({SAMPLE_ALLELES_SQL})
+SELECT k.file, k.line_no, k.allele_index, k._seq, k._pos, k._del, k._ins,
+       e.exon_id, e.transcript, e.gene, e.exon_number, e.strand
+FROM k LEFT JOIN exons e
+  ON k.ok AND e._seq = k._seq AND k._pos < e."end" AND e.start < k._pos + greatest(k._del, 1)
+"""
 
 
 def annotate_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:

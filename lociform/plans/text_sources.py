@@ -405,6 +405,36 @@ def splice_consensus_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _finish(kept, rejects, SPLICE_CONSENSUS_COLUMNS, upper=True, group=["genome"])
 
 
+# Reference SQL (DuckDB) for the splice-consensus databases (one per assembly).
+SPLICE_CONSENSUS_DB_SQL = KEYED_DATABASE_SQL.format(records="""
+WITH l AS (SELECT file, line_no, line FROM score_lines WHERE starts_with(file, 'splice_consensus_')),
+h AS (SELECT file, arg_min(line, line_no) AS hdr, min(line_no) AS hno FROM l GROUP BY file),
+d AS (SELECT l.file, l.line_no, string_split(l.line, chr(9)) AS f, string_split(h.hdr, chr(9)) AS n
+      FROM l JOIN h USING (file) WHERE l.line_no > h.hno),
+v AS (SELECT file, line_no, len(f) AS nf, len(n) AS nn,
+             nullif(nullif(f[list_position(n, 'chr')], ''), '.') AS c19,
+             nullif(nullif(f[list_position(n, 'pos')], ''), '.') AS p19,
+             nullif(nullif(f[list_position(n, 'hg38_chr')], ''), '.') AS c38,
+             nullif(nullif(f[list_position(n, 'hg38_pos')], ''), '.') AS p38,
+             nullif(nullif(f[list_position(n, 'ref')], ''), '.') AS r,
+             nullif(nullif(f[list_position(n, 'alt')], ''), '.') AS a,
+             nullif(nullif(f[list_position(n, 'ada_score')], ''), '.') AS ada,
+             nullif(nullif(f[list_position(n, 'rf_score')], ''), '.') AS rf
+      FROM d),
+both_sets AS (SELECT file, line_no, nf, nn, 'hg19' AS genome, c19 AS chr, p19 AS pos_t, r, a, ada, rf FROM v
+              UNION ALL
+              SELECT file, line_no, nf, nn, 'hg38' AS genome, c38 AS chr, p38 AS pos_t, r, a, ada, rf FROM v),
+records AS (SELECT file, line_no, 1 AS allele_index, genome, chr, TRY_CAST(pos_t AS BIGINT) AS pos,
+                   upper(r) AS ref, upper(a) AS alt, TRY_CAST(ada AS DOUBLE) AS ada_score,
+                   TRY_CAST(rf AS DOUBLE) AS rf_score
+            FROM both_sets
+            WHERE chr IS NOT NULL AND pos_t IS NOT NULL AND r IS NOT NULL AND a IS NOT NULL
+              AND ada IS NOT NULL AND rf IS NOT NULL AND nf >= nn
+              AND TRY_CAST(pos_t AS BIGINT) >= 0)""",
+    order=INPUT_ORDER, group="genome,",
+    columns="genome, _seq, _pos, _del, _ins, ada_score, rf_score")
+
+
 def build_splice_consensus_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               overwrite: bool = False) -> DataFrame:
     """Splice-consensus scores in hg19 and hg38 from one file with both coordinate sets."""
