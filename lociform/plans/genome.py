@@ -51,7 +51,7 @@ def normalize_alleles(rows: DataFrame, ext: DataFrame, exact: bool = True) -> Da
     Adds ``ref_status, norm_pos, norm_ref, norm_alt`` and the key of the
     normalised allele.  One pass moves an indel at most one flank to the left;
     with ``exact`` the rows that used up the flank (repeats longer than it) are
-    continued from where they stopped, round after round, until every indel is
+    continued from where they stopped, pass after pass, until every indel is
     at its leftmost position.  The aligned rows are checkpointed to the shared
     folder first, so looking for such rows does not recompute the pipeline.
     """
