@@ -40,10 +40,12 @@ def bucket_directory(places: dict[int, int], capacity: int = BUCKET_ENTRIES,
     """
     done, depth = [], 0
     counts = {0: sum(places.values())}
-    while counts:
+    while True:
         full = {b for b, n in counts.items() if n > capacity and depth < max_depth}
         width = max_depth - depth
         done += [(depth, b << width, ((b + 1) << width) - 1) for b in counts if b not in full]
+        if not full:
+            break
         depth += 1  # the directory doubles
         counts = {b * 2 + bit: 0 for b in full for bit in (0, 1)}
         for place, n in places.items():

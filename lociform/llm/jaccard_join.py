@@ -34,8 +34,8 @@ COST_SAMPLE = 20_000
 COSTLY_SHINGLES = 200_000
 #: Members of a group that are compared in one task; larger groups are cut into parts.
 PART_MEMBERS = 4096
-#: Up to this many pairs of ids (32 MB) are broadcast to fetch their texts.
-BROADCAST_PAIRS = 1_000_000
+#: Up to this many ids are broadcast, with their groups, to fetch their texts.
+BROADCAST_TEXTS = 200_000
 #: Bits of the sketches that rule out most comparisons.
 SKETCH_BITS = 512
 EMIT_ROWS = 1 << 20
@@ -243,8 +243,8 @@ def link_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
         for batch in batches:
             sets = [shingler.shingles(t.as_py()).view(np.int64) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("head", "part", "id", "label")), pa.array(sets, pa.list_(pa.int64()))],
-                names=["head", "part", "id", "label", "tokens"])
+                [batch.column("id"), batch.column("places"), pa.array(sets, pa.list_(pa.int64()))],
+                names=["id", "places", "tokens"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
@@ -252,10 +252,13 @@ def link_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    members = saved(members, "meeting-members")
-    small = members.count() <= BROADCAST_PAIRS
-    texts = docs.join(F.broadcast(members) if small else members, "id").select("head", "part", "id", "label", "text")
-    sets = texts.mapInArrow(tokens, "head long, part long, id long, label long, tokens array<long>")
+    # A text is read once, however many groups it is in; it has fewer groups than segments.
+    members = saved(members.groupBy("id").agg(F.collect_list(F.struct("head", "part", "label")).alias("places")),
+                    "meeting-members")
+    small = members.count() <= BROADCAST_TEXTS
+    texts = docs.join(F.broadcast(members) if small else members, "id").select("id", "places", "text")
+    sets = texts.mapInArrow(tokens, "id long, places array<struct<head:long,part:long,label:long>>, "
+                            "tokens array<long>").select("id", "tokens", F.inline("places"))
     # The head comes first, as most texts of a group that link at all link with it.
     return sets.repartition("head", "part").sortWithinPartitions("head", "part", "id").mapInArrow(
         link, "a long, b long")

@@ -76,7 +76,7 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING,
     backward = edges.select(F.lit("distrust").alias("flow"), F.col("dst").alias("at"), F.col("src").alias("to"))
     routes = forward.union(backward)
     degree = routes.groupBy("flow", "at").agg((F.lit(damping) / F.count("*")).alias("share"))
-    routes = saved(routes.join(degree, ["flow", "at"]), "host-routes")
+    routes = saved(routes.join(degree, ["flow", "at"]).withColumnRenamed("flow", "route"), "host-routes")
     moving = cut_lineage(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("flow", "score")
     ).where("score > 0").select("flow", "host", F.col("score").cast("double")))
@@ -84,8 +84,8 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING,
     parts = [moving]
     for _ in range(max_steps):
         moving = cut_lineage(moving.join(
-            routes, (moving["flow"] == routes["flow"]) & (moving["host"] == routes["at"])
-        ).groupBy(routes["flow"], F.col("to").alias("host")).agg(
+            routes, (F.col("flow") == F.col("route")) & (F.col("host") == F.col("at"))
+        ).groupBy("flow", F.col("to").alias("host")).agg(
             F.sum(F.col("score") * F.col("share")).alias("score")))
         moved = moving.agg(F.sum("score")).first()[0] or 0.0
         if moved:
