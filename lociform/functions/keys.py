@@ -25,6 +25,10 @@ KEY_COLUMNS = ["_seq", "_pos", "_del", "_ins"]
 POSITION_KEY_COLUMNS = ["_seq", "_pos"]
 
 
+#: The highest position that a key can hold; far above the length of any contig.
+MAX_POSITION = 2_000_000_000
+
+
 def let(value: Column, body) -> Column:
     """Bind ``value`` once and evaluate ``body(value)``.
 
@@ -70,10 +74,10 @@ def variant_key_struct(chrom: Column, pos: Column, ref: Column, alt: Column) ->
 
     def finish(x):
         c, q = x["c"], x["q"]
-        valid = c.isNotNull() & (F.length(c) > 0) & q.isNotNull() & (q >= 0)
+        valid = has_valid_locus(c, q)
         return F.struct(
             F.when(valid, normalize_contig(c)).alias("_seq"),
-            F.when(valid, q - 1 + x["p"]).otherwise(F.lit(-1)).cast("int").alias("_pos"),
+            F.when(valid, q - 1 + x["p"]).otherwise(F.lit(-1)).try_cast("int").alias("_pos"),
             F.when(valid, F.length(x["rr"]) - x["s"]).otherwise(F.lit(-1)).cast("int").alias("_del"),
             F.when(valid, F.substring(x["ar"], 1, F.length(x["ar"]) - x["s"])).alias("_ins"))
 
@@ -105,5 +109,6 @@ def with_variant_key(df: DataFrame, chrom: str = "chr", pos: str = "pos", ref: s
 
 
 def has_valid_locus(chrom: Column, pos: Column) -> Column:
-    """True when a record can be keyed: a non-empty contig and a position >= 0."""
-    return chrom.isNotNull() & (F.length(chrom) > 0) & pos.isNotNull() & (pos >= 0)
+    """True when a record can be keyed: a non-empty contig and a position from 0 to ``MAX_POSITION``."""
+    return (chrom.isNotNull() & (F.length(chrom) > 0) & pos.isNotNull()
+            & pos.between(0, MAX_POSITION))

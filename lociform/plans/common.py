@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lociform.functions.keys import KEY_COLUMNS, POSITION_KEY_COLUMNS, add_variant_key
+from lociform.functions.keys import KEY_COLUMNS, MAX_POSITION, POSITION_KEY_COLUMNS, add_variant_key
 from lociform.operators.dedup import keep_first
 from lociform.session import new_output_dir
 from lociform.sinks.database import DatabaseInfo, manifest_schema, read_manifest, write_database
@@ -22,7 +22,8 @@ def locus_reject(chrom: Column, pos: Column) -> Column:
     """Reason a record cannot be keyed, or null."""
     return (F.when(chrom.isNull() | (F.length(chrom) == 0), F.lit("no contig"))
             .when(pos.isNull(), F.lit("position is not an integer"))
-            .when(pos < 0, F.lit("negative position")))
+            .when(pos < 0, F.lit("negative position"))
+            .when(pos > MAX_POSITION, F.lit("position too large")))
 
 
 def split_valid(records: DataFrame, reject: Column) -> tuple[DataFrame, DataFrame]:

@@ -203,7 +203,7 @@ def liftover_hg19_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = select_files(load_table(spark, tables_dir, "freq_vcf"), r"^popv2_")
     rows = split_alleles(vcf_records(lines)).select(
         "file", "line_no", "allele_index", F.col("CHROM").alias("chr"),
-        F.col("POS").cast("int").alias("pos"), F.col("REF").alias("ref"), F.col("ALT").alias("alt"))
+        F.col("POS").try_cast("int").alias("pos"), F.col("REF").alias("ref"), F.col("ALT").alias("alt"))
     out = lift(rows, load_table(spark, tables_dir, "chain_blocks"),
                normalize_contig(F.col("chr")), F.col("pos"), F.col("ref"), F.col("alt"))
     return out.withColumnRenamed("lift_status", "status").select(*LIFTOVER_COLUMNS)

@@ -47,11 +47,12 @@ def _value(raw: Column, spark_type: str, null: str | None) -> Column:
 def read_columns(lines: DataFrame, cols: Sequence[Col], sep: str = "\t",
                  comment: str | None = None, skip: int = 0, header: bool = True,
                  null: str | None = ".", quoted: bool = False, strip_cr: bool = False,
-                 line_fix=None) -> tuple[DataFrame, DataFrame]:
+                 line_fix=None, contig: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed columns from delimited lines, plus rejects for lines that do not parse.
 
     With ``header`` the first remaining line of every file names its columns and
-    named sources are looked up in it; positional sources always work.
+    named sources are looked up in it; positional sources always work.  ``contig``
+    is the contig of files that have no column for it.
     """
     if line_fix is not None:
         lines = lines.withColumn("line", line_fix(F.col("line")))
@@ -67,6 +68,8 @@ def read_columns(lines: DataFrame, cols: Sequence[Col], sep: str = "\t",
         values[c.name] = _value(raw, c.spark_type, null)
         if c.name in ("chr", "pos", "ref", "alt"):
             missing.append(raw.isNull())
+    if contig is not None:
+        values["chr"] = F.lit(contig)
     reject = F.when(F.size("_fields") < F.lit(need), F.lit("too few fields"))
     if header:
         reject = reject.when(F.size("_fields") < F.size("_names"), F.lit("too few fields"))
@@ -489,10 +492,9 @@ def _mito_feed(lines: DataFrame, text_cols: Sequence[str],
     cols = [Col("pos", "pos", "int"), Col("ref"), Col("alt"), Col("gbcnt", spark_type="int"),
             Col("gbfreq", spark_type="float"), Col("_gbfreq_d", "gbfreq", "double")]
     cols += [Col(c) for c in text_cols]
-    rows, rejects = read_columns(lines, [Col("chr", 1), *cols], header=True, null=None,
-                                 line_fix=clean_nbsp)
+    rows, rejects = read_columns(lines, cols, header=True, null=None, line_fix=clean_nbsp,
+                                 contig="M")
     rows = rows.withColumns({
-        "chr": F.lit("M"),
         "ref": F.coalesce(clean_allele(F.col("ref")), F.lit("")),
         "alt": F.coalesce(clean_allele(F.col("alt")), F.lit("")),
         "gbfreq_frac": percent_to_fraction(F.col("_gbfreq_d")),
@@ -623,7 +625,7 @@ def import_delimited(lines: DataFrame, sep: str = "\t", null: str | None = None,
     out_cols, payload = {}, []
     for n, v in raw.items():
         tgt, typ = by_source.get(n, (n, None))
-        typ = typ or types.get(n, "string")
+        typ = "bigint" if tgt == "pos" else typ or types.get(n, "string")
         out_cols[tgt] = v if typ == "string" else v.try_cast(typ)
         if tgt not in ("chr", "pos", "ref", "alt"):
             payload.append(tgt)

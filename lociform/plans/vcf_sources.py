@@ -7,6 +7,7 @@ and writes the database(s) with a manifest and a rejects table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,10 +117,10 @@ def somatic_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "dataset": F.regexp_extract("file", r"^somatic_([a-z]+)_", 1),
         "genome": F.when(F.col("file").contains("_grch37_"), "hg19").otherwise("hg38"),
     })
-    # The first record of every ID per dataset and genome, by file then line.
-    firsts = first_per_id(rec, ["dataset", "genome"], "ID", ["file", "line_no"])
-    kept, rejects = split_valid(firsts, F.col("reject"))
-    rows = split_alleles(kept.drop("reject"))
+    kept, rejects = split_valid(rec, F.col("reject"))
+    # The first usable record of every ID per dataset and genome, by file then line.
+    firsts = first_per_id(kept.drop("reject"), ["dataset", "genome"], "ID", ["file", "line_no"])
+    rows = split_alleles(firsts)
     count_key = F.when(F.col("dataset") == "screens", F.lit("GENOME_SCREEN_SAMPLE_COUNT"))
     rows = extract_info(rows, [InfoField("TIER"),
                                InfoField("GENOME_SCREEN_SAMPLE_COUNT", "1", "int", "_screen_n"),
@@ -210,26 +211,24 @@ def popv4_database(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique_by_key(keyed, POPV4_COLUMNS, group=["cohort"]), rejects
 
 
-def shard_steps(lines: DataFrame, lines_per_step: int) -> list[list[str]]:
+def shard_steps(lines: DataFrame, lines_per_step: int) -> dict[str, list[str]]:
     """Shard files packed, in name order, into steps of about ``lines_per_step`` lines.
 
-    Uses one row per file (name and line count), so the packing is the same on
-    every run over the same input.
+    A step's name is a digest of its files' names and contents, so it names the
+    same rows on every run and never those of another input or packing.
     """
-    counts = sorted((r["file"], r["n"]) for r in
-                    lines.groupBy("file").agg(F.count(F.lit(1)).alias("n")).collect())
-    steps: list[list[str]] = []
-    current: list[str] = []
+    counts = sorted((r["file"], r["n"], r["content"]) for r in lines.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("content")).collect())
+    packed: list[list[tuple]] = []
     size = 0
-    for name, n in counts:
-        if current and size + n > lines_per_step:
-            steps.append(current)
-            current, size = [], 0
-        current.append(name)
-        size += n
-    if current:
-        steps.append(current)
-    return steps
+    for shard in counts:
+        if not packed or size + shard[1] > lines_per_step:
+            packed.append([])
+            size = 0
+        packed[-1].append(shard)
+        size += shard[1]
+    return {hashlib.sha256(repr(step).encode()).hexdigest()[:16]: [s[0] for s in step] for step in packed}
 
 
 def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -238,22 +237,26 @@ def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
     Shard files are processed in steps of about ``lines_per_step`` lines (the
     same steps on every run).  Each step writes its keyed rows and rejects
-    atomically under ``<out>/staging/step=<i>``; a run restarted in the same
-    ``out_dir`` skips steps already committed, so no finished shard is redone
-    or doubled.  The staged rows are then merged by key (first row in input
-    order wins) into one database per cohort.
+    atomically under ``<out>/staging/step=<digest of its input>``; a run
+    restarted in the same ``out_dir`` skips steps already committed, so no
+    finished shard is redone or doubled, and steps of another input are never
+    read.  The staged rows are then merged by key (first row in input order wins)
+    into one database per cohort.  ``<out>/state`` tells a finished database from
+    one whose write was stopped, which a restart replaces.
     """
     from lociform.session import new_output_dir
     from lociform.sinks import files as fs
 
     lines = select_files(load_table(spark, tables_dir, "freq_vcf"), r"^popv4_(exomes|genomes)_")
     out = out_dir or new_output_dir(spark, "popv4")
-    if fs.exists(f"{out}/database") and not overwrite:
+    state = f"{out}/state"
+    stopped = fs.exists(state) and fs.read_text(state) == "writing"
+    if fs.exists(f"{out}/database") and not overwrite and not stopped:
         from lociform.sinks.database import DatabaseExistsError
         raise DatabaseExistsError(f"database already exists: {out}/database")
     steps = shard_steps(lines, lines_per_step)
-    for i, shards in enumerate(steps):
-        step = f"step={i:05d}"
+    for digest, shards in steps.items():
+        step = f"step={digest}"
         if fs.exists(f"{out}/staging/{step}/_SUCCESS") and fs.exists(f"{out}/rejects/{step}/_SUCCESS"):
             continue
         part = lines.filter(F.col("file").isin(shards)) if len(steps) > 1 else lines
@@ -261,14 +264,17 @@ def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         staged = keep_first(keyed.select(*POPV4_COLUMNS, *ORDER), ["cohort", *KEY_COLUMNS], ORDER)
         rejects.write.mode("overwrite").parquet(f"{out}/rejects/{step}")
         staged.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/staging/{step}")
-    staged_all = spark.read.parquet(f"{out}/staging").drop("step")
+    staged_all = spark.read.parquet(*[f"{out}/staging/step={digest}" for digest in steps])
     if len(steps) > 1:
         staged_all = keep_first(staged_all, ["cohort", *KEY_COLUMNS], ORDER)
     merged = staged_all.select(*POPV4_COLUMNS)
     info = {f"cohort={c}": DatabaseInfo(name=f"popv4_{c}", version="0.0.1", genome="hg38",
                                         description=f"Population allele frequencies, {c}")
             for c in ("exomes", "genomes")}
-    roots = write_database(merged, f"{out}/database", info, group=["cohort"], overwrite=overwrite)
+    fs.write_text(state, "writing")
+    roots = write_database(merged, f"{out}/database", info, group=["cohort"],
+                           overwrite=overwrite or stopped)
+    fs.write_text(state, "finished")
     result = BuildResult(f"{out}/database", roots, f"{out}/rejects", merged.schema)
     return read_back(spark, result, POPV4_COLUMNS, group=["cohort"])
 

@@ -13,6 +13,7 @@ folder is then a complete database with its own manifest.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -142,6 +143,9 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     hashed = listing.mapInPandas(
         hash_files, "path string, n_bytes long, n_rows long, xxh32 string")
     rel = F.regexp_extract(F.col("path"), r"((?:[^/]+=[^/]+/)*[^/]+)$", 1)
+    # The root of one of several databases ends with folders such as cohort=exomes/.
+    own = re.search(r"((?:[^/]+=[^/]+/)*)$", root.rstrip("/") + "/")[1]
+    rel = F.substring(rel, len(own) + 1, 1 << 30)
     return hashed.select(
         rel.alias("path"),
         F.regexp_extract(rel, r"(?:^|/)_seq=([^/]*)/", 1).alias("_seq"),

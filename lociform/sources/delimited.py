@@ -29,8 +29,12 @@ def split_fields(line: Column, sep: str, quoted: bool = False, width: int = 64)
                                        "mode": "PERMISSIVE", "nullValue": "\u0000",
                                        "emptyValue": ""})
     arr = F.array(*[parsed[f"c{i}"] for i in range(width)])
-    # from_csv pads missing columns with null; drop the padding.
-    return F.filter(arr, lambda x: x.isNotNull())
+    # Missing columns and empty fields are both null here, so the fields are counted by the
+    # separators outside quotes.
+    bare = F.regexp_replace(line, '"(?:[^"]|"")*"', "")
+    present = F.regexp_count(bare, F.lit(f"\\Q{sep}\\E")) + 1
+    return F.transform(F.slice(arr, F.lit(1), F.least(present, F.lit(width))),
+                       lambda x: F.coalesce(x, F.lit("")))
 
 
 def body_lines(lines: DataFrame, skip: int = 0, comment: str | None = None,

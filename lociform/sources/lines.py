@@ -53,7 +53,7 @@ def read_text_lines(spark: SparkSession, path: str, name_folder: str | None = No
     name = F.col("_metadata.file_name")
     if name_folder:
         name = F.regexp_extract(F.col("_metadata.file_path"), rf"/{name_folder}=([^/]*)/[^/]*$", 1)
-    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
            .select(name.alias("file"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_id"),

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lociform.functions.keys import MAX_POSITION
+
 VCF_FIELDS = ["CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO"]
 
 # Spark SQL type for each VCF header Type.
@@ -40,13 +42,14 @@ def vcf_records(lines: DataFrame) -> DataFrame:
               .when(pos.isNull(), F.lit("POS is not an integer"))
               .when(cols["CHROM"].isNull() | (cols["CHROM"] == "") | (cols["CHROM"] == "."),
                     F.lit("no contig"))
-              .when(pos < 0, F.lit("negative position")))
+              .when(pos < 0, F.lit("negative position"))
+              .when(pos > MAX_POSITION, F.lit("position too large")))
     return body.select(
         "file", "line_no", "line",
         cols["CHROM"].alias("CHROM"),
         pos.alias("POS"),
         dot_null(cols["ID"]).alias("ID"),
-        cols["REF"].alias("REF"),
+        F.when(cols["REF"] == ".", F.lit("")).otherwise(cols["REF"]).alias("REF"),
         cols["ALT"].alias("ALT"),
         dot_null(cols["QUAL"]).alias("QUAL"),
         dot_null(cols["FILTER"]).alias("FILTER"),
