@@ -17,7 +17,7 @@ def expand_intervals(df: DataFrame, group: Sequence[str], start: str = "start",
                      dedup: bool = True) -> DataFrame:
     """One row per base of every half-open ``[start, end)``; empty or reversed intervals give none.
 
-    Intervals are cut at ``bin_size`` boundaries and shuffled by ``group + bin``
+    Intervals are cut at ``bin_size`` boundaries and shuffled by ranges of ``group + bin``
     while they are still intervals (a few rows), so the per-base rows are made
     after the exchange.  The per-base deduplication groups by ``group, bin,
     _pos``, which the interval shuffle already satisfies, so no second exchange
@@ -28,7 +28,7 @@ def expand_intervals(df: DataFrame, group: Sequence[str], start: str = "start",
                                                   F.floor((F.col(end) - 1) / bin_size))))
     d = (d.withColumn("_s", F.greatest(F.col(start), F.col("_bin") * bin_size))
          .withColumn("_e", F.least(F.col(end), (F.col("_bin") + 1) * bin_size))
-         .repartition(*group, "_bin"))
+         .repartitionByRange(*group, "_bin"))
     bases = (d.withColumn("_pos", F.explode(F.sequence(F.col("_s").cast("int"),
                                                        (F.col("_e") - 1).cast("int"))))
              .drop("_s", "_e", start, end))

@@ -83,8 +83,13 @@ def check_reference(df: DataFrame, ext: DataFrame, seq: str, pos: str, ref: str,
     out = join_tiles(df, ext, F.col(seq), F.greatest(start, F.lit(0)))
     known = (F.col("g_len").isNotNull() & (start >= 0)
              & (start + F.length(r) <= F.col("g_len")))
-    g = window(start, F.length(r))
-    out = out.withColumn(status, ref_status(r, a, g, known)).withColumn("_g", g)
+    return _repaired(out, r, a, window(start, F.length(r)), known, ref, alt, status)
+
+
+def _repaired(df: DataFrame, r: Column, a: Column, g: Column, known: Column, ref: str, alt: str,
+              status: str) -> DataFrame:
+    """Add ``status`` of the alleles ``r, a`` against the genome ``g`` and replace ``ref, alt`` by it."""
+    out = df.withColumn(status, ref_status(r, a, g, known)).withColumn("_g", g)
     st = F.col(status)
     # Both alleles are replaced in one projection, so each reads the original values.
     return (out.withColumns({ref: F.when(st == "swapped", a).when(st == "fixed", F.col("_g"))
@@ -93,6 +98,48 @@ def check_reference(df: DataFrame, ext: DataFrame, seq: str, pos: str, ref: str,
             .drop("_g"))
 
 
+def genome_bases(df: DataFrame, ext: DataFrame, seq: Column, start: Column, length: Column,
+                 tile: int = DEFAULT_TILE) -> DataFrame:
+    """Add ``_bases``, the genome at ``[start, start + length)`` for ranges of any length.
+
+    For ranges that one extended tile does not hold: each distinct range is put together from its
+    tiles. Null where the range leaves the contig or the contig is unknown.
+    """
+    ranged = df.withColumns({"_rseq": seq, "_rstart": start.cast("long"), "_rlen": length.cast("long")})
+    end = F.col("_rstart") + F.col("_rlen")
+    pieces = ranged.select("_rseq", "_rstart", "_rlen").dropna().distinct().filter("_rlen > 0").withColumn(
+        "_piece", F.explode(F.sequence(F.floor(F.col("_rstart") / tile), F.floor((end - 1) / tile))))
+    first = F.greatest(F.col("_rstart"), F.col("_piece") * tile)
+    last = F.least(end, (F.col("_piece") + 1) * tile)
+    found = (pieces.join(ext, (F.col("_rseq") == F.col("g_seq")) & (F.col("_piece") == F.col("g_tile")))
+             .withColumn("_part", F.substring("g_bases", (first - F.col("g_start") + 1).cast("int"),
+                                              (last - first).cast("int")))
+             .groupBy("_rseq", "_rstart", "_rlen")
+             .agg(F.array_sort(F.collect_list(F.struct("_piece", "_part"))).alias("_parts"))
+             .withColumn("_bases", F.array_join(F.col("_parts._part"), ""))
+             .filter(F.length("_bases") == F.col("_rlen")).drop("_parts"))
+    return ranged.join(found, ["_rseq", "_rstart", "_rlen"], "left").drop("_rseq", "_rstart", "_rlen")
+
+
+def align_long_references(df: DataFrame, ext: DataFrame, seq: str, pos: str, ref: str, alt: str,
+                          status: str = "ref_status") -> DataFrame:
+    """``check_reference`` and ``left_align`` for alleles whose REF reaches beyond an extended tile.
+
+    Shared leading bases but one are cut off first, so that the tile at the first change serves.
+    """
+    looked_up = genome_bases(df, ext, F.col(seq), F.col(pos) - 1, F.length(ref))
+    checked = _repaired(looked_up, F.col(ref), F.col(alt), F.col("_bases"), F.lit(True), ref, alt,
+                        status).drop("_bases")
+    shared = F.when(F.col(ref) == F.col(alt), 0).otherwise(
+        F.greatest(common_prefix_length(F.col(ref), F.col(alt)) - 1, F.lit(0)))
+    cut = checked.withColumn("_cut", F.when(F.col(status) == "unchecked", 0).otherwise(shared))
+    cut = cut.withColumns({pos: F.col(pos) + F.col("_cut"),
+                           ref: F.substring(F.col(ref), F.col("_cut") + 1, F.lit(1 << 30)),
+                           alt: F.substring(F.col(alt), F.col("_cut") + 1, F.lit(1 << 30))}).drop("_cut")
+    tiled = join_tiles(cut, ext, F.col(seq), F.greatest(F.col(pos) - 1, F.lit(0)))
+    return left_align(tiled, seq, pos, ref, alt)
+
+
 def _leading_matches(u: Column, n: Column, m: Column, limit: Column) -> Column:
     """How many steps j = 1..limit in a row have ``u[n-m-j+1] == u[n-j+1]`` (1-based)."""
     fails = F.transform(F.sequence(F.lit(1), F.greatest(limit, F.lit(1))),
@@ -125,9 +172,11 @@ def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
         s = common_prefix_length(F.reverse(w["r1"]), F.reverse(w["a1"]))
         xd = F.substring(w["r1"], 1, F.length(w["r1"]) - s)
         xi = F.substring(w["a1"], 1, F.length(w["a1"]) - s)
+        after = F.coalesce(F.when(s > 0, F.substring(w["r1"], F.length(xd) + 1, 1)),
+                           window(w["at"] + F.length(xd), F.lit(1)), F.lit(""))
         return let(F.struct(w["r"].alias("r"), w["a"].alias("a"), w["q"].alias("q"),
                             w["st"].alias("st"), w["at"].alias("at"), xd.alias("xd"),
-                            xi.alias("xi")), flanked)
+                            xi.alias("xi"), after.alias("after")), flanked)
 
     def flanked(x):
         is_del = (F.length(x["xd"]) > 0) & (F.length(x["xi"]) == 0)
@@ -137,7 +186,8 @@ def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
         u = F.concat(window(x["at"] - ll, ll), seq_x)
         return let(F.struct(x["r"].alias("r"), x["a"].alias("a"), x["q"].alias("q"),
                             x["st"].alias("st"), x["at"].alias("at"), x["xd"].alias("xd"),
-                            x["xi"].alias("xi"), is_del.alias("is_del"), is_ins.alias("is_ins"),
+                            x["xi"].alias("xi"), x["after"].alias("after"),
+                            is_del.alias("is_del"), is_ins.alias("is_ins"),
                             ll.alias("ll"), u.alias("u"), F.length(seq_x).alias("m")), shifted)
 
     def shifted(y):
@@ -148,7 +198,7 @@ def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
         k = F.when(indel, _leading_matches(u, n, m, limit))
         return let(F.struct(y["r"].alias("r"), y["a"].alias("a"), y["q"].alias("q"),
                             y["st"].alias("st"), at.alias("at"), y["xd"].alias("xd"),
-                            y["xi"].alias("xi"), y["is_del"].alias("is_del"),
+                            y["xi"].alias("xi"), y["after"].alias("after"), y["is_del"].alias("is_del"),
                             y["is_ins"].alias("is_ins"), indel.alias("indel"), k.alias("k"),
                             (at - k).alias("new_at"), ll.alias("ll"),
                             F.substring(u, (n - m - k + 1).cast("int"), m.cast("int")).alias("x2"),
@@ -158,13 +208,17 @@ def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
         changed = F.length(z["xd"]) + F.length(z["xi"]) > 0
         keep = (z["st"] == "unchecked") | ~changed
         ind = z["indel"]
+        # At a contig's start there is no base before the indel, so the base after it is the anchor.
+        first = z["new_at"] == 0
+        long = F.when(first, F.concat(z["x2"], z["after"])).otherwise(F.concat(z["anc"], z["x2"]))
+        short = F.when(first, z["after"]).otherwise(z["anc"])
         return F.struct(
-            F.when(keep, z["q"]).when(ind, z["new_at"]).otherwise(z["at"] + 1)
+            F.when(keep, z["q"]).when(ind, F.greatest(z["new_at"], F.lit(1))).otherwise(z["at"] + 1)
              .cast("int").alias("norm_pos"),
-            F.when(keep, z["r"]).when(ind & z["is_del"], F.concat(z["anc"], z["x2"]))
-             .when(ind, z["anc"]).otherwise(z["xd"]).alias("norm_ref"),
-            F.when(keep, z["a"]).when(ind & z["is_ins"], F.concat(z["anc"], z["x2"]))
-             .when(ind, z["anc"]).otherwise(z["xi"]).alias("norm_alt"),
+            F.when(keep, z["r"]).when(ind & z["is_del"], long).when(ind, short)
+            .otherwise(z["xd"]).alias("norm_ref"),
+            F.when(keep, z["a"]).when(ind & z["is_ins"], long).when(ind, short)
+            .otherwise(z["xi"]).alias("norm_alt"),
             F.coalesce(ind & (z["k"] == z["ll"]) & (z["new_at"] > 0), F.lit(False))
              .alias("norm_exhausted"))
 

@@ -88,6 +88,15 @@ def annotate_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*SAMPLE_COLUMNS, "CLNSIG", "CLNREVSTAT", "CLNDN")
 
 
+def annotate_by_cohortf8(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User alleles with the cohort's AF, AC, AN and homozygote count (exact key)."""
+    from lociform.plans.vcf_sources import build_cohortf8_db
+    alleles = keyed_sample_alleles(load_table(spark, tables_dir, "sample_vcf"))
+    columns = ["AF", "AC", "AN", "Hom"]
+    return annotate_by_key(alleles, build_cohortf8_db(spark, tables_dir), KEY_COLUMNS, columns).select(
+        *SAMPLE_COLUMNS, *columns)
+
+
 def annotate_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User alleles with the hg38 phyloP score at their key position."""
     from lociform.plans.tracks import build_phylop_db

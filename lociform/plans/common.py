@@ -65,11 +65,13 @@ class BuildResult:
 
 def run_build(spark: SparkSession, database: DataFrame, rejects: DataFrame,
               info: DatabaseInfo | dict[str, DatabaseInfo], out_dir: str | None,
-              name: str, group: Sequence[str] = (), overwrite: bool = False) -> BuildResult:
+              name: str, group: Sequence[str] = (), overwrite: bool = False,
+              clustered: bool = False) -> BuildResult:
     """Write the database(s) and the rejects of one build job."""
     out = out_dir or new_output_dir(spark, name)
     db_path = f"{out}/database"
-    roots = write_database(database, db_path, info, group=group, overwrite=overwrite)
+    roots = write_database(database, db_path, info, group=group, overwrite=overwrite,
+                           clustered=clustered)
     rejects_path = f"{out}/rejects"
     rejects.write.mode("overwrite").option("compression", "zstd").parquet(rejects_path)
     return BuildResult(db_path, roots, rejects_path, database.schema)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lociform.functions.contig import accession_to_contig, normalize_contig
 from lociform.functions.keys import KEY_COLUMNS, add_variant_key
-from lociform.operators.reference import (check_reference, extended_tiles_from_lines, join_tiles,
+from lociform.operators.reference import (DEFAULT_FLANK, align_long_references, check_reference,
+                                          extended_tiles_from_lines, genome_bases, join_tiles,
                                           left_align, window)
 from lociform.plans.common import read_back, run_build, split_valid, unique_by_key
 from lociform.plans.samples import ALLELE_ID, sample_alleles
@@ -60,6 +61,14 @@ def normalize_alleles(rows: DataFrame, ext: DataFrame, exact: bool = True) -> Da
     aligned = left_align(checked, "_nseq", "pos", "ref", "alt").drop("g_start", "g_bases", "g_len")
     if exact:
         aligned = cut_lineage(aligned)
+        # A REF that reaches beyond its tile is compared with all tiles that it covers.
+        beyond = (F.length("ref") > DEFAULT_FLANK) & (F.col("ref_status") == "unchecked")
+        far = aligned.filter(beyond)
+        if not far.isEmpty():
+            far = far.drop("ref_status", "norm_pos", "norm_ref", "norm_alt", "norm_exhausted")
+            far = align_long_references(far, ext, "_nseq", "pos", "ref", "alt")
+            aligned = aligned.filter(~F.coalesce(beyond, F.lit(False))).unionByName(cut_lineage(
+                far.drop("g_start", "g_bases", "g_len")))
         done = aligned.filter(~F.col("norm_exhausted"))
         todo = aligned.filter(F.col("norm_exhausted"))
         while not todo.isEmpty():
@@ -128,7 +137,23 @@ def hg38_vcf_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reference_status(records: DataFrame, ext: DataFrame) -> DataFrame:
-    """Per record: ``unknown``, ``match``, ``swap`` or ``mismatch`` of REF against the genome."""
+    """Per record: ``unknown``, ``match``, ``swap`` or ``mismatch`` of REF against the genome.
+
+    A REF longer than a tile's flank is compared with all tiles that it covers.
+    """
+    long = F.coalesce(F.length("REF") > DEFAULT_FLANK, F.lit(False))
+    ref = F.upper(F.coalesce(F.col("REF"), F.lit("")))
+    far = genome_bases(records.filter(long), ext, normalize_contig(F.col("CHROM")), F.col("POS") - 1,
+                       F.length("REF"))
+    far_status = (F.when(F.col("_bases").isNull() | ~ref.rlike("^[ACGTN]+$"), "unknown")
+                  .when(ref == F.col("_bases"), "match")
+                  .when(F.array_contains(F.split(F.upper(F.coalesce(F.col("ALT"), F.lit(""))), ","),
+                                         F.col("_bases")), "swap").otherwise("mismatch"))
+    return _near_reference_status(records.filter(~long), ext).select("file", "status").unionByName(
+        far.select("file", far_status.alias("status")))
+
+
+def _near_reference_status(records: DataFrame, ext: DataFrame) -> DataFrame:
     start = F.col("POS") - 1
     ref = F.upper(F.coalesce(F.col("REF"), F.lit("")))
     joined = join_tiles(records.withColumn("_nseq", normalize_contig(F.col("CHROM"))), ext,

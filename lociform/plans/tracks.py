@@ -35,7 +35,7 @@ def _track_build(spark: SparkSession, tables_dir: str, regex: str, name: str,
     info = {f"genome={g}": DatabaseInfo(name=name, genome=g, kind="POSITION")
             for g in ("hg19", "hg38")}
     result = run_build(spark, db, rejects, info, out_dir, name, group=["genome"],
-                       overwrite=overwrite)
+                       overwrite=overwrite, clustered=True)
     return read_back(spark, result, TRACK_COLUMNS, group=["genome"])
 
 

@@ -1,7 +1,8 @@
 """Annotation databases: zstd Parquet partitioned by ``_seq`` plus a manifest.
 
 A database is a folder ``<root>/_seq=<contig>/part-*.parquet`` whose rows are
-unique on the key and sorted by it inside every file, with ``_manifest.json``
+unique on the key and sorted by it inside every file, files of one contig
+holding separate ranges of positions, with ``_manifest.json``
 at the root (name, version, genome, kind, column types and the checksum of
 every data file).  Files starting with ``_`` are ignored by Parquet readers.
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,17 @@ KIND_KEYS = {
     "GENE_ENSEMBL": ["_ensembl_id"],
 }
 
+# How manifests spell Spark's types.
+MANIFEST_TYPES = {"smallint": "int16", "int": "int32", "bigint": "int64", "float": "float32",
+                  "double": "float64"}
+
+KEY_DESCRIPTIONS = {
+    "_seq": "Chromosome symbol, without 'chr' prefix. M for Mitochondrial DNA.",
+    "_pos": "Zero based position on the chromosome.",
+    "_del": "Number of deleted bases.",
+    "_ins": "Inserted sequence. Upper cased.",
+}
+
 # Assembly aliases accepted in manifests and requests.
 GENOME_ALIASES = {"hg19": "GRCh37", "grch37": "GRCh37", "GRCh37": "GRCh37",
                   "hg38": "GRCh38", "grch38": "GRCh38", "GRCh38": "GRCh38"}
@@ -55,6 +67,10 @@ class DatabaseInfo:
     kind: str = "VARIANT"
     owner: str = "lociform"
     description: str = ""
+    title: str = ""
+    licence: str = "unknown"
+    labels: tuple[str, ...] = ()
+    column_descriptions: dict[str, str] = field(default_factory=dict)
 
 
 class DatabaseExistsError(FileExistsError):
@@ -62,24 +78,28 @@ class DatabaseExistsError(FileExistsError):
 
 
 def write_database(df: DataFrame, path: str, info: DatabaseInfo | dict[str, DatabaseInfo],
-                   group: Sequence[str] = (), overwrite: bool = False) -> list[str]:
+                   group: Sequence[str] = (), overwrite: bool = False,
+                   clustered: bool = False) -> list[str]:
     """Write ``df`` as one database, or one per value of the ``group`` columns; return the roots.
 
     With ``group``, ``info`` may map the group folder (such as
     ``cohort=exomes``) to that database's manifest fields.
 
-    Rows are sorted by key inside each task before the write, so every file is
-    sorted.  An existing ``path`` is an error unless ``overwrite``.
+    Rows are dealt out by ranges of positions and sorted by key before the
+    write, so a lookup opens few files.  ``clustered`` says that ``df`` is dealt
+    out so already.  An existing ``path`` is an error unless ``overwrite``.
     """
     kind = info.kind if isinstance(info, DatabaseInfo) else next(iter(info.values())).kind
     keys = KIND_KEYS[kind]
     if files.exists(path) and not overwrite:
         raise DatabaseExistsError(f"database already exists: {path}")
     lead = list(group)
-    ordered = df.sortWithinPartitions(*lead, *keys)
+    folders = [*lead, *(["_seq"] if "_seq" in keys else [])]
+    ranged = df if clustered else df.repartitionByRange(*lead, *keys[:2])
+    ordered = ranged.sortWithinPartitions(*lead, *keys)
     (ordered.write.mode("overwrite" if overwrite else "errorifexists")
      .option("compression", "zstd")
-     .partitionBy(*lead, "_seq")
+     .partitionBy(*folders)
      .parquet(path))
     columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in lead]
     spark = df.sparkSession
@@ -121,8 +141,8 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
             for path in b["path"]:
                 if path.startswith("file:"):
                     fs, p = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-                else:
-                    fs, p = pafs.FileSystem.from_uri(path)
+                else:  # Arrow knows Hadoop's s3a as s3
+                    fs, p = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
                 h = xxhash.xxh32(seed=0)
                 size = 0
                 with fs.open_input_stream(p) as f:
@@ -160,7 +180,11 @@ def write_manifest(spark: SparkSession, root: str, info: DatabaseInfo,
         "name": info.name, "owner": info.owner, "version": info.version,
         "genome": canonical_genome(info.genome), "kind": info.kind,
         "key": KIND_KEYS[info.kind], "description": info.description,
-        "columns": [{"name": n, "type": t} for n, t in columns],
+        "title": info.title or info.name, "licence": info.licence, "labels": list(info.labels),
+        "species": "homo_sapiens",
+        "columns": [{"name": n, "type": MANIFEST_TYPES.get(t, t), "is_key": n in KIND_KEYS[info.kind],
+                     "description": (KEY_DESCRIPTIONS | info.column_descriptions).get(n)}
+                    for n, t in columns],
         "files": [{"path": r["path"], "n_bytes": r["n_bytes"], "n_rows": r["n_rows"],
                    "xxh32": r["xxh32"]} for r in inv],
     }
@@ -173,7 +197,9 @@ def read_manifest(root: str) -> dict:
 
 
 def manifest_schema(manifest: dict) -> T.StructType:
-    return T.StructType([T.StructField(c["name"], T._parse_datatype_string(c["type"]))
+    spark_types = {v: k for k, v in MANIFEST_TYPES.items()}
+    return T.StructType([T.StructField(c["name"], T._parse_datatype_string(
+        spark_types.get(c["type"], c["type"])))
                          for c in manifest["columns"]])
 
 
@@ -218,6 +244,11 @@ def verify_manifest(spark: SparkSession, root: str, update: bool = False) -> Dat
         info = DatabaseInfo(name=manifest["name"], version=manifest["version"],
                             genome=manifest.get("genome"), kind=manifest["kind"],
                             owner=manifest.get("owner", "lociform"),
-                            description=manifest.get("description", ""))
-        write_manifest(spark, root, info, [(c["name"], c["type"]) for c in manifest["columns"]])
+                            description=manifest.get("description", ""),
+                            title=manifest.get("title", ""), licence=manifest.get("licence", "unknown"),
+                            labels=tuple(manifest.get("labels", ())),
+                            column_descriptions={c["name"]: c.get("description")
+                                                 for c in manifest["columns"]})
+        write_manifest(spark, root, info, [(f.name, f.dataType.simpleString())
+                                           for f in manifest_schema(manifest).fields])
     return out

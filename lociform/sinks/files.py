@@ -1,36 +1,39 @@
-"""Small-file access (manifests) for local paths and filesystem URIs."""
+"""Small files (manifests, states) on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
 
 
-def resolve(path: str) -> tuple[pafs.FileSystem, str]:
-    """Filesystem and path within it, for ``/x``, ``file:/x`` or ``scheme://...``."""
-    if path.startswith("file:"):
-        p = path[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-        return pafs.LocalFileSystem(), p
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+def _located(path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it.
+
+    Local files are accessed without checksum files, so that other tools may edit them.
+    """
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (fs.getRawFileSystem() if fs.getUri().getScheme() == "file" else fs), place
 
 
 def exists(path: str) -> bool:
-    fs, p = resolve(path)
-    return fs.get_file_info(p).type != pafs.FileType.NotFound
+    fs, place = _located(path)
+    return fs.exists(place)
 
 
 def write_text(path: str, text: str) -> None:
-    fs, p = resolve(path)
-    parent = p.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    with fs.open_output_stream(p) as out:
-        out.write(text.encode("utf-8"))
+    fs, place = _located(path)
+    out = fs.create(place, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def read_text(path: str) -> str:
-    fs, p = resolve(path)
-    with fs.open_input_stream(p) as f:
-        return f.read().decode("utf-8")
+    fs, place = _located(path)
+    stream = fs.open(place)
+    try:
+        return SparkSession.active()._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

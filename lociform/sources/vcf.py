@@ -58,6 +58,25 @@ def vcf_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def genotypes(line: Column) -> Column:
+    """The GT entry of every sample column of a record line, null where FORMAT has none."""
+    from lociform.functions.keys import let
+
+    def entries(f: Column) -> Column:
+        place = F.array_position(F.split(F.get(f, 8), ":"), "GT")
+        return F.transform(F.slice(f, 10, 1 << 30),
+                           lambda s: F.when(place > 0, F.get(F.split(s, ":"), (place - 1).cast("int"))))
+
+    return let(F.split(line, "\t"), entries)
+
+
+def sample_names(lines: DataFrame) -> DataFrame:
+    """``file, _samples``: the names of each file's sample columns, from its ``#CHROM`` line."""
+    head = lines.filter(F.col("line").startswith("#CHROM"))
+    return (head.groupBy("file").agg(F.min_by("line", "line_no").alias("_head"))
+            .select("file", F.slice(F.split("_head", "\t"), 10, 1 << 30).alias("_samples")))
+
+
 def _quoted(key: str) -> str:
     return "\\Q" + key + "\\E"
 
