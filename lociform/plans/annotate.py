@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lociform.functions.keys import KEY_COLUMNS
 from lociform.operators.intervals import bins_of
-from lociform.operators.joins import lookup_join, maybe_broadcast
+from lociform.operators.joins import distinct_keys, lookup_join, maybe_broadcast
 from lociform.plans.samples import ALLELE_ID, keyed_sample_alleles
 from lociform.session import load_table, new_output_dir
 from lociform.sinks.database import GenomeMismatchError, canonical_genome, open_database
@@ -19,10 +19,14 @@ SAMPLE_COLUMNS = [*ALLELE_ID, *KEY_COLUMNS]
 
 
 def annotate_by_key(alleles: DataFrame, db: DataFrame, keys: Sequence[str],
-                    columns: Sequence[str], prefix: str = "") -> DataFrame:
-    """Left join ``alleles`` to a database unique on ``keys``; one output row per allele."""
+                    columns: Sequence[str], prefix: str = "",
+                    wanted: DataFrame | None = None) -> DataFrame:
+    """Left join ``alleles`` to a database unique on ``keys``; one output row per allele.
+
+    ``wanted`` may give the distinct keys of ``alleles`` if they are known already.
+    """
     slim = db.select(*keys, *[F.col(c).alias(prefix + c) for c in columns])
-    return lookup_join(alleles, slim, keys)
+    return lookup_join(alleles, slim, keys, wanted)
 
 
 def _sample_alleles_sql() -> str:
@@ -69,6 +73,23 @@ def _with_clinical(sql: str) -> str:
 
 ANNOTATE_BY_VARIANT_SQL = _with_clinical(ANNOTATE_BY_VARIANT_SQL)
 
+# Reference SQL (DuckDB): sample alleles joined to the cohort frequencies by exact key.
+ANNOTATE_BY_COHORTF8_SQL = f"""
+WITH db AS ({{cohortf8}}),
+k AS ({SAMPLE_ALLELES_SQL})
+SELECT k.file, k.line_no, k.allele_index, k._seq, k._pos, k._del, k._ins, db.AF, db.AC, db.AN, db.Hom
+FROM k LEFT JOIN db
+  ON k.ok AND k._seq = db._seq AND k._pos = db._pos AND k._del = db._del AND k._ins = db._ins
+"""
+
+
+def _with_cohortf8(sql: str) -> str:
+    from lociform.plans.vcf_sources import COHORTF8_DB_SQL
+    return sql.replace("{cohortf8}", COHORTF8_DB_SQL)
+
+
+ANNOTATE_BY_COHORTF8_SQL = _with_cohortf8(ANNOTATE_BY_COHORTF8_SQL)
+
 # Reference SQL (DuckDB): every (allele, exon) pair whose half-open ranges share a base.
 ANNOTATE_BY_REGION_SQL = f"""
 WITH k AS ({SAMPLE_ALLELES_SQL})
@@ -177,10 +198,12 @@ def annotate_many(spark: SparkSession, alleles: DataFrame, sources: Sequence[Sou
     if bad:
         raise MixedAssemblyError(f"databases {bad} are not {wanted}")
     out = alleles
+    wanted = distinct_keys(alleles, KEY_COLUMNS)
     for s in sources:
         db = open_database(spark, s.root, genome=wanted)
         keys = KEY_COLUMNS if s.kind == "VARIANT" else ["_seq", "_pos"]
-        out = annotate_by_key(out, db, keys, list(s.columns), prefix=f"{s.prefix}_")
+        out = annotate_by_key(out, db, keys, list(s.columns), prefix=f"{s.prefix}_",
+                              wanted=wanted.select(*keys).distinct())
     return out
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lociform.functions.keys import KEY_COLUMNS
 from lociform.operators.dedup import keep_first
 from lociform.session import load_table, new_output_dir
-from lociform.sinks.database import open_database, verify_manifest
+from lociform.sinks.database import open_database, read_manifest, verify_manifest
 from lociform.sinks.export import export_tsv, restage_text
 from lociform.sources.lines import read_text_lines
 from lociform.sources.vcf import file_dates, info_definitions
@@ -85,6 +85,16 @@ def database_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return verify_manifest(spark, f"{base}/database", update=True).checkpoint(eager=True)
 
 
+def describe_database_columns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the clinical database and list its columns as the manifest describes them."""
+    from lociform.plans.vcf_sources import build_clinical_db
+    base = out_dir or new_output_dir(spark, "described")
+    build_clinical_db(spark, tables_dir, base)
+    columns = read_manifest(f"{base}/database")["columns"]
+    return spark.createDataFrame([(c["name"], c["type"], c["is_key"], c["description"]) for c in columns],
+                                 "name string, type string, is_key boolean, description string")
+
+
 EXPORT_COLUMNS = [*KEY_COLUMNS, "homoplasmy", "heteroplasmy", "disease", "diseasestatus",
                   "pubmed_ids", "gbcnt", "gbfreq", "gbfreq_frac"]
 

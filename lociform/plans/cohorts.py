@@ -54,9 +54,9 @@ def pathogenic_carriers(sample_lines: DataFrame, clinical_lines: DataFrame) -> D
     return carried.select(*CARRIER_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the records of a multi-sample VCF and of the clinical file, one row per
-# ALT allele with its key; ``{extra}`` names further columns.
-_KEYED_SQL = """
+# Reference SQL (DuckDB) for the records of a VCF table, one row per ALT allele with its key and the
+# record's fields ``f``.
+KEYED_ALLELES_SQL = """
 SELECT *, CASE WHEN regexp_replace(chr, '^chr', '') = 'MT' THEN 'M'
                ELSE regexp_replace(chr, '^chr', '') END AS _seq,
        pos - 1 + p AS _pos, length(ref) - p - s AS _del, substr(alt, p + 1, length(alt) - p - s) AS _ins
@@ -75,8 +75,8 @@ FROM (SELECT *, (SELECT coalesce(max(n), 0) FROM range(1, m - p + 1) t(n)
 
 # Reference SQL (DuckDB): carriers of alleles that the clinical file calls pathogenic.
 PATHOGENIC_CARRIERS_SQL = f"""
-WITH s AS ({_KEYED_SQL.format(table='sample_vcf')}),
-c AS (SELECT DISTINCT _seq, _pos, _del, _ins FROM ({_KEYED_SQL.format(table='clinical_vcf')})
+WITH s AS ({KEYED_ALLELES_SQL.format(table='sample_vcf')}),
+c AS (SELECT DISTINCT _seq, _pos, _del, _ins FROM ({KEYED_ALLELES_SQL.format(table='clinical_vcf')})
       WHERE regexp_extract(f[8], '(?:^|;)CLNSIG=([^;]*)', 1)
             IN ('Pathogenic', 'Likely_pathogenic', 'Pathogenic/Likely_pathogenic')),
 h AS (SELECT file, string_split(line, chr(9)) AS names FROM sample_vcf WHERE starts_with(line, '#CHROM')),
@@ -122,7 +122,7 @@ def cohort_frequencies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # Reference SQL (DuckDB): allele frequencies from the genotypes of the sample files.
 OWN_COHORT_DB_SQL = f"""
-WITH s AS ({_KEYED_SQL.format(table='sample_vcf')}),
+WITH s AS ({KEYED_ALLELES_SQL.format(table='sample_vcf')}),
 g AS (SELECT s.*, k, string_split_regex(string_split(f[k], ':')[list_position(string_split(f[9], ':'), 'GT')],
                                         '[/|]') AS gt
       FROM s, range(10, len(f) + 1) t(k)),

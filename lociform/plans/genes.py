@@ -117,3 +117,27 @@ def annotate_by_gene_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.explode(F.array(*[F.lit(k) for k in GENE_KINDS]))
     return lines.withColumn("kind", kinds).join(genes, ["ncbi_id", "kind"], "left").select(
         "file", "line_no", "ncbi_id", "kind", "gene_id", "loeuf", "pli")
+
+
+# Reference SQL (DuckDB): NCBI ids of clinical and splice lines, their gene ids and constraint.
+GENE_ID_ANNOTATION_SQL = rf"""
+WITH db AS ({GENE_DB_SQL}),
+l AS (SELECT file, line_no, unnest(list_distinct(list_transform(string_split(regexp_extract(
+             string_split(line, chr(9))[8], '(?:^|;)GENEINFO=([^;]*)', 1), '|'),
+             lambda p: TRY_CAST(split_part(p, ':', -1) AS BIGINT)))) AS ncbi_id
+      FROM clinical_vcf WHERE NOT starts_with(line, '#')
+      UNION ALL
+      SELECT file, line_no, TRY_CAST(regexp_extract(line,
+             '^(?:(?:"(?:[^"]|"")*"|[^,]*),){{3}}"?([^",]*)', 1) AS BIGINT)
+      FROM curated_lines WHERE starts_with(file, 'splice_mutations_') AND line_no > 1),
+g AS (SELECT string_split(line, chr(9)) AS f FROM gene_lines WHERE starts_with(file, 'gene_names_')),
+ids AS (SELECT DISTINCT TRY_CAST(f[8] AS BIGINT) AS ncbi_id, 'GENE_HGNC' AS kind, f[1] AS gene_id
+        FROM g WHERE f[5] = 'Approved' AND f[1] NOT IN ('', 'NA')
+        UNION SELECT DISTINCT TRY_CAST(f[8] AS BIGINT), 'GENE_ENSEMBL', f[9]
+        FROM g WHERE f[5] = 'Approved' AND f[9] NOT IN ('', 'NA'))
+SELECT file, line_no, l.ncbi_id, k.kind, ids.gene_id, loeuf, pli
+FROM l CROSS JOIN (VALUES ('GENE_HGNC'), ('GENE_ENSEMBL')) k(kind)
+LEFT JOIN ids ON ids.ncbi_id = l.ncbi_id AND ids.kind = k.kind
+LEFT JOIN db ON db.kind = ids.kind AND db.gene_id = ids.gene_id
+WHERE l.ncbi_id IS NOT NULL
+"""

@@ -23,7 +23,7 @@ from lociform.plans.common import (INPUT_ORDER, KEYED_DATABASE_SQL, ORDER, Build
 from lociform.session import load_table
 from lociform.sinks.database import DatabaseInfo, write_database
 from lociform.sources.lines import select_files
-from lociform.sources.vcf import (VCF_TYPES, InfoField, extract_info, file_dates,
+from lociform.sources.vcf import (VCF_TYPES, InfoField, allele_slice, cast_value, extract_info, file_dates,
                                   info_definitions, split_alleles, vcf_records)
 
 
@@ -101,7 +101,9 @@ def build_clinical_db(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = load_table(spark, tables_dir, "clinical_vcf")
     db, rejects = clinical_database(lines)
     info = DatabaseInfo(name="clinical", version=release_version(lines, CLINICAL_BASE_VERSION),
-                        genome="hg38", description="Clinical significance of variants")
+                        genome="hg38", description="Clinical significance of variants",
+                        title="Clinical significance", labels=("clinical",),
+                        column_descriptions=header_descriptions(lines, CLINICAL_FIELDS))
     result = run_build(spark, db, rejects, info, out_dir, "clinical", overwrite=overwrite)
     return read_back(spark, result, db.columns)
 
@@ -382,32 +384,58 @@ def build_cohortf8_db(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- any VCF
 
-def header_types(lines: DataFrame) -> dict[str, tuple[str, str]]:
-    """``{info_id: (Number, Type)}`` from the files' ``##INFO`` lines (first definition wins).
-
-    The result has one entry per distinct INFO key, a vocabulary that does not
-    grow with the number of records.
-    """
-    defs = (info_definitions(lines).groupBy("info_id")
+def header_types(lines: DataFrame, keys: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """``{info_id: (Number, Type)}`` of ``keys`` from the files' ``##INFO`` lines (first definition wins)."""
+    defs = (info_definitions(lines).filter(F.col("info_id").isin(list(keys))).groupBy("info_id")
             .agg(F.min_by(F.struct("number", "type"), F.struct("file", "line_no")).alias("d"))
             .select("info_id", "d.number", "d.type").collect())
     return {r["info_id"]: (r["number"], r["type"]) for r in defs}
 
 
+def header_numbers(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``file, _numbers``: the declared Number of each of ``keys``, by file."""
+    firsts = keep_first(info_definitions(lines).filter(F.col("info_id").isin(list(keys)))
+                        .select("file", "info_id", "number", "line_no"), ["file", "info_id"], ["line_no"])
+    return firsts.groupBy("file").agg(F.map_from_entries(F.collect_list(
+        F.struct("info_id", F.coalesce("number", F.lit("."))))).alias("_numbers"))
+
+
+def header_descriptions(lines: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """The Description of each of ``keys`` in the first ``##INFO`` line that defines it."""
+    found = (info_definitions(lines).filter(F.col("info_id").isin(list(keys))).groupBy("info_id")
+             .agg(F.min_by("description", F.struct("file", "line_no")).alias("text")).collect())
+    return {r["info_id"]: r["text"] for r in found}
+
+
 def import_vcf(lines: DataFrame, fields: Sequence[str], keep_id: bool,
                upper: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Any VCF to keyed rows: ``fields`` are ``KEY[:TYPE]``; types default to the header's."""
-    declared = header_types(lines)
-    infos = []
+    """Any VCF to keyed rows: ``fields`` are ``KEY[:TYPE]``; types default to the header's.
+
+    Per-allele lists are cut by each file's own header. A column has one type, the first declared.
+    """
+    names = [spec.partition(":")[0] for spec in fields]
+    declared = header_types(lines, names)
+    infos, types = [], {}
     for spec in fields:
         key, _, typ = spec.partition(":")
         number, vcf_type = declared.get(key, (".", "String"))
         spark_type = _spec_type(typ) if typ else VCF_TYPES.get(vcf_type, "string")
         if number not in ("A", "R", "0", "1") and not typ:
             spark_type = "string"  # lists stay verbatim text
-        infos.append(InfoField(key, number or ".", spark_type))
+        flag = spark_type == "boolean"
+        infos.append(InfoField(key, "0" if flag else ".", "boolean" if flag else "string"))
+        types[key] = spark_type
     keep = ["ID"] if keep_id else []
     rows, rejects = vcf_allele_rows(lines, infos, keep=keep)
+    rows = rows.join(header_numbers(lines, names), "file", "left")
+    for key, spark_type in types.items():
+        if spark_type != "boolean":
+            number = F.try_element_at("_numbers", F.lit(key))
+            value = (F.when(number == "A", allele_slice(F.col(key), F.col("allele_index"), "A"))
+                     .when(number == "R", allele_slice(F.col(key), F.col("allele_index"), "R"))
+                     .otherwise(F.col(key)))
+            rows = rows.withColumn(key, cast_value(value, spark_type))
+    rows = rows.drop("_numbers")
     keyed = key_records(rows, upper=upper)
     return unique_by_key(keyed, [*KEY_COLUMNS, *keep, *[f.column for f in infos]]), rejects
 

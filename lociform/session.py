@@ -14,6 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lociform.sinks import files
+
+# Tables up to this size may be shuffled once to use all cores.
+SMALL_TABLE = 1 << 30
+
 
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for job outputs, from ``spark.checkpoint.dir``."""
@@ -55,13 +60,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table ``<tables_dir>/<name>.parquet``.
 
-    Line tables are parsed with CPU-heavy expressions.  When the scan yields
-    fewer partitions than the cluster has cores (a small file stored as one
-    row group), its rows are spread round-robin over the cores; a large input
-    already has enough splits and is read as it is.
+    Line tables are parsed with CPU-heavy expressions.  The rows of a table up to
+    ``SMALL_TABLE`` bytes, which may be a single row group, are spread over the
+    cores; larger ones are read as they are split.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_scan(df)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    return spread_small_scan(df) if files.size(path) <= SMALL_TABLE else df
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:

@@ -21,6 +21,12 @@ def exists(path: str) -> bool:
     return fs.exists(place)
 
 
+def size(path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    fs, place = _located(path)
+    return fs.getContentSummary(place).getLength()
+
+
 def write_text(path: str, text: str) -> None:
     fs, place = _located(path)
     out = fs.create(place, True)
