@@ -198,12 +198,12 @@ def annotate_many(spark: SparkSession, alleles: DataFrame, sources: Sequence[Sou
     if bad:
         raise MixedAssemblyError(f"databases {bad} are not {wanted}")
     out = alleles
-    wanted = distinct_keys(alleles, KEY_COLUMNS)
+    allele_keys = distinct_keys(alleles, KEY_COLUMNS)
     for s in sources:
         db = open_database(spark, s.root, genome=wanted)
         keys = KEY_COLUMNS if s.kind == "VARIANT" else ["_seq", "_pos"]
         out = annotate_by_key(out, db, keys, list(s.columns), prefix=f"{s.prefix}_",
-                              wanted=wanted.select(*keys).distinct())
+                              wanted=allele_keys.select(*keys).distinct())
     return out
 
 

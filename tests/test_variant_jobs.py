@@ -133,6 +133,19 @@ def test_files_of_a_contig_hold_separate_ranges(spark, tmp_path):
     assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_annotation_from_databases_of_both_kinds(spark, tmp_path):
+    variants = spark.createDataFrame([("1", 5, 1, "G", 0.5), ("1", 5, 1, "T", 0.1)],
+                                     "_seq string, _pos int, _del int, _ins string, AF double")
+    write_database(variants, str(tmp_path / "v"), DatabaseInfo("v", genome="hg38"))
+    scores = spark.createDataFrame([("1", 5, 2.0), ("1", 6, 3.0)], "_seq string, _pos int, score double")
+    write_database(scores, str(tmp_path / "p"), DatabaseInfo("p", genome="hg38", kind="POSITION"))
+    alleles = spark.createDataFrame([("1", 5, 1, "G"), ("1", 6, 1, "G"), (None, -1, -1, None)],
+                                    "_seq string, _pos int, _del int, _ins string")
+    got = annotate_many(spark, alleles, [Source("v", str(tmp_path / "v"), "VARIANT", ("AF",), "hg38"),
+                                         Source("p", str(tmp_path / "p"), "POSITION", ("score",), "hg38")])
+    assert {r._pos: (r.v_AF, r.p_score) for r in got.collect()} == {5: (0.5, 2.0), 6: (None, 3.0), -1: (None, None)}
+
+
 def test_databases_of_another_assembly_are_an_error(spark):
     alleles = spark.createDataFrame([("1", 5, 1, "G")], "_seq string, _pos int, _del int, _ins string")
     with pytest.raises(MixedAssemblyError):
