@@ -60,7 +60,7 @@ def read_columns(lines: DataFrame, cols: Sequence[Col], sep: str = "\t",
         body, _ = with_header(lines, sep, skip, comment, quoted, strip_cr)
     else:
         body = body_lines(lines, skip, comment, strip_cr)
-        body = body.withColumn("_fields", split_fields(F.col("line"), sep, quoted, 64))
+        body = body.withColumn("_fields", split_fields(F.col("line"), sep, quoted))
     need = max([c.src for c in cols if isinstance(c.src, int)] or [0])
     values, missing = {}, []
     for c in cols:

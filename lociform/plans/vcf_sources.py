@@ -20,9 +20,9 @@ from lociform.operators.columns import SPEC_TYPES
 from lociform.operators.dedup import first_per_id, keep_first
 from lociform.plans.common import (INPUT_ORDER, KEYED_DATABASE_SQL, ORDER, BuildResult, key_records, read_back,
                                    run_build, split_valid, unique_by_key)
-from lociform.session import load_table
+from lociform.session import load_table, stored
 from lociform.sinks.database import DatabaseInfo, write_database
-from lociform.sources.lines import select_files
+from lociform.sources.lines import read_text_lines, select_files
 from lociform.sources.vcf import (VCF_TYPES, InfoField, allele_slice, cast_value, extract_info, file_dates,
                                   info_definitions, split_alleles, vcf_records)
 
@@ -194,6 +194,8 @@ POPV4_FIELDS = (
 )
 POPV4_COLUMNS = (["cohort", *KEY_COLUMNS, "FILTER"] + [f.column for f in POPV4_FIELDS]
                  + ["ab_p_value", "ab_mean"])
+#: Lines that one core reads between two commits of a build.
+STEP_LINES_PER_CORE = 2_000_000
 HISTOGRAMS = ["ab_hist_alt_bin_freq", "age_hist_het_bin_freq", "age_hist_hom_bin_freq"]
 
 
@@ -234,11 +236,12 @@ def shard_steps(lines: DataFrame, lines_per_step: int) -> dict[str, list[str]]:
 
 
 def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                   overwrite: bool = False, lines_per_step: int = 5_000_000) -> DataFrame:
+                   overwrite: bool = False, lines_per_step: int | None = None) -> DataFrame:
     """hg38 population-frequency databases (exomes, genomes) with allele-balance statistics.
 
-    Shard files are processed in steps of about ``lines_per_step`` lines (the
-    same steps on every run).  Each step writes its keyed rows and rejects
+    Shard files are processed in steps of about ``lines_per_step`` lines, by default
+    ``STEP_LINES_PER_CORE`` for each core, so that a step keeps the whole cluster busy.
+    Each step writes its keyed rows and rejects
     atomically under ``<out>/staging/step=<digest of its input>``; a run
     restarted in the same ``out_dir`` skips steps already committed, so no
     finished shard is redone or doubled, and steps of another input are never
@@ -256,7 +259,7 @@ def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     if fs.exists(f"{out}/database") and not overwrite and not stopped:
         from lociform.sinks.database import DatabaseExistsError
         raise DatabaseExistsError(f"database already exists: {out}/database")
-    steps = shard_steps(lines, lines_per_step)
+    steps = shard_steps(lines, lines_per_step or STEP_LINES_PER_CORE * spark.sparkContext.defaultParallelism)
     for digest, shards in steps.items():
         step = f"step={digest}"
         if fs.exists(f"{out}/staging/{step}/_SUCCESS") and fs.exists(f"{out}/rejects/{step}/_SUCCESS"):
@@ -451,6 +454,23 @@ def import_vcf_db(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                   overwrite: bool = False) -> DataFrame:
     """Turn any VCF into a keyed database keeping chosen INFO fields (and the ID)."""
     lines = select_files(load_table(spark, tables_dir, table), file_regex)
+    return _import_lines(spark, lines, out_dir, fields, keep_id, genome, name, overwrite)
+
+
+def import_vcf_files(spark: SparkSession, path: str, out_dir: str | None = None,
+                     fields: Sequence[str] = (), keep_id: bool = True, genome: str = "hg38",
+                     name: str = "imported_vcf", overwrite: bool = False) -> DataFrame:
+    """Turn the VCF files at ``path`` (a file, a folder or a pattern) into a keyed database.
+
+    Files may be plain text, ``.vcf.gz`` or ``.vcf.bz2``. Their lines are stored once in the work folder,
+    because a gzip file can't be split and the import reads headers and records separately.
+    """
+    lines = stored(read_text_lines(spark, path), "vcf-lines")
+    return _import_lines(spark, lines, out_dir, fields, keep_id, genome, name, overwrite)
+
+
+def _import_lines(spark: SparkSession, lines: DataFrame, out_dir: str | None, fields: Sequence[str],
+                  keep_id: bool, genome: str, name: str, overwrite: bool) -> DataFrame:
     db, rejects = import_vcf(lines, fields, keep_id)
     info = DatabaseInfo(name=name, version="0.0.1", genome=genome)
     result = run_build(spark, db, rejects, info, out_dir, name, overwrite=overwrite)

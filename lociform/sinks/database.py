@@ -121,11 +121,11 @@ def write_database(df: DataFrame, path: str, info: DatabaseInfo | dict[str, Data
     return roots
 
 
-def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str, known: Sequence[dict] = ()) -> DataFrame:
     """One row per data file below ``root``: ``path`` (relative), ``_seq``, size, rows, xxh32.
 
     Files are listed by Spark and hashed by executor tasks, each streaming its
-    files in 4 MiB chunks.
+    files in 4 MiB chunks.  Files in ``known`` (entries of a manifest) are not read again.
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.parquet").load(root).select("path"))
@@ -160,22 +160,31 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
                 out.append((path, size, rows, h.hexdigest()))
             yield pd.DataFrame(out, columns=["path", "n_bytes", "n_rows", "xxh32"])
 
-    hashed = listing.mapInPandas(
-        hash_files, "path string, n_bytes long, n_rows long, xxh32 string")
+    measures = "path string, n_bytes long, n_rows long, xxh32 string"
     rel = F.regexp_extract(F.col("path"), r"((?:[^/]+=[^/]+/)*[^/]+)$", 1)
     # The root of one of several databases ends with folders such as cohort=exomes/.
     own = re.search(r"((?:[^/]+=[^/]+/)*)$", root.rstrip("/") + "/")[1]
     rel = F.substring(rel, len(own) + 1, 1 << 30)
-    return hashed.select(
-        rel.alias("path"),
-        F.regexp_extract(rel, r"(?:^|/)_seq=([^/]*)/", 1).alias("_seq"),
+    old = spark.createDataFrame([(f["path"], f["n_bytes"], f["n_rows"], f["xxh32"]) for f in known], measures)
+    if known:
+        names = listing.select(rel.alias("path"))
+        listing = listing.join(old.select(F.col("path").alias("_known")), rel == F.col("_known"), "left_anti")
+        old = old.join(names, "path", "left_semi")
+    found = listing.mapInPandas(hash_files, measures).withColumn("path", rel).unionByName(old)
+    return found.select(
+        "path", F.regexp_extract("path", r"(?:^|/)_seq=([^/]*)/", 1).alias("_seq"),
         "n_bytes", "n_rows", "xxh32")
 
 
 def write_manifest(spark: SparkSession, root: str, info: DatabaseInfo,
-                   columns: Sequence[tuple[str, str]]) -> dict:
-    """Write ``_manifest.json`` with the current file list and checksums."""
-    inv = file_inventory(spark, root).orderBy("path").collect()
+                   columns: Sequence[tuple[str, str]], keep_known: bool = False) -> dict:
+    """Write ``_manifest.json`` with the current file list and checksums.
+
+    With ``keep_known`` only files that the present manifest doesn't list are read. Spark never
+    writes a file under a used name, so this holds for databases that only Spark changes.
+    """
+    known = read_manifest(root)["files"] if keep_known and files.exists(f"{root}/{MANIFEST}") else ()
+    inv = file_inventory(spark, root, known).orderBy("path").collect()
     manifest = {
         "name": info.name, "owner": info.owner, "version": info.version,
         "genome": canonical_genome(info.genome), "kind": info.kind,

@@ -8,6 +8,8 @@ header.  Shards whose column order differs are therefore read correctly.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +17,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_FILES = 200_000
 
 
-def split_fields(line: Column, sep: str, quoted: bool = False, width: int = 64) -> Column:
-    """Fields of a line as ``array<string>``.
+def split_fields(line: Column, sep: str, quoted: bool = False) -> Column:
+    """Fields of a line as ``array<string>``, however many there are.
 
-    Tab-separated text is split literally.  With ``quoted`` the line is read as
-    CSV (double-quoted fields may hold the separator) through ``from_csv``.
+    With ``quoted`` the line is read as CSV: a field in double quotes may hold the separator, and
+    two quotes in it stand for one.
     """
     if not quoted:
-        import re
         return F.split(line, re.escape(sep), -1)
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(line, schema, {"sep": sep, "quote": '"', "escape": '"',
-                                       "mode": "PERMISSIVE", "nullValue": "\u0000",
-                                       "emptyValue": ""})
-    arr = F.array(*[parsed[f"c{i}"] for i in range(width)])
-    # Missing columns and empty fields are both null here, so the fields are counted by the
-    # separators outside quotes.
-    bare = F.regexp_replace(line, '"(?:[^"]|"")*"', "")
-    present = F.regexp_count(bare, F.lit(f"\\Q{sep}\\E")) + 1
-    return F.transform(F.slice(arr, F.lit(1), F.least(present, F.lit(width))),
-                       lambda x: F.coalesce(x, F.lit("")))
+    other = f"[^{re.escape(sep)}]*+"
+    one = f'{re.escape(sep)}((?:"[^"]*+(?:""[^"]*+)*+")?+{other})'
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(one), 1)
+    return F.transform(fields, lambda x: F.when(
+        x.rlike('(?s)^".*"$'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    ).otherwise(x))
 
 
 def body_lines(lines: DataFrame, skip: int = 0, comment: str | None = None,
@@ -97,15 +93,14 @@ def with_header(lines: DataFrame, sep: str, skip: int = 0, comment: str | None =
     if header is not None:
         names = F.array(*[F.lit(n) for n in header])
         out = body.withColumn("_names", names)
-        out = out.withColumn("_fields", split_fields(F.col("line"), sep, quoted, max(len(header), 2) + 8))
+        out = out.withColumn("_fields", split_fields(F.col("line"), sep, quoted))
         return out, list(header)
     hdr = file_headers(body)
     names_py = header_names(hdr, sep, quoted)
-    width = max(len(names_py), 2) + 8
     out = (body.join(hdr, "file")
            .filter(F.col("line_no") > F.col("_hdr_no"))
-           .withColumn("_names", split_fields(F.col("_hdr"), sep, quoted, width))
-           .withColumn("_fields", split_fields(F.col("line"), sep, quoted, width))
+           .withColumn("_names", split_fields(F.col("_hdr"), sep, quoted))
+           .withColumn("_fields", split_fields(F.col("line"), sep, quoted))
            .drop("_hdr", "_hdr_no"))
     return out, names_py
 

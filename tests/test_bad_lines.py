@@ -84,3 +84,9 @@ def test_files_of_grouped_databases_exist_below_their_root(spark, tmp_path):
     with open(os.path.join(root, "_manifest.json")) as manifest:
         listed = json.load(manifest)["files"]
     assert listed and all(os.path.exists(os.path.join(root, f["path"])) for f in listed)
+
+
+def test_csv_lines_of_any_width(spark):
+    line = ",".join(["x"] * 199 + ['"a,b"', '"open'])
+    (found,) = line_table(spark, "a", [line]).select(split_fields(F.col("line"), ",", quoted=True)).first()
+    assert found == ["x"] * 199 + ["a,b", '"open']

@@ -1,13 +1,16 @@
 """Jobs on alleles, genes and regions against hand-made rows and models. All rows are made up."""
 
+import gzip
 import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lociform.operators.hgvs import resolve_hgvs
 from lociform.operators.joins import lookup_join
 from lociform.operators.reference import extended_tiles_from_lines
+from lociform.plans import vcf_sources
 from lociform.plans.annotate import (EXON_COLUMNS, SAMPLE_COLUMNS, MixedAssemblyError, Source, annotate_by_exon,
                                      annotate_by_region, annotate_many)
 from lociform.plans.catalog import describe_database_columns
@@ -173,3 +176,28 @@ def test_described_columns(spark, small_tables):
     assert got["_pos"].type == "int32" and got["_pos"].is_key and not got["CLNSIG"].is_key
     assert got["_ins"].description == "Inserted sequence. Upper cased."
     assert got["CLNSIG"].type == "string" and got["CLNSIG"].description
+
+
+def test_hgvs_names_on_both_strands(spark):
+    # Coding base 100 is the first of each exon: at 1000 on +, and at the exon's end, 2049, on -.
+    exons = spark.createDataFrame([("P", "1", "+", 1000, 1050, 100), ("M", "2", "-", 2000, 2050, 100)],
+                                  "transcript string, _seq string, strand string, start int, end int, coding_start int")
+    expected = {
+        "P:c.100A>G": ("1", 1001, "A", "G", None), "P:c.149+2T>C": ("1", 1052, "T", "C", None),
+        "P:c.100-3a>g": ("1", 998, "A", "G", None), "M:c.100A>G": ("2", 2050, "T", "C", None),
+        "M:c.149+2G>T": ("2", 1999, "C", "A", None), "M:c.100-1C>T": ("2", 2051, "G", "A", None),
+        "P:c.150A>G": (None, None, "A", "G", "unknown transcript or position outside its exons"),
+        "P:c.100del": (None, None, None, None, "not a coding substitution"),
+    }
+    names = spark.createDataFrame([(x,) for x in expected], "name string")
+    found = resolve_hgvs(names, F.col("name"), exons).collect()
+    assert {r["name"]: (r["chr"], r["pos"], r["ref"], r["alt"], r["hgvs_reject"]) for r in found} == expected
+
+
+def test_database_from_a_folder_of_vcf_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for k, opened in enumerate((open, gzip.open)):
+        with opened(tmp_path / "in" / f"{k}.vcf{'.gz' * k}", "wt") as out:
+            out.write(f"##INFO=<ID=N,Number=1,Type=Integer,Description=\"n\">\n#CHROM\n1\t{k + 5}\tid{k}\tA\tC\t.\t.\tN={k}\n")
+    db = vcf_sources.import_vcf_files(spark, str(tmp_path / "in"), str(tmp_path / "db"), fields=["N"])
+    assert sorted((r["_pos"], r["ID"], r["N"]) for r in db.collect()) == [(4, "id0", 0), (5, "id1", 1)]
