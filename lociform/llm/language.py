@@ -25,8 +25,6 @@ from lociform.llm.common import read_table
 
 ORDER = 4
 DISCOUNT = 0.75
-#: The model has at most this many 4-grams; if the corpus has more, the rarest are left out.
-MAX_GRAMS = 400_000
 #: Share of held-back texts of a language that its rejection limit accepts.
 ACCEPTED = 0.995
 #: Characters that count as evidence in the score, however long the text is.
@@ -175,28 +173,21 @@ def build_models(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMo
     return model
 
 
-def train(texts: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageModels | None:
-    """Count all ``texts`` (``lang, text``, neither null) and build the models.
+def train(texts: DataFrame) -> LanguageModels | None:
+    """Count all ``texts`` (``lang, text``, neither null) and build the models; None without any letters.
 
-    Only the counts come to the driver, at most ``max_grams`` of them. None without any letters.
+    Every counted 4-gram comes to the driver, once for each language. Languages use few of all letter
+    sequences, so their number grows with about the cube root of the text.
     """
-    counts = count_grams(texts).cache()
-    sizes = sorted((r["up_to"], r["count"]) for r in counts.groupBy(
-        F.least("n", F.lit(1000)).alias("up_to")).count().collect())
-    least, left = 1, sum(n for _, n in sizes)
-    for n, types in sizes:
-        if left > max_grams:
-            least, left = n + 1, left - types
-    table = counts.where(F.col("n") >= least).limit(max_grams).toArrow()
-    counts.unpersist()
-    lang = np.array(table["lang"].to_pylist())
+    table = count_grams(texts).toArrow()
     keys = table["gram"].to_numpy().view(np.uint64)
     n = table["n"].to_numpy()
+    langs = table["lang"].combine_chunks().dictionary_encode()
     by_lang = {}
-    for x in np.unique(lang) if len(lang) else ():
-        own = lang == x
-        order = np.argsort(keys[own])
-        by_lang[str(x)] = keys[own][order], n[own][order]
+    for code, lang in enumerate(langs.dictionary.to_pylist()):
+        own = np.flatnonzero(langs.indices.to_numpy() == code)
+        own = own[np.argsort(keys[own])]
+        by_lang[lang] = keys[own], n[own]
     return build_models(by_lang) if by_lang else None
 
 
