@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,35 +56,31 @@ def cut_pieces(n: int, max_tokens: int) -> Iterator[tuple[int, int]]:
 
 
 def tokenized_pieces(docs: DataFrame, id_column: str, text_column: str, tokenizer: str,
-                     max_tokens: int = MAX_TOKENS, with_ids: bool = True) -> DataFrame:
-    """Cut every row's tokens into pieces: ``id_column, piece, start, length, ids_crc32`` and ``ids``.
+                     max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Cut every row's tokens into pieces: ``id_column, piece, start, length, ids``.
 
     A null text is empty and has one piece with the end id only.
     """
-    names = ["piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode_ordinary
         for batch in batches:
-            rows = []
+            rows, parts = [], []
             for row, text in enumerate(batch.column("text")):
-                ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4").tobytes()
-                for k, (start, length) in enumerate(cut_pieces(len(ids) // 4, max_tokens)):
-                    part = ids[4 * start:4 * (start + length)]
-                    rows.append((row, k, start, length, zlib.crc32(part), part))
-            row, piece, start, length, crc, parts = zip(*rows) if rows else ((),) * 6
-            columns = [batch.column("id").take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()),
-                       *[pa.array(x, pa.int64()) for x in (start, length, crc)]]
-            if with_ids:
-                flat = np.frombuffer(b"".join(parts), np.int32)
-                offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(offsets, flat))
-            yield pa.RecordBatch.from_arrays(columns, names=["id", *names])
+                ids = np.array([*encode(text.as_py() or ""), END_ID], np.int32)
+                parts.append(ids)
+                rows += [(row, k, *cut) for k, cut in enumerate(cut_pieces(len(ids), max_tokens))]
+            row, piece, start, length = zip(*rows) if rows else ((),) * 4
+            offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()),
+                 pa.array(start, pa.int64()), pa.array(length, pa.int64()),
+                 pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *parts]))],
+                names=["id", "piece", "start", "length", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    types = ["piece int", "start long", "length long", "ids_crc32 long", *["ids array<int>"] * with_ids]
-    schema = ", ".join([f"id {rows.schema['id'].dataType.simpleString()}", *types])
-    return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(cut, f"id {id_type}, piece int, start long, length long, ids array<int>"
+                           ).withColumnRenamed("id", id_column)
 
 
 def plan_best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -151,21 +148,50 @@ def pack(pieces: DataFrame, order_by: list[str], max_tokens: int = MAX_TOKENS) -
         (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"))
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
-    """Tokenise and pack ``doc_id, text``: one row per piece with its place in a sequence.
+def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Tokenise and pack ``doc_id, text``: one row per piece with its ids and its place in a sequence.
 
     Repeated rows are packed one by one; a row without an id is packed too. Other columns are not
     read. An empty table gives no pieces.
     """
-    pieces = saved(tokenized_pieces(docs, "doc_id", "text", tokenizer, with_ids=with_ids), "pieces")
+    pieces = saved(tokenized_pieces(docs, "doc_id", "text", tokenizer), "pieces")
     return pack(pieces, ["doc_id", "piece"])
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Assemble packed pieces with ``ids`` into ``sequence_id, ids, doc_ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id")))
+    """Assemble packed pieces into training sequences: ``sequence_id, ids, pieces``.
+
+    ``pieces`` lists what a sequence is made of, as (offset, doc_id, piece, start, length).
+    """
+    places = ["offset", "doc_id", "piece", "start", "length"]
+    parts = F.sort_array(F.collect_list(F.struct(*places, "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
+        "sequence_id", F.flatten("parts.ids").alias("ids"),
+        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+
+
+def piece_digests(made: DataFrame) -> DataFrame:
+    """One row per piece of the sequences ``made``, with the CRC-32 of its ids as little-endian integers.
+
+    The columns are ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces, ids = batch.column("pieces"), batch.column("ids")
+            part, row = pieces.flatten(), pc.list_parent_indices(pieces)
+            offset, length = part.field("offset"), part.field("length")
+            data = memoryview(ids.flatten().to_numpy().astype("<i4").tobytes())
+            first = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+            starts = first[row.to_numpy()] + offset.to_numpy()
+            crc = [zlib.crc32(data[4 * a:4 * (a + n)]) for a, n in zip(starts.tolist(), length.to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [part.field("doc_id"), part.field("piece"), part.field("start"), length,
+                 pa.array(crc, pa.int64()), batch.column("sequence_id").take(row), offset],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+    id_type = made.schema["pieces"].dataType.elementType["doc_id"].dataType.simpleString()
+    return made.select("sequence_id", "ids", "pieces").mapInArrow(
+        digests, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, "
+        "sequence_id long, offset long")
 
 
 def default_tokenizer() -> str:
@@ -174,5 +200,9 @@ def default_tokenizer() -> str:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places of all pieces of ``documents`` in sequences of 1,024 tokens."""
-    return pack_texts(read_table(spark, tables_dir, "documents"), default_tokenizer(), with_ids=False)
+    """Pack ``documents`` into sequences of 1,024 tokens; places and digests of all their pieces.
+
+    The sequences are written to the work folder, and the result is taken from them.
+    """
+    packed = pack_texts(read_table(spark, tables_dir, "documents"), default_tokenizer())
+    return piece_digests(saved(sequences(packed), "sequences"))

@@ -2,12 +2,14 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lociform.llm import jaccard_join, language, packing, pieces, toxicity
 from lociform.llm.components import connected_components
 
@@ -133,6 +135,27 @@ def test_packing_is_best_fit_and_gapless(docs):
     assert packing.sequences(packed).count() == len(filled)
 
 
+def test_pipeline_ends_in_training_sequences(docs, spark):
+    texts = ["one text", None, "word " * 2500]
+    made = corpus_pipeline.pack_sequences(spark, docs(texts), "").collect()
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {}
+    for r in made:
+        assert len(r["ids"]) == sum(p["length"] for p in r["pieces"]) <= packing.MAX_TOKENS
+        for p in r["pieces"]:
+            found.setdefault(p["doc_id"], {})[p["start"]] = r["ids"][p["offset"]:p["offset"] + p["length"]]
+    for k, text in enumerate(texts):
+        ids = [x for _, part in sorted(found[k].items()) for x in part]
+        assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+
+
+def test_digests_are_those_of_the_ids_in_the_sequences(docs):
+    packed = packing.pack_texts(docs(["a b c", "", "word " * 1500]), packing.default_tokenizer())
+    expected = {(r["doc_id"], r["piece"], r["start"], r["length"], zlib.crc32(np.array(r["ids"], "<i4").tobytes()),
+                 r["sequence_id"], r["offset"]) for r in packed.collect()}
+    assert {tuple(r) for r in packing.piece_digests(packing.sequences(packed)).collect()} == expected
+
+
 def one_at_a_time(lengths):
     gaps = []
     for length in sorted(lengths, reverse=True):
