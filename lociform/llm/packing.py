@@ -16,7 +16,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
 
+#: Tokens that stand for themselves wherever a text has them, and are not in the rank file.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 #: Pieces that are ranked together.
 RANKED_ROWS = 200_000
 
@@ -44,7 +47,8 @@ def encoder(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file, one for each Python worker."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens=SPECIAL_TOKENS)
 
 
 def cut_pieces(n: int, max_tokens: int) -> Iterator[tuple[int, int]]:
@@ -62,7 +66,7 @@ def tokenized_pieces(docs: DataFrame, id_column: str, text_column: str, tokenize
     A null text is empty and has one piece with the end id only.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode_ordinary
+        encode = partial(encoder(tokenizer).encode, allowed_special="all")
         for batch in batches:
             rows, parts = [], []
             for row, text in enumerate(batch.column("text")):

@@ -117,7 +117,8 @@ def test_components_of_chains_and_stars(spark):
 
 def test_packing_is_best_fit_and_gapless(docs):
     rng = random.Random(6)
-    texts = [None, "", "a", *[sentence(rng, "alpha beta gamma delta".split(), rng.randint(1, 3000)) for _ in range(80)]]
+    texts = [None, "", "a", "one doc<|endoftext|>next doc", "<|endoftext|> <|endoftext|>\n<|endoftext",
+             *[sentence(rng, "alpha beta gamma delta".split(), rng.randint(1, 3000)) for _ in range(80)]]
     packed = packing.pack_texts(docs(texts), packing.default_tokenizer())
     rows = packed.collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
