@@ -23,8 +23,9 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
 
 DAMPING = 0.85
 MIN_DISTRUST = 0.05
-#: Propagation ends when a step moves less than this share of all seeds, or after 30 steps.
-TOLERANCE, MAX_STEPS = 1e-4, 30
+#: Propagation ends when all that still moves, taken together, is at most this. What is left out could
+#: then change no host's score by more, whatever the number of seeds.
+TOLERANCE = 1e-4
 
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/"'?#\s>]+)"""
 
@@ -64,13 +65,14 @@ def host_edges(pages: DataFrame, host: str, html: str) -> DataFrame:
 
 
 def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING,
-           tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS) -> DataFrame:
+           tolerance: float = TOLERANCE) -> DataFrame:
     """Trust and distrust per host: ``host, trust, distrust``.
 
     ``seeds`` has ``host, trust, distrust`` with seed weights from 0 to 1. Both flows are one
     table keyed by (flow, host), so that each step is one join and one sum. A step only moves
     what arrived in the step before; its result is checkpointed, so that a lost executor costs
-    one step. Hosts that nothing reaches have no row.
+    one step. Each step moves at most ``damping`` of the one before, so the steps end, and their
+    number grows with the logarithm of the number of seeds. Hosts that nothing reaches have no row.
     """
     forward = edges.select(F.lit("trust").alias("flow"), F.col("src").alias("at"), F.col("dst").alias("to"))
     backward = edges.select(F.lit("distrust").alias("flow"), F.col("dst").alias("at"), F.col("src").alias("to"))
@@ -80,9 +82,8 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING,
     moving = cut_lineage(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("flow", "score")
     ).where("score > 0").select("flow", "host", F.col("score").cast("double")))
-    total = moving.agg(F.sum("score")).first()[0] or 0.0
-    parts = [moving]
-    for _ in range(max_steps):
+    parts, moved = [moving], moving.agg(F.sum("score")).first()[0] or 0.0
+    while moved > tolerance:
         moving = cut_lineage(moving.join(
             routes, (F.col("flow") == F.col("route")) & (F.col("host") == F.col("at"))
         ).groupBy("flow", F.col("to").alias("host")).agg(
@@ -90,8 +91,6 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING,
         moved = moving.agg(F.sum("score")).first()[0] or 0.0
         if moved:
             parts.append(moving)
-        if moved <= tolerance * total:
-            break
     scores = parts[0]
     for part in parts[1:]:
         scores = scores.union(part)

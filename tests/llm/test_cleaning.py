@@ -98,6 +98,20 @@ def test_url_rules_and_link_flow(spark):
     assert url_filters.judge_urls(pages.limit(0), "page_id", "url", "html").count() == 0
 
 
+def test_unlinked_seeds_do_not_change_other_scores(spark):
+    chain = [("a", "b"), ("b", "c")]
+    many = [(f"m{k}", "hub") for k in range(10_000)] + [("far", f"m{k}") for k in range(10_000)]
+    edges = spark.createDataFrame(chain + many, "src string, dst string")
+    seeds = spark.createDataFrame([("c", 0.0, 1.0), ("hub", 0.0, 1.0)], "host string, trust double, distrust double")
+    others = spark.range(30_000).selectExpr("concat('s', id) host", "0D trust", "1D distrust")
+    for table in (seeds, seeds.union(others)):
+        found = {r["host"]: r["distrust"] for r in url_filters.spread(table, edges).where(
+            "host in ('a', 'b', 'far')").collect()}
+        # Small flows from many hosts meet again in one.
+        assert abs(found["a"] - 0.15 * 0.85 ** 2) < 1e-6 and abs(found["far"] - 0.15 * 0.85 ** 2) < 1e-6
+        assert abs(found["b"] - 0.15 * 0.85) < 1e-6
+
+
 def test_exact_groups_equal_plain_grouping(docs):
     texts = ["a  b", "a b", "a\tb", "A b", None, "", " ", "b", "b", "x" * 100_000]
     rows = {r["doc_id"]: r for r in exact_dedup.group_copies(docs(texts), "doc_id", "text").collect()}
