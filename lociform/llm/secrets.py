@@ -25,7 +25,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     r"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-PEM = re.compile(r"-----BEGIN [A-Z ]*KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*KEY-----")
+#: The lines of a key may end in escapes, as in JSON and source code, where a slash may be escaped too.
+PEM = re.compile(r"-----BEGIN [A-Z ]*KEY-----([A-Za-z0-9+/=\s]*(?:\\+[nrt/][A-Za-z0-9+/=\s]*)*)"
+                 r"-----END [A-Z ]*KEY-----")
+NOT_BASE64 = re.compile(r"\s+|\\+[nrt]|\\+(?=/)")
 BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 HEX_BYTES = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 SIGNED_TOKEN = re.compile(r"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]{16,})")
@@ -62,7 +65,7 @@ def _asn1_items(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]
 
 
 def is_asn1_key(data: bytes) -> bool:
-    """Whether ``data`` is an ASN.1 private key: RSA, EC, PKCS#8 or encrypted PKCS#8."""
+    """Whether ``data`` is an ASN.1 private key: RSA, DSA, EC, PKCS#8 or encrypted PKCS#8."""
     outer = _asn1_items(data, 0, len(data))
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -75,6 +78,8 @@ def is_asn1_key(data: bytes) -> bool:
         return bool(algorithm) and algorithm[0][0] == 0x06
     if tags[:2] == [0x02, 0x04] and data[items[0][1]:items[0][2]] == b"\x01":  # EC
         return len(items) > 1
+    if tags == [0x02] * 6:  # DSA: version 0 and five numbers
+        return data[items[0][1]:items[0][2]] == b"\x00"
     return len(tags) >= 9 and set(tags[:9]) == {0x02}  # RSA: version and eight numbers
 
 
@@ -120,7 +125,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     keys = [m.span() for m in PEM.finditer(text)
-            if is_asn1_key(d := _decoded("".join(m[1].split()))) or is_ssh_key(d)]
+            if is_asn1_key(d := _decoded(NOT_BASE64.sub("", m[1]))) or is_ssh_key(d)]
     for pattern, decode in ((BASE64, lambda m: _decoded(m[0].rstrip("="))),
                             (HEX_BYTES, lambda m: bytes.fromhex(m[0]))):
         keys += [m.span() for m in pattern.finditer(text)

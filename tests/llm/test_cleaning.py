@@ -49,9 +49,9 @@ def test_prior_shrinks_small_hosts():
     assert (1 + alpha) / (1 + alpha + beta) < 0.9
 
 
-def rsa_key():
-    """A made-up key: the structure of an RSA key with meaningless numbers."""
-    numbers = b"".join(b"\x02\x08" + bytes([k + 1] * 8) for k in range(8))
+def rsa_key(numbers=8):
+    """A made-up key: the structure of an RSA key (or DSA, with 5) with meaningless numbers."""
+    numbers = b"".join(b"\x02\x08" + bytes([k + 1] * 8) for k in range(numbers))
     body = b"\x02\x01\x00" + numbers
     return b"\x30" + bytes([len(body)]) + body
 
@@ -69,6 +69,18 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.find_secrets("password: token: abcdefghijklm") == []
 
 
+def test_keys_with_escaped_line_ends_and_dsa_keys():
+    # All keys here are made up for the test.
+    for numbers, name in ((8, "RSA PRIVATE"), (5, "DSA PRIVATE")):
+        body = base64.b64encode(rsa_key(numbers)).decode()
+        for end in ("\n", "\\n", "\\r\\n", "\\\\n"):
+            lines = end.join(body[k:k + 32] for k in range(0, len(body), 32)).replace("/", "\\/" if "\\" in end else "/")
+            key = f"-----BEGIN {name} KEY-----{end}{lines}{end}-----END {name} KEY-----"
+            assert secrets.find_secrets(f'{{"k": "{key}{end}"}}') == [("key", 7, 7 + len(key))]
+            assert secrets.redact(f"a {key} b") == "a [key] b"
+    assert not secrets.is_asn1_key(rsa_key(4)) and not secrets.is_asn1_key(rsa_key(6))
+
+
 def test_secret_table_and_redaction(docs):
     # Made-up credentials.
     texts = [None, "", "nothing here", "é api_key='0123456789abcdef01' end", "AKIA" + "A1" * 8]
