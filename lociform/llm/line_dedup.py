@@ -1,8 +1,12 @@
-"""Substring deduplication by lines: of lines that repeat anywhere, only the first stays.
+"""Substring deduplication: of long lines and 50-word passages that repeat anywhere, only the first stays.
 
-Lines are compared after normalisation (lower case, white space and digits evened out). Of equal
-lines the one in the document with the smallest id stays, and within it the first. All others are
-removed from their documents, with their places in the original text kept.
+Texts are compared by their words in lower case, so white space and line breaks make no difference
+to a passage. Of equal places the one in the document with the smallest id stays, and within it the
+first. All others are removed from their documents, with their places in the original text kept.
+
+Passages are found in two steps, so that few words are shuffled. Of any 50 words in a row the same
+25 are chosen wherever they stand, by the smallest hash. Only around choices that occur more than
+once is every run of 50 words compared.
 """
 
 from __future__ import annotations
@@ -10,85 +14,191 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lociform.functions.keys import let
 from lociform.llm.common import read_table, saved
 
-#: Shorter lines (headings, greetings, separators) repeat by chance and are left alone.
+#: Shorter lines (headings, greetings, separators) repeat by chance; they go only with a whole passage.
 MIN_WORDS = 20
-DIGITS = re.compile(r"[0-9]+")
+#: Words of a passage, and of the part that is chosen from it.
+PASSAGE, PART = 50, 25
+
+BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+MIX = np.uint64(0xD6E8FEB86659FD93)
+WORD = re.compile(r"\S+")
 
 
-def long_lines(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, int, int]]:
-    """(digest, line number, start, end) of each line of at least ``min_words`` words."""
+def long_lines(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, int]]:
+    """(digest, start, end) of each line of at least ``min_words`` words."""
     start = 0
-    for number, line in enumerate(text.split("\n")):
+    for line in text.split("\n"):
         if len(line) >= 2 * min_words - 1 and len(words := line.lower().split()) >= min_words:
-            unit = DIGITS.sub("0", " ".join(words))
-            yield xxhash.xxh3_128_digest(unit.encode("utf-8", "replace")), number, start, start + len(line)
+            unit = " ".join(words).encode("utf-8", "replace")
+            yield xxhash.xxh3_128_digest(unit), start, start + len(line)
         start += len(line) + 1
 
 
-def line_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The long lines of ``id, text``: ``digest, id, line, start, end``."""
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_hashes(text: str) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in text.lower().split()],
+                    np.uint64)
+
+
+def run_hashes(words: np.ndarray, size: int, base: int = BASES[0]) -> np.ndarray:
+    """A hash of every ``size`` words in a row, from differences of one running sum."""
+    def powers(x: int) -> np.ndarray:
+        return np.cumprod(np.append(np.uint64(1), np.full(len(words), x, np.uint64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(base)[:-1], dtype=np.uint64)])
+    runs = (sums[size:] - sums[:-size]) * powers(pow(base, -1, 1 << 64))[:len(words) - size + 1]
+    runs = (runs ^ (runs >> np.uint64(32))) * MIX
+    return runs ^ (runs >> np.uint64(29))
+
+
+def chosen_parts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the parts that stand for the passages of ``text``."""
+    words = word_hashes(text)
+    if len(words) < PASSAGE:
+        return np.empty(0, np.int64), np.empty(0, np.int32)
+    runs = run_hashes(words, PART)
+    near = np.lib.stride_tricks.sliding_window_view(runs, PASSAGE - PART + 1)
+    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    return runs[at].view(np.int64), at.astype(np.int32)
+
+
+def passages(text: str, parts: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
+    """(digest, start, end) of each passage with one of the ``parts``, given by their first words."""
+    words = word_hashes(text)
+    if len(words) < PASSAGE:
+        return
+    first = np.unique(parts[:, None] - np.arange(PASSAGE - PART + 1))
+    first = first[(first >= 0) & (first <= len(words) - PASSAGE)]
+    both = np.stack([run_hashes(words, PASSAGE, BASES[0])[first],
+                     run_hashes(words ^ (words >> np.uint64(31)), PASSAGE, BASES[1])[first]], axis=1).tobytes()
+    places = [m.span() for m in WORD.finditer(text)]
+    for k, at in enumerate(first.tolist()):
+        yield both[16 * k:16 * k + 16], places[at][0], places[at + PASSAGE - 1][1]
+
+
+def unit_table(docs: DataFrame, units) -> DataFrame:
+    """What ``units(text, parts)`` yields for each row of ``id, text, parts``: ``digest, id, start, end``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(d, k, n, a, b) for k, text in enumerate(batch.column("text"))
-                     for d, n, a, b in long_lines(text.as_py() or "", min_words)]
-            digest, row, number, start, end = zip(*found) if found else ((),) * 5
+            for k, (text, parts) in enumerate(zip(batch.column("text"), batch.column("parts"))):
+                if found := [*units(text.as_py() or "", parts)]:
+                    digest, start, end = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(digest, pa.binary()), batch.column("id").take(pa.array([k] * len(found))),
+                         pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                        names=["digest", "id", "start", "end"])
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(find, f"digest binary, id {id_type}, start int, end int")
+
+
+def repeated_parts(docs: DataFrame) -> DataFrame:
+    """The chosen parts of ``id, text`` that occur more than once: ``id, parts``, a list of first words."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [chosen_parts(t.as_py() or "") for t in batch.column("text")]
+            row = np.repeat(np.arange(len(found)), [len(at) for _, at in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digest, pa.binary()), batch.column("id").take(pa.array(row, pa.int32())),
-                 pa.array(number, pa.int32()), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                names=["digest", "id", "line", "start", "end"])
+                [pa.array(np.concatenate([np.empty(0, np.int64), *[h for h, _ in found]])),
+                 batch.column("id").take(pa.array(row)),
+                 pa.array(np.concatenate([np.empty(0, np.int32), *[at for _, at in found]]))],
+                names=["part", "id", "at"])
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(lines, f"digest binary, id {id_type}, line int, start int, end int")
+    parts = saved(docs.mapInArrow(choose, f"part long, id {id_type}, at int"), "parts")
+    again = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
+    return parts.join(again, "part").groupBy("id").agg(F.collect_set("at").alias("parts"))
 
 
-def repeated_lines(docs: DataFrame, id_column: str, text_column: str,
-                   min_words: int = MIN_WORDS) -> DataFrame:
-    """Every line to remove: ``id, line, start, end`` and ``keep_id``, where the line stays.
+def repeated_places(docs: DataFrame, id_column: str, text_column: str,
+                    min_words: int = MIN_WORDS) -> DataFrame:
+    """Every line and passage to remove: ``id, start, end`` and ``keep_id``, where it stays.
 
-    A null text has no lines, and rows without an id take no part. Rows that repeat an id count as
+    A null text has none, and rows without an id take no part. Rows that repeat an id count as
     one document. Offsets count characters. Counts are summed before they are shuffled, and the
     first places are joined back, so that a line in a third of all documents never meets in a task.
     """
-    lines = saved(line_table(docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text")), min_words), "lines")
-    first = lines.groupBy("digest").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return lines.join(first, "digest").where(
-        (F.col("id") != F.col("first.id")) | (F.col("line") != F.col("first.line"))).select(
-        "id", "line", "start", "end", F.col("first.id").alias("keep_id"))
+    docs = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    lines = unit_table(docs.withColumn("parts", F.lit(0)), lambda text, _: long_lines(text, min_words))
+    runs = unit_table(docs.join(repeated_parts(docs), "id"),
+                      lambda text, parts: passages(text, parts.values.to_numpy()))
+    units = saved(lines.union(runs), "units")
+    first = units.groupBy("digest").agg(
+        F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    same = F.col("id") == F.col("first.id")
+    # A passage that repeats itself at once, word by word, overlaps the place that stays.
+    return units.join(first, "digest").where(~same | (F.col("start") != F.col("first.start"))).select(
+        "id", F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start")).alias("start"),
+        "end", F.col("first.id").alias("keep_id"))
+
+
+def merged(places: list[dict]) -> list[dict]:
+    """``places`` in order and without overlaps; overlapping ones with the same ``keep_id`` become one."""
+    out: list[dict] = []
+    for p in sorted(places, key=lambda p: (p["start"], -p["end"])):
+        if out and p["start"] < (end := out[-1]["end"]):
+            if p["end"] <= end:
+                continue
+            if p["keep_id"] == out[-1]["keep_id"]:
+                out[-1]["end"] = p["end"]
+                continue
+            p["start"] = end
+        out.append(p)
+    return out
+
+
+def without(text: str, places: list[dict]) -> str:
+    """``text`` without ``places``. Lines of which nothing is left go with their line breaks."""
+    left, start, k = [], 0, 0
+    for line in text.split("\n"):
+        end, at, kept, cut = start + len(line), start, [], False
+        while k < len(places) and places[k]["start"] <= end:
+            cut = True
+            kept.append(text[at:max(at, places[k]["start"])])
+            at = min(end, max(at, places[k]["end"]))
+            if places[k]["end"] > end:
+                break
+            k += 1
+        kept.append(text[at:end])
+        if not cut:
+            left.append(line)
+        elif kept := [x.strip() for x in kept if x.strip()]:
+            left.append(" ".join(kept))
+        start = end + 1
+    return "\n".join(left)
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str, text_column: str,
                           min_words: int = MIN_WORDS) -> DataFrame:
-    """Each row's text without repeated lines: ``id_column, n_removed, removed, text_column``.
+    """Each row's text without repeated lines and passages: ``id_column, n_removed, removed, text_column``.
 
     ``removed`` lists the removed places in the original text as (start, end, keep_id), in order. A
     text that loses nothing is returned unchanged, null included.
     """
-    removed = saved(repeated_lines(docs, id_column, text_column, min_words).distinct().groupBy(
-        F.col("id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct(
-            "start", "end", "keep_id", "line"))).alias("_removed")), "removed-lines")
-
-    def without_removed(lines):
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed.line"))
-        return F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n")
-    joined = docs.select(id_column, text_column).join(
-        removed, F.col(id_column) == F.col("_id"), "left")
-    return joined.select(
-        id_column, F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),
-        F.coalesce(F.transform("_removed", lambda r: r.dropFields("line")),
-                   F.array()).alias("removed"),
-        F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(
-            let(F.split(text_column, "\n"), without_removed)).alias(text_column))
+    places = saved(repeated_places(docs, id_column, text_column, min_words).distinct().groupBy(
+        F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end", "keep_id")).alias("removed")),
+        "removed-places")
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed = [merged(p.as_py() or []) for p in batch.column("removed")]
+            texts = [without(t.as_py(), r) if r and t.is_valid else t.as_py()
+                     for t, r in zip(batch.column("text"), removed)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(removed, batch.column("removed").type), pa.array(texts, pa.string())],
+                names=["id", "removed", "text"])
+    joined = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+        places, F.col("id") == F.col("_id"), "left").select("id", "removed", "text")
+    return joined.mapInArrow(remove, joined.schema).select(
+        F.col("id").alias(id_column), F.size("removed").alias("n_removed"), "removed",
+        F.col("text").alias(text_column))
 
 
 def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All ``documents`` without lines that an earlier document, or the same one, already has."""
+    """All ``documents`` without lines and passages that an earlier document, or the same one, already has."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents"), "doc_id", "text")

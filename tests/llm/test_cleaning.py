@@ -153,3 +153,16 @@ def test_first_line_stays_and_others_go(docs):
     assert [texts[2][r["start"]:r["end"]] for r in rows[2]["removed"]] == [long, long]
     assert {r["keep_id"] for k in (1, 2) for r in rows[k]["removed"]} == {0}
     assert line_dedup.remove_repeated_lines(docs([]), "doc_id", "text").count() == 0
+
+
+def test_repeated_passages_go_however_they_are_wrapped(docs):
+    words = [f"w{k}" for k in range(70)]
+    table = "\n".join(" ".join(str(row * k) for k in range(1, 25)) for row in (3, 5, 7))
+    wrapped = "\n".join(" ".join(words[k:k + 7]) for k in range(0, 70, 7))
+    texts = ["start " + " ".join(words) + " end", f"own words\n{wrapped}\nmore of it", " ".join(["ha"] * 120),
+             table, "x " + " ".join(words[:49]) + " y", f"one {' '.join(words[5:60])} two"]
+    rows = {r["doc_id"]: r for r in
+            line_dedup.remove_repeated_lines(docs(texts), "doc_id", "text").collect()}
+    assert [rows[k]["text"] for k in range(6)] == [
+        texts[0], "own words\nmore of it", " ".join(["ha"] * 50), table, texts[4], "one two"]
+    assert [texts[1][r["start"]:r["end"]] for r in rows[1]["removed"]] == [wrapped]
