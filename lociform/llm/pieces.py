@@ -2,8 +2,9 @@
 
 Encoding merges neighbouring pieces of a word, best score first, as the model was trained to. With
 dropout, a merge is skipped when its turn comes if a keyed hash says so. The hash depends on the
-seed, the text's variant, the word and the place of the merge, so a run can be repeated exactly on
-any cluster, while different documents see different segmentations of the same words.
+seed, the document, the word's position in it and the merge's turn, so a run can be repeated exactly
+on any cluster, while each occurrence of a word is segmented anew. What a word becomes when certain
+turns are skipped is the same everywhere, and is worked out once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,10 +26,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 DROPOUT = 0.1
 SEED = 17
-#: A document uses one of so many ways to segment each word.
-VARIANTS = 8
-#: Segmented words that a worker keeps before it starts anew.
-KEPT_WORDS = 200_000
+#: Segmentations that a worker keeps before it starts anew.
+KEPT_WORDS = 800_000
+#: A word of n characters has at most 3 (n - 1) turns; up to this length they fit into 63 bits.
+SHORT, TURNS = 22, 63
+#: Characters that are encoded together.
+CHARS_AT_ONCE = 1 << 20
 
 #: A word with the spaces before it.
 WORD = re.compile(r" *[^ ]+| +")
@@ -60,46 +62,70 @@ class PieceEncoder:
                         for cut in range(1, len(t)) if t[:cut] in usual and t[cut:] in usual)
         self.pairs, self.ranks, self.merged = (np.array(x) for x in zip(*merges))
         self.limit, self.seed = np.uint64(min(dropout * 2.0 ** 64, 2.0 ** 64 - 2048)), seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        #: The turns and the pieces of a word, by the word and the bits of its skipped turns.
+        self.known: dict[tuple[str, int], tuple[int, bytes]] = {}
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
         """The piece ids of ``text``. A text gets a space in front, as the model expects."""
-        if not text:
-            return np.empty(0, np.int32)
-        words = WORD.findall(" " + text) if "  " in text or text[0] == " " or text[-1] == " " else (
-            [" " + w for w in text.split(" ")])
-        known = self.known[variant]
-        if unseen := set(words).difference(known):
-            if len(known) > KEPT_WORDS:
-                known, unseen = {}, set(words)
-                self.known[variant] = known
-            self._learn(list(unseen), variant)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
-
-    def learn(self, texts: list[str], variant: int) -> None:
-        """Segment the new words of many texts together, which is faster than text by text."""
-        words = {" " + w for text in texts if "  " not in text for w in text.split(" ")}
-        if len(self.known[variant]) > KEPT_WORDS:
-            self.known[variant] = {}
-        self._learn(list(words.difference(self.known[variant])), variant)
-
-    def _learn(self, words: list[str], variant: int) -> None:
+        return self.encode_all([text], np.array([key], np.int64))[0]
+
+    def encode_all(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
+        """The piece ids of many texts, each with the key of its document."""
+        split = [[] if not t else WORD.findall(" " + t) if "  " in t or t[0] == " " or t[-1] == " " else
+                 [" " + w for w in t.split(" ")] for t in texts]
+        words = [w for part in split for w in part]
+        sizes = [len(part) for part in split]
+        place = np.concatenate([np.empty(0, np.uint64), *[np.arange(1, n + 1, dtype=np.uint64) for n in sizes]])
+        keys = (np.repeat(keys.view(np.uint64), sizes) ^ (place * MIX)) * MIX + np.uint64(self.seed)
+        skips = np.zeros(len(words), np.uint64)
+        for turn in range(TURNS if self.limit else 0):
+            skips |= self._skipped(keys, turn).astype(np.uint64) << np.uint64(turn)
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        known, bits, taken = self.known, skips.tolist(), [0] * len(words)
+        out: list[bytes] = [b""] * len(words)
+        long = [k for k, w in enumerate(words) if len(w) > SHORT]
+        for k, (_, ids) in zip(long, self._grouped([words[k] for k in long], keys[long], None)):
+            out[k] = ids
+        left = [k for k, w in enumerate(words) if len(w) <= SHORT]
+        while left:
+            new = list({(words[k], taken[k]) for k in left}.difference(known))
+            known.update(zip(new, self._grouped([w for w, _ in new], None, np.array([t for _, t in new], np.uint64))))
+            later = []
+            for k in left:
+                turns, out[k] = known[words[k], taken[k]]
+                if more := bits[k] & ((1 << turns) - 1) & ~taken[k]:
+                    taken[k] |= more & -more  # the next skipped turn changes all that follow
+                    later.append(k)
+            left = later
+        ends = np.cumsum([0, *sizes]).tolist()
+        return [np.frombuffer(b"".join(out[a:b]), np.int32) for a, b in zip(ends, ends[1:])]
+
+    def _grouped(self, words: list[str], keys: np.ndarray | None,
+                 skips: np.ndarray | None) -> list[tuple[int, bytes]]:
         """Segment words in groups of similar length."""
-        words.sort(key=len)
+        order = sorted(range(len(words)), key=lambda k: len(words[k]))
+        out: list[tuple[int, bytes]] = [(0, b"")] * len(words)
         at = 0
-        while at < len(words):
-            size = len(words[at])
+        while at < len(order):
+            size = len(words[order[at]])
             end = at + 1
-            while end < len(words) and len(words[end]) <= size + 2 and (end - at) * size < 1 << 20:
+            while end < len(order) and len(words[order[end]]) <= size + 2 and (end - at) * size < 1 << 20:
                 end += 1
-            self.known[variant].update(zip(words[at:end], self._segment(words[at:end], variant)))
+            group = order[at:end]
+            done = self._segment([words[k] for k in group], *(x if x is None else x[group] for x in (keys, skips)))
+            for k, result in zip(group, done):
+                out[k] = result
             at = end
+        return out
 
-    def _segment(self, words: list[str], variant: int) -> list[bytes]:
+    def _segment(self, words: list[str], keys: np.ndarray | None,
+                 skips: np.ndarray | None) -> list[tuple[int, bytes]]:
         """Merge the characters of all words; a step takes each word's next merge from its agenda.
 
         A row of ``ids`` holds a word's pieces so far, and ``agenda`` the rank of merging each with
-        the next. A skipped merge leaves the agenda; it can come back only as another merge.
+        the next. A skipped merge leaves the agenda; it can come back only as another merge. Which
+        turns are skipped follows from the bits of ``skips``, or else from ``keys``.
         """
         n, width = len(words), max(map(len, words)) + 1
         ids = np.full((n, width), END, np.int64)
@@ -110,8 +136,7 @@ class PieceEncoder:
         starts = np.tile(np.arange(width), (n, 1))
         agenda = np.full((n, width), NEVER)
         agenda[:, :-1] = self._merge(ids[:, :-1], ids[:, 1:])[0]
-        keys = np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace"), self.seed * VARIANTS + variant)
-                         for w in words], np.uint64)
+        drawn, turn, turns = (keys if skips is None else skips), 0, np.zeros(n, np.int64)
         out = ids.copy(), starts.copy()
         active = np.arange(n)
         while len(active):
@@ -120,13 +145,15 @@ class PieceEncoder:
             going = agenda[rows, best] < NEVER
             if not going.all():
                 out[0][active[~going]], out[1][active[~going]] = ids[~going], starts[~going]
-                ids, starts, agenda, keys, active, best = (
-                    x[going] for x in (ids, starts, agenda, keys, active, best))
+                turns[active[~going]] = turn
+                ids, starts, agenda, drawn, active, best = (
+                    x[going] for x in (ids, starts, agenda, drawn, active, best))
                 rows = rows[:len(active)]
                 if not len(active):
                     break
-            stop = starts[rows, np.minimum(best + 2, width - 1)]
-            skip = self._skipped(keys, starts[rows, best], starts[rows, best + 1], stop)
+            skip = self._skipped(drawn, turn) if skips is None else (
+                drawn >> np.uint64(min(turn, TURNS)) & np.uint64(1)).astype(bool)
+            turn += 1
             agenda[rows[skip], best[skip]] = NEVER
             do, at = rows[~skip], best[~skip]
             if len(do):
@@ -138,7 +165,7 @@ class PieceEncoder:
                 agenda[do, at] = self._merge(ids[do, at], ids[do, np.minimum(at + 1, width - 1)])[0]
                 left = do[at > 0], at[at > 0]
                 agenda[left[0], left[1] - 1] = self._merge(ids[left[0], left[1] - 1], ids[left])[0]
-        return self._as_bytes(words, *out)
+        return list(zip(turns.tolist(), self._as_bytes(words, *out)))
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank and the result of merging pieces; ``NEVER`` for pairs that don't merge."""
@@ -147,10 +174,8 @@ class PieceEncoder:
         fits = (self.pairs[at] == pair) & (left >= 0) & (right >= 0)
         return np.where(fits, self.ranks[at], NEVER), self.merged[at]
 
-    def _skipped(self, keys: np.ndarray, left: np.ndarray, middle: np.ndarray,
-                 right: np.ndarray) -> np.ndarray:
-        place = ((left << 42) ^ (middle << 21) ^ right).astype(np.uint64)
-        x = (keys ^ place * MIX) * MIX
+    def _skipped(self, keys: np.ndarray, turn: int) -> np.ndarray:
+        x = (keys ^ np.uint64((turn + 1) * int(MIX) & (1 << 64) - 1)) * MIX
         x = (x ^ (x >> np.uint64(32))) * MIX
         return (x ^ (x >> np.uint64(29))) < self.limit
 
@@ -191,27 +216,29 @@ def piece_encoder(path: str, dropout: float, seed: int) -> PieceEncoder:
 
 def encode_texts(docs: DataFrame, id_column: str, text_column: str, model: str,
                  dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
-    """Encode every row: ``id_column, variant, ids``.
+    """Encode every row: ``id_column, ids``.
 
-    A null text has null ids, an empty one has none. The variant follows from the id, so repeated
-    rows are encoded alike; without an id it is that of a null. Other columns are not read.
+    A null text has null ids, an empty one has none. Dropout follows from the id, so repeated rows
+    are encoded alike; rows without an id share one key. Other columns are not read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model, dropout, seed)
         for batch in batches:
-            texts, variants = batch.column("text").to_pylist(), batch.column("variant").to_pylist()
-            for variant in set(variants):
-                encoder.learn([t for t, v in zip(texts, variants) if t and v == variant], variant)
-            ids = [None if t is None else encoder.encode(t, v) for t, v in zip(texts, variants)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("variant"), pa.array(ids, pa.list_(pa.int32()))],
-                names=["id", "variant", "ids"])
-    variant = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(VARIANTS)).cast("int")
-    rows = docs.select(F.col(id_column).alias("id"), variant.alias("variant"),
+            texts, keys = batch.column("text").to_pylist(), batch.column("key").to_numpy()
+            ids, at = [], 0
+            while at < len(texts):
+                end, size = at, 0
+                while end < len(texts) and size < CHARS_AT_ONCE:
+                    size, end = size + len(texts[end] or ""), end + 1
+                ids += encoder.encode_all([t or "" for t in texts[at:end]], keys[at:end])
+                at = end
+            ids = [None if t is None else x for t, x in zip(texts, ids)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.list_(pa.int32()))],
+                                             names=["id", "ids"])
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.lit(seed), F.col(id_column)).alias("key"),
                        F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {id_type}, variant int, ids array<int>"
-                           ).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_column)
 
 
 def decode_texts(encoded: DataFrame, id_column: str, ids_column: str, model: str) -> DataFrame:
@@ -229,7 +256,7 @@ def decode_texts(encoded: DataFrame, id_column: str, ids_column: str, model: str
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of all ``documents`` with merge-dropout: ``doc_id, variant, n_pieces, ids``."""
+    """Piece ids of all ``documents`` with merge-dropout: ``doc_id, n_pieces, ids``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     encoded = encode_texts(read_table(spark, tables_dir, "documents"), "doc_id", "text", model)
-    return encoded.select("doc_id", "variant", F.size("ids").alias("n_pieces"), "ids")
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids")

@@ -40,6 +40,18 @@ def test_dropout_varies_and_decodes_to_the_text(docs, model):
     assert [again[k] for k in range(len(texts))] == texts
 
 
+def test_each_occurrence_of_a_word_is_segmented_anew(model):
+    encoder, whole = pieces.PieceEncoder(model, 0.1, 1), pieces.PieceEncoder(model, 0.0, 1)
+    for word in ("the", "unbelievable", "internationalisationofsegmentations"):
+        encoded = encoder.encode_all([" ".join([word] * 500)] * 2, np.array([1, 2]))
+        assert encoded[0].tolist() != encoded[1].tolist()
+        assert encoder.encode(" ".join([word] * 500), 2).tolist() == encoded[1].tolist()
+        for ids in encoded:
+            starts = [k for k, x in enumerate(ids) if encoder.texts[x].startswith(pieces.SPACE)]
+            ways = [tuple(ids[a:b]) for a, b in zip(starts, [*starts[1:], len(ids)])]
+            assert len(ways) == 500 and len(set(ways)) > 1 and tuple(whole.encode(word)) in ways[:250]
+
+
 def test_language_models_predict_held_out_texts(docs, spark):
     rng = random.Random(2)
     words = {"en": "the of and that with have this from they".split(), "de": "der und nicht auch über sich eine".split()}
