@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -26,9 +27,9 @@ from lociform.llm.common import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of text that are scanned together; a longer text is scanned alone.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 20
 #: Pieces whose tokens a worker keeps, and the longest piece that it keeps.
-KEPT_PIECES, KEPT_BYTES = 1_000_000, 64
+KEPT_PIECES, KEPT_BYTES = 300_000, 64
 #: The rank of two neighbours that form no token.
 NO_TOKEN = 1 << 40
 
@@ -144,7 +145,8 @@ class ByteEncoder:
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.binary())
         self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.known: dict[bytes, list[int]] = {}
+        #: The ids of pieces, as bytes.
+        self.known: dict[bytes, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the two neighbours that form the token of lowest rank, leftmost first, while there are any."""
@@ -205,7 +207,9 @@ class ByteEncoder:
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)])
         distinct = pieces.dictionary_encode()
-        merged = pa.array(map(self._merged, distinct.dictionary.to_pylist()), pa.list_(pa.int32()))
+        found = [self._merged(piece) for piece in distinct.dictionary.to_pylist()]
+        merged = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32) // 4,
+                                          pa.array(np.frombuffer(b"".join(found), np.int32)))
         tokens = merged.take(distinct.indices)
         ids = tokens.flatten().to_numpy()
         firsts = np.concatenate([[0], np.cumsum(pc.list_value_length(tokens).to_numpy(), dtype=np.int64)])
@@ -215,10 +219,10 @@ class ByteEncoder:
             [pa.ListArray.from_arrays(rows.astype(np.int32), pa.array(values, pa.int32()))
              for values in (ids, offsets.astype(np.int32))], names=["ids", "offsets"], mask=texts.is_null())
 
-    def _merged(self, piece: bytes) -> list[int]:
+    def _merged(self, piece: bytes) -> bytes:
         ids = self.known.get(piece)
         if ids is None:
-            ids = self.merge(piece)
+            ids = array("i", self.merge(piece)).tobytes()
             if len(piece) <= KEPT_BYTES:
                 if len(self.known) >= KEPT_PIECES:
                     self.known.clear()
