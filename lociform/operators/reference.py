@@ -140,13 +140,18 @@ def align_long_references(df: DataFrame, ext: DataFrame, seq: str, pos: str, ref
     return left_align(tiled, seq, pos, ref, alt)
 
 
-def _leading_matches(u: Column, n: Column, m: Column, limit: Column) -> Column:
-    """How many steps j = 1..limit in a row have ``u[n-m-j+1] == u[n-j+1]`` (1-based)."""
-    fails = F.transform(F.sequence(F.lit(1), F.greatest(limit, F.lit(1))),
-                        lambda j: F.substring(u, (n - m - j + 1).cast("int"), 1)
-                        != F.substring(u, (n - j + 1).cast("int"), 1))
-    first = F.array_position(fails, True)
-    return F.when(limit <= 0, F.lit(0)).when(first == 0, limit).otherwise(first - 1)
+def _leading_matches(u: Column, n: Column, m: Column, limit: Column, flank: int) -> Column:
+    """How many steps j = 1..limit in a row have ``u[n-m-j+1] == u[n-j+1]`` (1-based).
+
+    That is the longest common suffix of ``u`` with and without its last ``m`` characters. Halving steps
+    find it with about ten comparisons for a flank of 1,000.
+    """
+    def longer(k, step):
+        same = F.substring(u, (n - m - k - step + 1).cast("int"), step) == F.substring(
+            u, (n - k - step + 1).cast("int"), step)
+        return F.when((k + step <= limit) & same, k + step).otherwise(k)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(flank.bit_length()))])
+    return F.aggregate(steps, F.lit(0), longer)
 
 
 def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
@@ -156,7 +161,7 @@ def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
     Needs the record's extended tile attached (``g_start, g_bases``).  Shifting
     an indel of sequence X one base left is valid when the base before it
     equals X's last base; repeated, that is a periodicity test on the left
-    flank followed by X, done with one array scan.  Every intermediate is bound
+    flank followed by X.  Every intermediate is bound
     once with ``let``.
     """
 
@@ -195,7 +200,7 @@ def left_aligned(ref: Column, alt: Column, pos: Column, status: Column,
         n = ll + m
         indel = (y["is_del"] | y["is_ins"]) & u.isNotNull() & (y["st"] != "unchecked")
         limit = F.when(at - ll == 0, ll - 1).otherwise(ll)
-        k = F.when(indel, _leading_matches(u, n, m, limit))
+        k = F.when(indel, _leading_matches(u, n, m, limit.cast("int"), flank))
         return let(F.struct(y["r"].alias("r"), y["a"].alias("a"), y["q"].alias("q"),
                             y["st"].alias("st"), at.alias("at"), y["xd"].alias("xd"),
                             y["xi"].alias("xi"), y["after"].alias("after"), y["is_del"].alias("is_del"),

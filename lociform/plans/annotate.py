@@ -96,7 +96,7 @@ WITH k AS ({SAMPLE_ALLELES_SQL})
 SELECT k.file, k.line_no, k.allele_index, k._seq, k._pos, k._del, k._ins,
        e.exon_id, e.transcript, e.gene, e.exon_number, e.strand
 FROM k LEFT JOIN exons e
-  ON k.ok AND e._seq = k._seq AND k._pos < e."end" AND e.start < k._pos + greatest(k._del, 1)
+  ON k.ok AND e._seq = k._seq AND e.start < e."end" AND k._pos < e."end" AND e.start < k._pos + greatest(k._del, 1)
 """
 
 
@@ -132,32 +132,36 @@ REGION_BIN = 1 << 16
 
 
 def annotate_by_region(alleles: DataFrame, regions: DataFrame, columns: Sequence[str],
-                       bin_size: int = REGION_BIN, id_cols: Sequence[str] = ALLELE_ID) -> DataFrame:
+                       bin_size: int = REGION_BIN) -> DataFrame:
     """One row per (allele, overlapping region); alleles overlapping none keep one null row.
 
-    An allele covers ``[_pos, _pos + max(_del, 1))``; a region ``[_start,
-    _end)``.  Both are cut into bins and equi-joined on ``(_seq, bin)`` with
-    the overlap test; a pair is kept only in the first bin both share, so it
-    appears once.  The region side is broadcast when its binned size is
-    within the checked limit.  ``id_cols`` identify an allele (unique per row).
+    An allele covers ``[_pos, _pos + max(_del, 1))``; a region ``[_start, _end)``, which matches nothing
+    if it is empty. Both are cut into bins and equi-joined on ``(_seq, bin)``. A pair counts in the first
+    bin that both share. An allele within one bin is settled by its one join; the few that reach further
+    are first cut at the bins and put together again. The regions are broadcast when their binned size is
+    within the checked limit.
     """
-    a = (alleles.withColumn("_aid", F.struct(*[F.col(c) for c in id_cols]))
-         .withColumn("_aend", F.col("_pos") + F.greatest(F.col("_del"), F.lit(1))))
-    ab = a.select("_aid", F.col("_seq").alias("_aseq"), F.col("_pos").alias("_as"), "_aend",
-                  F.explode(bins_of(F.col("_pos"), F.col("_aend"), bin_size)).alias("_bin"))
-    rb = regions.select(F.col("_seq").alias("_rseq"), "_start", "_end", *columns,
-                        F.explode(bins_of(F.col("_start"), F.col("_end"), bin_size)).alias("_rbin"))
-    rb = maybe_broadcast(rb)
-    first_bin = F.floor(F.greatest(F.col("_as"), F.col("_start")) / bin_size)
-    pairs = (ab.join(rb, (F.col("_aseq") == F.col("_rseq")) & (F.col("_bin") == F.col("_rbin"))
-                     & (F.col("_as") < F.col("_end")) & (F.col("_start") < F.col("_aend")))
-             .filter(F.col("_bin") == first_bin)
-             .select("_aid", *columns))
-    hit = a.join(pairs, "_aid")
-    miss = a.join(pairs.select("_aid"), "_aid", "left_anti")
-    for c, t in regions.select(*columns).dtypes:
-        miss = miss.withColumn(c, F.lit(None).cast(t))
-    return hit.unionByName(miss).drop("_aid", "_aend")
+    end = F.col("_pos") + F.greatest(F.col("_del"), F.lit(1))
+    regions = regions.filter(F.col("_end") > F.col("_start"))
+    binned = maybe_broadcast(regions.select(
+        F.col("_seq").alias("_rseq"), "_start", "_end", *columns,
+        F.explode(bins_of(F.col("_start"), F.col("_end"), bin_size)).alias("_rbin")))
+    rows = alleles.withColumns({"_bins": bins_of(F.col("_pos"), end, bin_size), "_aend": end})
+    near, far = F.coalesce(F.size("_bins"), F.lit(1)) <= 1, F.size("_bins") > 1
+
+    def overlapping(df: DataFrame, how: str) -> DataFrame:
+        first_bin = F.floor(F.greatest(F.col("_pos"), F.col("_start")) / bin_size)
+        return df.join(binned, (F.col("_seq") == F.col("_rseq")) & (F.col("_bin") == F.col("_rbin"))
+                       & (F.col("_pos") < F.col("_end")) & (F.col("_start") < F.col("_aend"))
+                       & (F.col("_bin") == first_bin), how)
+
+    out = overlapping(rows.filter(near).withColumn("_bin", F.get("_bins", 0)), "left").select(*alleles.columns, *columns)
+    hit = F.struct(*columns)
+    wide = rows.filter(far).withColumn("_row", F.monotonically_increasing_id())
+    wide = overlapping(wide.withColumn("_bin", F.explode("_bins")), "left").groupBy("_row", *alleles.columns).agg(
+        F.collect_list(F.when(F.col("_rseq").isNotNull(), hit)).alias("_hits"))
+    wide = wide.select(*alleles.columns, F.explode_outer("_hits").alias("_hit"))
+    return out.unionByName(wide.select(*alleles.columns, *[F.col("_hit")[c].alias(c) for c in columns]))
 
 
 EXON_COLUMNS = ["exon_id", "transcript", "gene", "exon_number", "strand"]

@@ -9,7 +9,8 @@ from lociform.functions.keys import KEY_COLUMNS
 from lociform.operators.dedup import keep_first
 from lociform.session import load_table, new_output_dir
 from lociform.sinks.database import open_database, read_manifest, verify_manifest
-from lociform.sinks.export import export_tsv, restage_text
+from lociform.sinks.export import export_tsv
+from lociform.sinks.text_files import write_text_files
 from lociform.sources.lines import read_text_lines
 from lociform.sources.vcf import file_dates, info_definitions
 
@@ -68,11 +69,11 @@ def vcf_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restage_score_files(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Rewrite every score file as bzip2 text and report what re-reading the files gives."""
+    """Rewrite every score file as one bzip2 file and report what re-reading the files gives."""
     lines = load_table(spark, tables_dir, "score_lines")
     path = f"{out_dir or new_output_dir(spark, 'restaged')}/text"
-    restage_text(lines, path)
-    back = read_text_lines(spark, path, name_folder="file")
+    write_text_files(lines, path, "bzip2")
+    back = read_text_lines(spark, path).withColumn("file", F.regexp_replace("file", r"\.bz2$", ""))
     return (back.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"),
                                      F.sum(F.length("line")).cast("long").alias("n_chars")))
 

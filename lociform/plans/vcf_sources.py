@@ -18,6 +18,7 @@ from lociform.functions.stats import masked_allele_balance, null_empty_histogram
 from lociform.functions.text import strip_commas
 from lociform.operators.columns import SPEC_TYPES
 from lociform.operators.dedup import first_per_id, keep_first
+from lociform.operators.joins import maybe_broadcast
 from lociform.plans.common import (INPUT_ORDER, KEYED_DATABASE_SQL, ORDER, BuildResult, key_records, read_back,
                                    run_build, split_valid, unique_by_key)
 from lociform.session import load_table, stored
@@ -244,8 +245,8 @@ def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     Each step writes its keyed rows and rejects
     atomically under ``<out>/staging/step=<digest of its input>``; a run
     restarted in the same ``out_dir`` skips steps already committed, so no
-    finished shard is redone or doubled, and steps of another input are never
-    read.  The staged rows are then merged by key (first row in input order wins)
+    finished shard is redone or doubled, and rows and rejects of another input
+    are never read.  The staged rows are then merged by key (first row in input order wins)
     into one database per cohort.  ``<out>/state`` tells a finished database from
     one whose write was stopped, which a restart replaces.
     """
@@ -262,12 +263,12 @@ def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     steps = shard_steps(lines, lines_per_step or STEP_LINES_PER_CORE * spark.sparkContext.defaultParallelism)
     for digest, shards in steps.items():
         step = f"step={digest}"
-        if fs.exists(f"{out}/staging/{step}/_SUCCESS") and fs.exists(f"{out}/rejects/{step}/_SUCCESS"):
+        if fs.exists(f"{out}/staging/{step}/_SUCCESS") and fs.exists(f"{out}/staging-rejects/{step}/_SUCCESS"):
             continue
         part = lines.filter(F.col("file").isin(shards)) if len(steps) > 1 else lines
         keyed, rejects = popv4_rows(part)
         staged = keep_first(keyed.select(*POPV4_COLUMNS, *ORDER), ["cohort", *KEY_COLUMNS], ORDER)
-        rejects.write.mode("overwrite").parquet(f"{out}/rejects/{step}")
+        rejects.write.mode("overwrite").parquet(f"{out}/staging-rejects/{step}")
         staged.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/staging/{step}")
     staged_all = spark.read.parquet(*[f"{out}/staging/step={digest}" for digest in steps])
     if len(steps) > 1:
@@ -279,6 +280,8 @@ def build_popv4_db(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     fs.write_text(state, "writing")
     roots = write_database(merged, f"{out}/database", info, group=["cohort"],
                            overwrite=overwrite or stopped)
+    spark.read.parquet(*[f"{out}/staging-rejects/step={digest}" for digest in steps]).write.mode(
+        "overwrite").parquet(f"{out}/rejects")
     fs.write_text(state, "finished")
     result = BuildResult(f"{out}/database", roots, f"{out}/rejects", merged.schema)
     return read_back(spark, result, POPV4_COLUMNS, group=["cohort"])
@@ -410,10 +413,11 @@ def header_descriptions(lines: DataFrame, keys: Sequence[str]) -> dict[str, str]
     return {r["info_id"]: r["text"] for r in found}
 
 
-def import_vcf(lines: DataFrame, fields: Sequence[str], keep_id: bool,
+def import_vcf(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("ID",),
                upper: bool = True) -> tuple[DataFrame, DataFrame]:
     """Any VCF to keyed rows: ``fields`` are ``KEY[:TYPE]``; types default to the header's.
 
+    ``keep`` names columns besides INFO (``ID``, ``FILTER``).
     Per-allele lists are cut by each file's own header. A column has one type, the first declared.
     """
     names = [spec.partition(":")[0] for spec in fields]
@@ -428,9 +432,9 @@ def import_vcf(lines: DataFrame, fields: Sequence[str], keep_id: bool,
         flag = spark_type == "boolean"
         infos.append(InfoField(key, "0" if flag else ".", "boolean" if flag else "string"))
         types[key] = spark_type
-    keep = ["ID"] if keep_id else []
     rows, rejects = vcf_allele_rows(lines, infos, keep=keep)
-    rows = rows.join(header_numbers(lines, names), "file", "left")
+    numbers = stored(header_numbers(lines, names), "header-numbers")  # small, so the rows stay where they are
+    rows = rows.join(maybe_broadcast(numbers), "file", "left")
     for key, spark_type in types.items():
         if spark_type != "boolean":
             number = F.try_element_at("_numbers", F.lit(key))
@@ -449,29 +453,29 @@ def _spec_type(name: str) -> str:
 
 def import_vcf_db(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                   table: str = "clinical_vcf", file_regex: str = ".*",
-                  fields: Sequence[str] = ("CLNSIG", "CLNREVSTAT"), keep_id: bool = True,
+                  fields: Sequence[str] = ("CLNSIG", "CLNREVSTAT"), keep: Sequence[str] = ("ID",),
                   genome: str = "hg38", name: str = "imported_vcf",
                   overwrite: bool = False) -> DataFrame:
-    """Turn any VCF into a keyed database keeping chosen INFO fields (and the ID)."""
+    """Turn any VCF into a keyed database keeping chosen INFO fields (and columns such as the ID)."""
     lines = select_files(load_table(spark, tables_dir, table), file_regex)
-    return _import_lines(spark, lines, out_dir, fields, keep_id, genome, name, overwrite)
+    return _import_lines(spark, lines, out_dir, fields, keep, genome, name, overwrite)
 
 
 def import_vcf_files(spark: SparkSession, path: str, out_dir: str | None = None,
-                     fields: Sequence[str] = (), keep_id: bool = True, genome: str = "hg38",
+                     fields: Sequence[str] = (), keep: Sequence[str] = ("ID",), genome: str = "hg38",
                      name: str = "imported_vcf", overwrite: bool = False) -> DataFrame:
     """Turn the VCF files at ``path`` (a file, a folder or a pattern) into a keyed database.
 
-    Files may be plain text, ``.vcf.gz`` or ``.vcf.bz2``. Their lines are stored once in the work folder,
-    because a gzip file can't be split and the import reads headers and records separately.
+    Files may be plain text, ``.vcf.gz``, ``.vcf.bgz`` or ``.vcf.bz2``, and each is read by its own header.
+    Their lines are stored once in the work folder, because the import reads headers and records separately.
     """
     lines = stored(read_text_lines(spark, path), "vcf-lines")
-    return _import_lines(spark, lines, out_dir, fields, keep_id, genome, name, overwrite)
+    return _import_lines(spark, lines, out_dir, fields, keep, genome, name, overwrite)
 
 
 def _import_lines(spark: SparkSession, lines: DataFrame, out_dir: str | None, fields: Sequence[str],
-                  keep_id: bool, genome: str, name: str, overwrite: bool) -> DataFrame:
-    db, rejects = import_vcf(lines, fields, keep_id)
+                  keep: Sequence[str], genome: str, name: str, overwrite: bool) -> DataFrame:
+    db, rejects = import_vcf(lines, fields, keep)
     info = DatabaseInfo(name=name, version="0.0.1", genome=genome)
     result = run_build(spark, db, rejects, info, out_dir, name, overwrite=overwrite)
     return read_back(spark, result, db.columns)

@@ -130,19 +130,14 @@ def file_inventory(spark: SparkSession, root: str, known: Sequence[dict] = ()) -
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.parquet").load(root).select("path"))
 
-    # Defined inside so that it is shipped to executors by value.
     def hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.parquet as pq
         import xxhash
-        from pyarrow import fs as pafs
 
         for b in batches:
             out = []
             for path in b["path"]:
-                if path.startswith("file:"):
-                    fs, p = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-                else:  # Arrow knows Hadoop's s3a as s3
-                    fs, p = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+                fs, p = files.arrow_path(path)
                 h = xxhash.xxh32(seed=0)
                 size = 0
                 with fs.open_input_stream(p) as f:

@@ -1,55 +1,52 @@
-"""Export a database as tab-separated text, and restage text files as bzip2."""
+"""Export tables as tab-separated text and as VCF."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lociform.sinks.text_files import write_text_files
+
 
 class UnexportableValueError(ValueError):
     """A value holds a tab or a line break, which plain TSV cannot carry."""
 
 
-def to_tsv_lines(df: DataFrame) -> DataFrame:
-    """One text column ``value``: the row's fields joined by tabs, null as an empty field."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    return df.select(F.concat_ws("\t", *fields).alias("value"))
-
-
-def export_tsv(df: DataFrame, path: str, compression: str | None = None,
-               single_file: bool = True) -> None:
-    """Write ``df`` as TSV with a header line, no quoting and no index column.
+def export_tsv(df: DataFrame, folder: str, compression: str | None = None, name: str = "table.tsv") -> None:
+    """Write ``df`` to the file ``name`` in ``folder``: a header line, then one line per row.
 
-    A tab or newline inside a value is an error (checked before writing).  With
-    ``single_file`` the text goes to one file, written by one task after the
-    header; otherwise every task writes its own part and the header is its own
-    first part.
+    Null is an empty field. There is no quoting, so a tab or newline inside a value is an error, which is
+    checked before writing. Tasks format and compress the rows; the header is first by its line number.
     """
     bad = F.lit(False)
     for c in df.columns:
         bad = bad | F.coalesce(F.col(c).cast("string").rlike("[\t\r\n]"), F.lit(False))
     if not df.filter(bad).isEmpty():
         raise UnexportableValueError("a value holds a tab or a line break")
-    spark = df.sparkSession
-    header = spark.createDataFrame([("\t".join(df.columns),)], "value string")
-    body = to_tsv_lines(df)
-    text = header.unionByName(body)
-    if single_file:
-        text = text.coalesce(1)
-    writer = text.write.mode("errorifexists")
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(path)
-
-
-def restage_text(lines: DataFrame, path: str, compression: str = "bzip2") -> None:
-    """Write every file of a line table as one compressed text file, lines in order.
-
-    Lines are shuffled by file and sorted by line number inside each task, and
-    the writer puts each file under ``<path>/file=<name>/``.  Lines are written
-    exactly as stored; each gets a newline.
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    body = df.select((F.monotonically_increasing_id() + 1).alias("line_no"), F.concat_ws("\t", *fields).alias("line"))
+    header = df.sparkSession.createDataFrame([(0, "\t".join(df.columns))], "line_no long, line string")
+    write_text_files(header.union(body).withColumn("file", F.lit(name)), folder, compression)
+
+
+def export_vcf(records: DataFrame, contigs: Sequence[tuple[str, int]], definitions: Sequence[str], folder: str,
+               compression: str | None = None, name: str = "records.vcf") -> None:
+    """Write ``chr, pos, ref, alt, info`` as one VCF file, sorted by contig and position.
+
+    ``contigs`` are (name, length) in the order they shall have; ``definitions`` are the ``##INFO`` lines.
+    A null ``info`` and an ``alt`` that equals ``ref`` are written as ``.``.
     """
-    (lines.repartition("file").sortWithinPartitions("file", "line_no")
-     .select("file", F.col("line").alias("value"))
-     .write.mode("errorifexists").option("compression", compression)
-     .partitionBy("file").text(path))
+    head = ["##fileformat=VCFv4.2", *[f"##contig=<ID={c},length={n}>" for c, n in contigs], *definitions,
+            "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO"]
+    spark = records.sparkSession
+    places = spark.createDataFrame([(c, k << 32) for k, (c, _) in enumerate(contigs)], "chr string, place long")
+    dot = F.lit(".")
+    body = records.join(F.broadcast(places), "chr").select(
+        (F.col("place") + F.col("pos")).alias("line_no"),
+        F.concat_ws("\t", "chr", F.col("pos").cast("string"), dot, "ref",
+                    F.when(F.col("alt") == F.col("ref"), dot).otherwise(F.col("alt")), dot, dot,
+                    F.coalesce("info", dot)).alias("line"))
+    header = spark.createDataFrame([(k - len(head), line) for k, line in enumerate(head)], "line_no long, line string")
+    write_text_files(header.union(body).withColumn("file", F.lit(name)), folder, compression)

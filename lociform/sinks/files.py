@@ -1,10 +1,20 @@
-"""Small files (manifests, states) on any file system that Spark can reach."""
+"""Files on any file system that Spark can reach: small ones from the driver, large ones from tasks."""
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 
 
+def arrow_path(path: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system for a path or URI, for use in tasks, and the path as it takes it."""
+    if path.startswith("file:") or "://" not in path:
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))  # Arrow knows Hadoop's s3a as s3
+
+
 def _located(path: str):
     """Hadoop's file system for ``path``, and the path as it takes it.
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lociform.sources.gzip_lines import read_gzip_lines
+
 LINE_COLUMNS = ["file", "line_no", "line"]
+#: Names that do not end in "gz".
+NOT_GZIP = "*{[!z],[!g]z}"
 
 
 def select_files(lines: DataFrame, name_regex: str) -> DataFrame:
@@ -38,29 +42,25 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def read_text_lines(spark: SparkSession, path: str, name_folder: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files into a line table with 1-based line numbers per file.
 
-    ``file`` is the file's name or, with ``name_folder``, the value of the
-    ``<name_folder>=<value>`` folder that holds it (as written by
-    ``partitionBy``).
+    Files may be plain or end in ``.bz2``, ``.gz`` or ``.bgz``. ``file`` is the file's name.
 
     Spark splits large files across tasks, so line numbers are rebuilt without
     sending a file to one task: each split's rows carry consecutive ids, the
     number of lines per split is counted, and running sums of those counts
     (one row per split, a small table) give each split's first line number.
     """
-    name = F.col("_metadata.file_name")
-    if name_folder:
-        name = F.regexp_extract(F.col("_metadata.file_path"), rf"/{name_folder}=([^/]*)/[^/]*$", 1)
-    raw = (spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
-           .select(name.alias("file"),
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", NOT_GZIP)
+           .text(path, lineSep="\n")
+           .select(F.col("_metadata.file_name").alias("file"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_id"),
                    F.col("value").alias("line")))
+    raw = raw.union(read_gzip_lines(spark, path))
     splits = raw.groupBy("file", "_split").agg(F.min("_id").alias("_first"),
                                                 F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql.window import Window
     w = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return (raw.join(splits.select("file", "_split", "_first", "_before"), ["file", "_split"])

@@ -58,10 +58,9 @@ def test_files_are_sorted_and_tampering_is_detected(spark, tmp_path):
 
 def test_export_tsv_round_trip_and_rejects_tabs(spark, tmp_path):
     path = str(tmp_path / "tsv")
-    export_tsv(_db(spark), path)
-    files = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(files) == 1
-    text = open(os.path.join(path, files[0])).read().splitlines()
+    export_tsv(_db(spark).repartition(5), path)
+    assert os.listdir(path) == ["table.tsv"]
+    text = open(os.path.join(path, "table.tsv")).read().splitlines()
     assert text[0] == "_seq\t_pos\t_del\t_ins\tscore"
     assert sorted(text[1:]) == sorted(["1\t5\t1\tG\t0.5", "1\t2\t0\t\t0.25", "10\t7\t2\t\t", "X\t1\t1\tT\t1.0"])
     bad = spark.createDataFrame([("a\tb",)], "v string")

@@ -160,19 +160,20 @@ def test_liftover_follows_block_definition(spark):
 
 def test_region_join_equals_naive_overlap(spark):
     rnd = random.Random(3)
-    alleles = [(i, "1", rnd.randrange(0, 300000), rnd.choice([-1, 0, 1, 3]), "") for i in range(400)]
-    alleles.append((999, None, -1, -1, None))
+    alleles = [(i, "1", rnd.randrange(0, 300000), rnd.choice([-1, 0, 1, 3, 200_000]), "") for i in range(400)]
+    alleles += [(999, None, -1, -1, None), (1000, "1", 2_000_000, 150_000, ""), *alleles[:20]]
     regions = [(j, "1", s, s + rnd.randrange(1, 90000)) for j, s in
                ((j, rnd.randrange(0, 300000)) for j in range(60))]
+    regions += [(100 + j, "1", s, s - j) for j, s in enumerate([1000, 150_000, 65_536])]  # hold no base
     a = spark.createDataFrame(alleles, "aid int, _seq string, _pos int, _del int, _ins string")
     r = spark.createDataFrame(regions, "exon_id long, _seq string, _start int, _end int")
-    got = sorted((x.aid, x.exon_id) for x in annotate_by_region(a, r, ["exon_id"], id_cols=["aid"]).collect())
+    got = sorted(((x.aid, x.exon_id) for x in annotate_by_region(a, r, ["exon_id"]).collect()), key=str)
     want = []
     for aid, seq, pos, d, _ in alleles:
         hits = [j for j, s2, st, en in regions
-                if seq == s2 and pos < en and st < pos + max(d, 1)]
+                if seq == s2 and st < en and pos < en and st < pos + max(d, 1)]
         want += [(aid, j) for j in hits] or [(aid, None)]
-    assert got == sorted(want, key=lambda t: (t[0], -1 if t[1] is None else t[1]))
+    assert got == sorted(want, key=str)
 
 
 def test_genome_tiles_and_windows_from_fasta_lines(spark):

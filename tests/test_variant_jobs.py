@@ -167,7 +167,7 @@ def test_each_vcf_is_read_by_its_own_header(spark):
          ("a.vcf", 2, "1\t5\t.\tA\tG\t.\t.\tX=1,2"),
          ("b.vcf", 1, '##INFO=<ID=X,Number=R,Type=Integer,Description="x">'),
          ("b.vcf", 2, "1\t6\t.\tA\tG\t.\t.\tX=1,2")], LINES)
-    db, _ = import_vcf(lines, ["X"], keep_id=False)
+    db, _ = import_vcf(lines, ["X"], keep=[])
     assert {r._pos: r.X for r in db.collect()} == {4: 1, 5: 2}
 
 
