@@ -8,6 +8,10 @@ of equal size. A step matches one range of pieces with the gaps that follow it i
 where many pieces want equal gaps, the piece's rank within its length decides which gap it gets. The
 gaps are updated and the next range follows. Only the number of pieces of each length is needed to
 plan the steps; pieces are ranked and placed by Spark.
+
+Tasks number the pieces of each length while they tokenise, so a piece's rank is that number plus what
+earlier tasks counted. The ids move only once, into their sequences, with two bytes for each if the
+vocabulary allows.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -24,8 +29,11 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.taskcontext import TaskContext
 
 from lociform.llm.common import read_table, saved
+from lociform.operators.joins import maybe_broadcast
 
 MAX_TOKENS = 1024
 END_ID = 2
@@ -38,8 +46,8 @@ PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 #: Tokens that stand for themselves wherever a text has them, and are not in the rank file.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
-#: Pieces that are ranked together.
-RANKED_ROWS = 200_000
+#: Ids below this fit into two bytes.
+SHORT_IDS = 1 << 16
 
 
 @lru_cache(2)
@@ -61,12 +69,16 @@ def cut_pieces(n: int, max_tokens: int) -> Iterator[tuple[int, int]]:
 
 def tokenized_pieces(docs: DataFrame, id_column: str, text_column: str, tokenizer: str,
                      max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Cut every row's tokens into pieces: ``id_column, piece, start, length, ids``.
+    """Cut every row's tokens into pieces: ``id_column, piece, start, length, task, nth, ids``.
 
-    A null text is empty and has one piece with the end id only.
+    A null text is empty and has one piece with the end id only. ``nth`` counts the pieces of one length in
+    a task from 0. The ids of a small vocabulary are in a form that ``whole_ids`` reads.
     """
+    short = encoder(tokenizer).n_vocab <= SHORT_IDS
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = partial(encoder(tokenizer).encode, allowed_special="all")
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, parts = [], []
             for row, text in enumerate(batch.column("text")):
@@ -75,16 +87,30 @@ def tokenized_pieces(docs: DataFrame, id_column: str, text_column: str, tokenize
                 rows += [(row, k, *cut) for k, cut in enumerate(cut_pieces(len(ids), max_tokens))]
             row, piece, start, length = zip(*rows) if rows else ((),) * 4
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            nth = []
+            for n in length:
+                nth.append(seen[n])
+                seen[n] += 1
+            ids = np.concatenate([np.empty(0, np.int32), *parts])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()),
-                 pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *parts]))],
-                names=["id", "piece", "start", "length", "ids"])
+                 pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array([task] * len(row), pa.int32()),
+                 pa.array(nth, pa.int64()), pa.ListArray.from_arrays(
+                     offsets, ids.astype(np.uint16).view(np.int16) if short else ids)],
+                names=["id", "piece", "start", "length", "task", "nth", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"id {id_type}, piece int, start long, length long, ids array<int>"
-                           ).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(
+        cut, f"id {id_type}, piece int, start long, length long, task int, nth long, "
+        f"ids array<{'smallint' if short else 'int'}>").withColumnRenamed("id", id_column)
+
+
+def whole_ids(df: DataFrame) -> DataFrame:
+    """``df`` with ``ids`` as integers, if they are in two bytes."""
+    if df.schema["ids"].dataType == T.ArrayType(T.ShortType()):
+        return df.withColumn("ids", F.transform("ids", lambda x: x.cast("int").bitwiseAND(SHORT_IDS - 1)))
+    return df
 
 
 def plan_best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -122,32 +148,27 @@ def plan_best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int
     return steps
 
 
-def pack(pieces: DataFrame, order_by: list[str], max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``, a saved table with the column ``length``.
+def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to ``pieces``, a saved table with ``length, task, nth``.
 
-    Sequences are filled without gaps from 0. Pieces of one length are ranked in blocks by hash of
-    ``order_by``, and blocks by their counts, so that a length that most pieces have is spread over
-    tasks. The plan that all tasks get has a few steps for each of the ``max_tokens`` lengths.
+    Sequences are filled without gaps from 0. What earlier tasks counted is a table with one row for each
+    task and length; while it is small, the pieces stay where they are. The plan that all tasks get has a
+    few steps for each of the ``max_tokens`` lengths.
     """
     spark = pieces.sparkSession
-    blocks = pieces.count() // RANKED_ROWS + 1
-    blocked = pieces.withColumn("_block", F.pmod(F.xxhash64(*order_by), F.lit(blocks)))
-    in_block = blocked.groupBy("length", "_block").agg(F.count("*").alias("n"))
-    before = in_block.withColumn("_before", F.sum("n").over(
-        Window.partitionBy("length").orderBy("_block")) - F.col("n")).drop("n")
-    counts = {r["length"]: r["n"] for r in
-              in_block.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    in_task = saved(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
+    before = saved(in_task.withColumn("_before", F.sum("n").over(
+        Window.partitionBy("length").orderBy("task")) - F.col("n")).drop("n"), "earlier-pieces")
+    counts = {r["length"]: r["n"] for r in in_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     steps = spark.createDataFrame(
         plan_best_fit(counts, max_tokens),
         "_length long, _first long, _last long, _sequence long, _each long, _offset long")
-    ranked = blocked.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("length", "_block").orderBy(*order_by)) - 1)
-    ranked = ranked.join(before, ["length", "_block"]).withColumn(
-        "_rank", F.col("_rank") + F.col("_before"))
+    ranked = pieces.join(maybe_broadcast(before), ["length", "task"]).withColumn(
+        "_rank", F.col("nth") + F.col("_before"))
     nth = F.col("_rank") - F.col("_first")
     return ranked.join(F.broadcast(steps), (F.col("length") == F.col("_length")) & (
         F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_last"))).select(
-        *[F.col(f"`{c}`") for c in pieces.columns],
+        *[F.col(f"`{c}`") for c in pieces.columns if c not in ("task", "nth")],
         (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"))
 
@@ -155,11 +176,11 @@ def pack(pieces: DataFrame, order_by: list[str], max_tokens: int = MAX_TOKENS) -
 def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Tokenise and pack ``doc_id, text``: one row per piece with its ids and its place in a sequence.
 
-    Repeated rows are packed one by one; a row without an id is packed too. Other columns are not
+    ``whole_ids`` reads the ids. Repeated rows are packed one by one; a row without an id is packed too. Other columns are not
     read. An empty table gives no pieces.
     """
     pieces = saved(tokenized_pieces(docs, "doc_id", "text", tokenizer), "pieces")
-    return pack(pieces, ["doc_id", "piece"])
+    return pack(pieces)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -169,9 +190,9 @@ def sequences(packed: DataFrame) -> DataFrame:
     """
     places = ["offset", "doc_id", "piece", "start", "length"]
     parts = F.sort_array(F.collect_list(F.struct(*places, "ids")))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+    return whole_ids(packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.flatten("parts.ids").alias("ids"),
-        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces")))
 
 
 def piece_digests(made: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def test_packing_is_best_fit_and_gapless(docs):
     texts = [None, "", "a", "one doc<|endoftext|>next doc", "<|endoftext|> <|endoftext|>\n<|endoftext",
              *[sentence(rng, "alpha beta gamma delta".split(), rng.randint(1, 3000)) for _ in range(80)]]
     packed = packing.pack_texts(docs(texts), packing.default_tokenizer())
-    rows = packed.collect()
+    rows = packing.whole_ids(packed).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = {k: [*plain.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for k, t in enumerate(texts)}
     filled = {}
@@ -165,10 +165,15 @@ def test_pipeline_ends_in_training_sequences(docs, spark):
 def test_digests_are_those_of_the_ids_in_the_sequences(docs):
     packed = packing.pack_texts(docs(["a b c", "", "word " * 1500]), packing.default_tokenizer())
     expected = {(r["doc_id"], r["piece"], r["start"], r["length"], zlib.crc32(np.array(r["ids"], "<i4").tobytes()),
-                 r["sequence_id"], r["offset"]) for r in packed.collect()}
+                 r["sequence_id"], r["offset"]) for r in packing.whole_ids(packed).collect()}
     assert {tuple(r) for r in packing.piece_digests(packing.sequences(packed)).collect()} == expected
 
 
+def test_no_documents_make_no_sequences(docs, spark):
+    none = docs(["x"]).filter("doc_id < 0")
+    assert corpus_pipeline.pack_sequences(spark, none, "").collect() == []
+
+
 def one_at_a_time(lengths):
     gaps = []
     for length in sorted(lengths, reverse=True):
