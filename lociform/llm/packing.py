@@ -179,7 +179,7 @@ def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``whole_ids`` reads the ids. Repeated rows are packed one by one; a row without an id is packed too. Other columns are not
     read. An empty table gives no pieces.
     """
-    pieces = saved(tokenized_pieces(docs, "doc_id", "text", tokenizer), "pieces")
+    pieces = saved(tokenized_pieces(docs, "doc_id", "text", tokenizer), "pieces", "zstd")
     return pack(pieces)
 
 
@@ -230,4 +230,4 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     The sequences are written to the work folder, and the result is taken from them.
     """
     packed = pack_texts(read_table(spark, tables_dir, "documents"), default_tokenizer())
-    return piece_digests(saved(sequences(packed), "sequences"))
+    return piece_digests(saved(sequences(packed), "sequences", "zstd"))
