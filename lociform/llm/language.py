@@ -48,10 +48,14 @@ def _letters() -> np.ndarray:
 
 
 def letter_units(text: str) -> np.ndarray:
-    """The letters of ``text`` in lower case, with one space between words and at both ends."""
+    """The letters of ``text`` in lower case, with one space between words and at both ends.
+
+    A single letter has a second space behind it, so that it makes a 4-gram as well.
+    """
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     units = np.concatenate([[32], _letters()[codes], [32]]).astype(np.uint64)
-    return units[np.concatenate([[True], (units[1:] != 32) | (units[:-1] != 32)])]
+    units = units[np.concatenate([[True], (units[1:] != 32) | (units[:-1] != 32)])]
+    return np.append(units, np.uint64(32)) if len(units) == 3 else units
 
 
 def grams(units: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -56,10 +57,12 @@ def test_language_models_predict_held_out_texts(docs, spark):
     rng = random.Random(2)
     words = {"en": "the of and that with have this from they".split(), "de": "der und nicht auch über sich eine".split()}
     table = docs([sentence(rng, words["en"], 30) for _ in range(150)], "en").union(
-        docs([sentence(rng, words["de"], 30) for _ in range(150)], "de")).union(docs([None, "", "123 !?"], None))
+        docs([sentence(rng, words["de"], 30) for _ in range(150)], "de")).union(docs([None, "", "123 !?"], None)).union(
+        docs(["a.", " B", "é"], None).withColumn("doc_id", F.col("doc_id") + 900))
     rows = language.identify(table.withColumnRenamed("lang", "l"), lang_column="l").collect()
     assert {r["lang_pred"] for r in rows} == {"en", "de", "und"}
-    truth = [r["lang_pred"] for r in rows if r["held_out"] and r["lang_pred"] != "und"]
+    assert {r["lang_pred"] != "und" for r in rows if r["doc_id"] >= 900} == {True}  # one letter is enough
+    truth = [r["lang_pred"] for r in rows if r["held_out"] and r["lang_pred"] != "und" and r["doc_id"] < 900]
     assert abs(truth.count("en") - truth.count("de")) == 0
     assert all(0 <= r["score"] <= 1 for r in rows) and language.identify(table.limit(0)).count() == 0
 
