@@ -31,7 +31,8 @@ PEM = re.compile(r"-----BEGIN [A-Z ]*KEY-----([A-Za-z0-9+/=\s]*(?:\\+[nrt/][A-Za
 NOT_BASE64 = re.compile(r"\s+|\\+[nrt]|\\+(?=/)")
 BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 HEX_BYTES = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
-SIGNED_TOKEN = re.compile(r"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]{16,})")
+#: Starts where no part of a token precedes, so a long run of letters is read once.
+SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,}+)\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]{16,})")
 
 #: Kinds in the order in which spans with the same start are listed.
 BASE_KINDS = ("assign", "access", "hex")

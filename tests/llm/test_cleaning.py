@@ -5,6 +5,7 @@ import hashlib
 import json
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -81,6 +82,25 @@ def test_keys_with_escaped_line_ends_and_dsa_keys():
     assert not secrets.is_asn1_key(rsa_key(4)) and not secrets.is_asn1_key(rsa_key(6))
 
 
+def test_long_runs_take_seconds_and_base_spans_equal_the_rules(docs, tmp_path, spark):
+    # Dumps without any secret but their own length; the credentials below are made up.
+    for text, spans in (("0123456789abcdef" * 200_000, 1), ("G" * 3_000_000, 0), ("ab-_" * 500_000, 0)):
+        started = time.monotonic()
+        assert len(secrets.find_secrets(text)) == spans and time.monotonic() - started < 20
+    rng = random.Random(9)
+    parts = ["password", "Api_Key", "token", "'", '"', " ", ":", "=", "AKIA", "ABCDEFGH123456", "deadbeef01234567", "x", "é", "-"]
+    texts = [None, "", *["".join(rng.choice(parts) for _ in range(12)) for _ in range(800)]]
+    docs(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in secrets.scan_documents(spark, str(tmp_path)).collect():
+        text = texts[row["doc_id"]] or ""
+        spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(
+            r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 12]
+        spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_secret_table_and_redaction(docs):
     # Made-up credentials.
     texts = [None, "", "nothing here", "é api_key='0123456789abcdef01' end", "AKIA" + "A1" * 8]
