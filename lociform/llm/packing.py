@@ -186,13 +186,14 @@ def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """Assemble packed pieces into training sequences: ``sequence_id, ids, pieces``.
 
-    ``pieces`` lists what a sequence is made of, as (offset, doc_id, piece, start, length).
+    ``pieces`` lists what a sequence is made of, as (offset, doc_id, piece, start, length). ``whole_ids``
+    reads the ids.
     """
     places = ["offset", "doc_id", "piece", "start", "length"]
     parts = F.sort_array(F.collect_list(F.struct(*places, "ids")))
-    return whole_ids(packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.flatten("parts.ids").alias("ids"),
-        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces")))
+        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
 
 
 def piece_digests(made: DataFrame) -> DataFrame:
@@ -205,7 +206,8 @@ def piece_digests(made: DataFrame) -> DataFrame:
             pieces, ids = batch.column("pieces"), batch.column("ids")
             part, row = pieces.flatten(), pc.list_parent_indices(pieces)
             offset, length = part.field("offset"), part.field("length")
-            data = memoryview(ids.flatten().to_numpy().astype("<i4").tobytes())
+            flat = ids.flatten().to_numpy()
+            data = memoryview((flat.view(np.uint16) if flat.dtype == np.int16 else flat).astype("<i4").tobytes())
             first = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
             starts = first[row.to_numpy()] + offset.to_numpy()
             crc = [zlib.crc32(data[4 * a:4 * (a + n)]) for a, n in zip(starts.tolist(), length.to_pylist())]
