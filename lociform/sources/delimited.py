@@ -123,11 +123,6 @@ def null_if(c: Column, null: str | None = ".") -> Column:
     return F.when(c != F.lit(null), c)
 
 
-def field_count_ok() -> Column:
-    """True when the line has as many fields as its header."""
-    return F.size(F.col("_fields")) == F.size(F.col("_names"))
-
-
 def _typed(value: Column, spark_type: str, null: str | None) -> Column:
     v = null_if(F.when(value != "", value), null)
     return v if spark_type == "string" else v.try_cast(spark_type)

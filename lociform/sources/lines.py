@@ -26,17 +26,6 @@ def select_files(lines: DataFrame, name_regex: str) -> DataFrame:
     return out
 
 
-def name_part(file: Column, regex: str, group: int = 1) -> Column:
-    """A part of the file name, such as the cohort or the assembly."""
-    return F.regexp_extract(file, regex, group)
-
-
-def genome_of(file: Column) -> Column:
-    """Assembly named in a file name: ``grch37`` is hg19, ``grch38`` is hg38."""
-    return (F.when(file.contains("grch37"), F.lit("hg19"))
-            .when(file.contains("grch38"), F.lit("hg38")))
-
-
 def strip_cr(line: Column) -> Column:
     """Remove a trailing carriage return (CRLF files)."""
     return F.regexp_replace(line, "\r$", "")
