@@ -1,18 +1,22 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Encoding merges neighbouring pieces of a word, best score first, as the model was trained to. With
-dropout, a merge is skipped when its turn comes if a keyed hash says so. The hash depends on the
-seed, the document, the word's position in it and the merge's turn, so a run can be repeated exactly
-on any cluster, while each occurrence of a word is segmented anew. What a word becomes when certain
-turns are skipped is the same everywhere, and is worked out once.
+dropout, a merge is skipped when its turn comes if a keyed hash says so. Each hash gives the number of
+turns up to the next skipped one, so most words need a single hash. It depends on the seed, the
+document and the word's position in it, so a run can be repeated exactly on any cluster, while each
+occurrence of a word is segmented anew. What a word becomes when certain turns are skipped is the same
+everywhere, and is worked out once. Time grows in proportion to the text, whatever the length of its words
+(for words beyond 22 characters, times the logarithm of their length).
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +33,21 @@ SEED = 17
 #: Segmentations that a worker keeps before it starts anew.
 KEPT_WORDS = 800_000
 #: A word of n characters has at most 3 (n - 1) turns; up to this length they fit into 63 bits.
-SHORT, TURNS = 22, 63
+SHORT = 22
+#: Bits for a position in a short word.
+PLACE_BITS = 5
+#: Words that are segmented together, so that their tables stay in the processor's cache.
+WORDS_AT_ONCE = 1 << 13
 #: Characters that are encoded together.
 CHARS_AT_ONCE = 1 << 20
 
 #: A word with the spaces before it.
 WORD = re.compile(r" *[^ ]+| +")
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Marks in tables of pieces: behind a word's end, and a character that is written as bytes.
-END, BYTES = -1, -2
-#: The rank of a merge that is not on the agenda.
-NEVER = 1 << 40
+#: Marks in tables of pieces: no piece (any more), and a character that is written as bytes.
+NONE, BYTES = -1, -2
+#: The rank of a merge that is not on the agenda, and a turn that no word has.
+NEVER = (1 << 31) - 1
 
 
 class PieceEncoder:
@@ -54,16 +62,29 @@ class PieceEncoder:
             raise ValueError("words can't be encoded alone: a piece has a space inside")
         self.byte = {k: bytes([int(t[3:5], 16)]) for k, t in enumerate(self.texts) if model.is_byte(k)}
         self.byte_id = {b[0]: k for k, b in self.byte.items()}
-        self.chars = {t: k for t, k in usual.items() if len(t) == 1}
+        #: The piece of each character. A text's own U+2581 is written as bytes, as it stands for a space.
+        self.chars = np.full(0x110000, BYTES, np.int32)
+        for t, k in usual.items():
+            if len(t) == 1:
+                self.chars[ord(" " if t == SPACE else t)] = k
         order = sorted(usual.values(), key=lambda k: (-model.get_score(k), k))
         rank = {k: r for r, k in enumerate(order)}
         #: Every way to make a piece of two others: the pair, the rank of the merge and its result.
         merges = sorted((usual[t[:cut]] << 32 | usual[t[cut:]], rank[k], k) for t, k in usual.items()
                         for cut in range(1, len(t)) if t[:cut] in usual and t[cut:] in usual)
         self.pairs, self.ranks, self.merged = (np.array(x) for x in zip(*merges))
-        self.limit, self.seed = np.uint64(min(dropout * 2.0 ** 64, 2.0 ** 64 - 2048)), seed
-        #: The turns and the pieces of a word, by the word and the bits of its skipped turns.
-        self.known: dict[tuple[str, int], tuple[int, bytes]] = {}
+        self.merges = {(pair >> 32, pair & 0xFFFFFFFF): (rank, k) for pair, rank, k in merges}
+        self.dropout, self.seed = dropout, seed
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Segmentations are numbered. ``known`` finds that of a word without skipped turns, and ``later`` the
+        #: one that follows from another by skipping one more turn.
+        self.known: dict[str, int] = {}
+        self.later: dict[int, int] = {}
+        self.words: list[str] = []
+        self.skipped, self.turns = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
         """The piece ids of ``text``. A text gets a space in front, as the model expects."""
@@ -77,121 +98,168 @@ class PieceEncoder:
         sizes = [len(part) for part in split]
         place = np.concatenate([np.empty(0, np.uint64), *[np.arange(1, n + 1, dtype=np.uint64) for n in sizes]])
         keys = (np.repeat(keys.view(np.uint64), sizes) ^ (place * MIX)) * MIX + np.uint64(self.seed)
-        skips = np.zeros(len(words), np.uint64)
-        for turn in range(TURNS if self.limit else 0):
-            skips |= self._skipped(keys, turn).astype(np.uint64) << np.uint64(turn)
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        known, bits, taken = self.known, skips.tolist(), [0] * len(words)
-        out: list[bytes] = [b""] * len(words)
-        long = [k for k, w in enumerate(words) if len(w) > SHORT]
-        for k, (_, ids) in zip(long, self._grouped([words[k] for k in long], keys[long], None)):
-            out[k] = ids
-        left = [k for k, w in enumerate(words) if len(w) <= SHORT]
-        while left:
-            new = list({(words[k], taken[k]) for k in left}.difference(known))
-            known.update(zip(new, self._grouped([w for w, _ in new], None, np.array([t for _, t in new], np.uint64))))
-            later = []
-            for k in left:
-                turns, out[k] = known[words[k], taken[k]]
-                if more := bits[k] & ((1 << turns) - 1) & ~taken[k]:
-                    taken[k] |= more & -more  # the next skipped turn changes all that follow
-                    later.append(k)
-            left = later
-        ends = np.cumsum([0, *sizes]).tolist()
-        return [np.frombuffer(b"".join(out[a:b]), np.int32) for a, b in zip(ends, ends[1:])]
-
-    def _grouped(self, words: list[str], keys: np.ndarray | None,
-                 skips: np.ndarray | None) -> list[tuple[int, bytes]]:
-        """Segment words in groups of similar length."""
-        order = sorted(range(len(words)), key=lambda k: len(words[k]))
-        out: list[tuple[int, bytes]] = [(0, b"")] * len(words)
-        at = 0
-        while at < len(order):
-            size = len(words[order[at]])
-            end = at + 1
-            while end < len(order) and len(words[order[end]]) <= size + 2 and (end - at) * size < 1 << 20:
-                end += 1
-            group = order[at:end]
-            done = self._segment([words[k] for k in group], *(x if x is None else x[group] for x in (keys, skips)))
-            for k, result in zip(group, done):
-                out[k] = result
-            at = end
-        return out
-
-    def _segment(self, words: list[str], keys: np.ndarray | None,
-                 skips: np.ndarray | None) -> list[tuple[int, bytes]]:
-        """Merge the characters of all words; a step takes each word's next merge from its agenda.
-
-        A row of ``ids`` holds a word's pieces so far, and ``agenda`` the rank of merging each with
-        the next. A skipped merge leaves the agenda; it can come back only as another merge. Which
-        turns are skipped follows from the bits of ``skips``, or else from ``keys``.
+        if len(self.words) > KEPT_WORDS:
+            self._forget()
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        short, long = np.flatnonzero(lengths <= SHORT), np.flatnonzero(lengths > SHORT).tolist()
+        which = np.full(len(words), -1)
+        which[short] = self._segmentations([words[k] for k in short.tolist()] if long else words, keys[short])
+        apart = [self._segment_long(words[k], keys[k:k + 1]) for k in long]
+        ids = np.concatenate([self.ids, *apart])
+        first, n = self.ends[which], self.ends[which + 1] - self.ends[which]
+        n[long] = [len(x) for x in apart]
+        first[long] = len(self.ids) + np.cumsum([0, *n[long]])[:-1]
+        ends = np.append(0, np.cumsum(n))
+        out = ids[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])]
+        cuts = ends[np.cumsum([0, *sizes])].tolist()
+        return [out[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _segmentations(self, words: list[str], keys: np.ndarray) -> np.ndarray:
+        """The number of the segmentation of each occurrence of a short word."""
+        new = list(set(words).difference(self.known))
+        self.known.update(zip(new, self._add(new, np.zeros(len(new), np.uint64))))
+        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        open_, turn = np.arange(len(words)), np.full(len(words), -1)
+        for draw in count():
+            turn = turn + 1 + self._gaps(keys[open_], draw)
+            going = turn < self.turns[which[open_]]
+            open_, turn = open_[going], turn[going]
+            if not len(open_):
+                return which
+            steps, at = np.unique(which[open_] << 6 | turn, return_inverse=True)
+            steps_ = steps.tolist()
+            unseen = np.array([k for k, step in enumerate(steps_) if step not in self.later], np.int64)
+            before, bit = steps[unseen] >> 6, np.uint64(1) << (steps[unseen] & 63).astype(np.uint64)
+            added = self._add([self.words[k] for k in before.tolist()], self.skipped[before] | bit)
+            self.later.update(zip(steps[unseen].tolist(), added))
+            which[open_] = np.fromiter(map(self.later.__getitem__, steps_), np.int64, len(steps_))[at]
+
+    def _gaps(self, keys: np.ndarray, draw: int | np.ndarray) -> np.ndarray:
+        """How many turns pass before the next skipped one, when each is skipped with the same probability."""
+        if not self.dropout:
+            return np.full(len(keys), NEVER)
+        x = (keys ^ (np.asarray(draw + 1, np.uint64) * MIX)) * MIX
+        x = (x ^ (x >> np.uint64(32))) * MIX
+        share = ((x ^ (x >> np.uint64(29))) >> np.uint64(11)).astype(float) + 0.5
+        with np.errstate(divide="ignore"):
+            return np.minimum(np.log(share * 2.0 ** -53) / np.log1p(-self.dropout), NEVER).astype(np.int64)
+
+    def _add(self, words: list[str], skipped: np.ndarray) -> list[int]:
+        """Segment short words, each without its ``skipped`` turns, and number the results."""
+        start, lengths = len(self.words), np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        turns, ids, sizes = [self.turns], [self.ids], []
+        for at in range(0, len(order), WORDS_AT_ONCE):
+            group = order[at:at + WORDS_AT_ONCE]
+            for table, part in zip((turns, ids, sizes), self._segment(
+                    [words[k] for k in group.tolist()], lengths[group], skipped[group])):
+                table.append(part)
+        self.words += [words[k] for k in order.tolist()]
+        self.skipped = np.append(self.skipped, skipped[order])
+        self.turns, self.ids = np.concatenate(turns), np.concatenate(ids)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.empty(0, np.int64), *sizes])))
+        return (start + np.argsort(order)).tolist()
+
+    def _segment(self, words: list[str], lengths: np.ndarray,
+                 skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Turns, pieces and numbers of pieces of short words; a step takes each word's next merge.
+
+        A column of ``ids`` holds a word's pieces at the places where they start, and ``agenda`` the rank of
+        merging each with the next, followed by the place. A skipped merge leaves the agenda; it can come
+        back only as another merge. The last place of each column is empty and stands before and behind the word.
         """
-        n, width = len(words), max(map(len, words)) + 1
-        ids = np.full((n, width), END, np.int64)
-        for row, word in enumerate(words):
-            # Characters without a piece, and a text's own U+2581, are written as bytes later.
-            ids[row, :len(word)] = [self.chars[SPACE] if c == " " else
-                                    BYTES if c == SPACE else self.chars.get(c, BYTES) for c in word]
-        starts = np.tile(np.arange(width), (n, 1))
-        agenda = np.full((n, width), NEVER)
-        agenda[:, :-1] = self._merge(ids[:, :-1], ids[:, 1:])[0]
-        drawn, turn, turns = (keys if skips is None else skips), 0, np.zeros(n, np.int64)
-        out = ids.copy(), starts.copy()
-        active = np.arange(n)
-        while len(active):
-            best = agenda.argmin(axis=1)
-            rows = np.arange(len(active))
-            going = agenda[rows, best] < NEVER
-            if not going.all():
-                out[0][active[~going]], out[1][active[~going]] = ids[~going], starts[~going]
-                turns[active[~going]] = turn
-                ids, starts, agenda, drawn, active, best = (
-                    x[going] for x in (ids, starts, agenda, drawn, active, best))
-                rows = rows[:len(active)]
-                if not len(active):
-                    break
-            skip = self._skipped(drawn, turn) if skips is None else (
-                drawn >> np.uint64(min(turn, TURNS)) & np.uint64(1)).astype(bool)
-            turn += 1
-            agenda[rows[skip], best[skip]] = NEVER
-            do, at = rows[~skip], best[~skip]
-            if len(do):
-                ids[do, at] = self._merge(ids[do, at], ids[do, at + 1])[1]
-                for table, fill in ((ids, END), (starts, width - 1), (agenda, NEVER)):
-                    part = table[do]
-                    moved = np.concatenate([part[:, 1:], np.full((len(do), 1), fill)], axis=1)
-                    table[do] = np.where(np.arange(width) > at[:, None], moved, part)
-                agenda[do, at] = self._merge(ids[do, at], ids[do, np.minimum(at + 1, width - 1)])[0]
-                left = do[at > 0], at[at > 0]
-                agenda[left[0], left[1] - 1] = self._merge(ids[left[0], left[1] - 1], ids[left])[0]
-        return list(zip(turns.tolist(), self._as_bytes(words, *out)))
+        n, width = len(words), int(lengths.max()) + 1
+        codes = np.array(words, f"U{width}").view(np.uint32).reshape(n, width).T
+        places = np.arange(width)[:, None]
+        ids = np.where(places < lengths, self.chars[codes], NONE).ravel()
+        after = np.repeat(np.minimum(places + 1, width - 1), n, axis=1).ravel()
+        before = np.repeat((places - 1) % width, n, axis=1).ravel()
+        agenda = np.full((width, n), NEVER, np.int32)
+        flat = agenda.ravel()
+        flat[:-n] = self._planned(ids[:-n], ids[n:], np.repeat(np.arange(width - 1), n))
+        turns = np.zeros(n, np.int64)
+        for turn in count():
+            best = agenda.min(axis=0)
+            rows = np.flatnonzero(best < NEVER)
+            if not len(rows):
+                break
+            turns[rows] += 1
+            place = best[rows] & ((1 << PLACE_BITS) - 1)
+            flat[place * n + rows] = NEVER
+            do = (skipped[rows] >> np.uint64(turn) & np.uint64(1)) == 0
+            rows, place = rows[do], place[do].astype(np.int64)
+            here = place * n + rows
+            gone = after[here] * n + rows
+            next_ = after[gone]
+            ids[here] = piece = self._merge(ids[here], ids[gone])[1]
+            ids[gone], flat[gone] = NONE, NEVER
+            after[here], before[next_ * n + rows] = next_, place
+            flat[here] = self._planned(piece, ids[next_ * n + rows], place)
+            last = before[here]
+            flat[last * n + rows] = self._planned(ids[last * n + rows], piece, last)
+        ids = ids.reshape(width, n).T
+        row, place = np.nonzero(ids != NONE)
+        return turns, *self._spelled(ids[row, place], codes.T[row, place], row, n)
+
+    def _planned(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        rank = self._merge(left, right)[0]
+        return np.where(rank < NEVER, rank << PLACE_BITS | place, NEVER)
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank and the result of merging pieces; ``NEVER`` for pairs that don't merge."""
-        pair = (left << 32) | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        fits = (self.pairs[at] == pair) & (left >= 0) & (right >= 0)
-        return np.where(fits, self.ranks[at], NEVER), self.merged[at]
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.ranks[at], NEVER), self.merged[at]
 
-    def _skipped(self, keys: np.ndarray, turn: int) -> np.ndarray:
-        x = (keys ^ np.uint64((turn + 1) * int(MIX) & (1 << 64) - 1)) * MIX
-        x = (x ^ (x >> np.uint64(32))) * MIX
-        return (x ^ (x >> np.uint64(29))) < self.limit
-
-    def _as_bytes(self, words: list[str], ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
-        lengths = (ids != END).sum(axis=1)
-        plain = ids.astype(np.int32)
-        spelled = (ids == BYTES).any(axis=1)
-        data, width = plain.tobytes(), 4 * ids.shape[1]
-        out = [data[k * width:k * width + 4 * m] for k, m in enumerate(lengths.tolist())]
-        for row in np.flatnonzero(spelled):
-            full: list[int] = []
-            for k, start in zip(ids[row, :lengths[row]].tolist(), starts[row].tolist()):
-                full += [k] if k != BYTES else [
-                    self.byte_id[b] for b in words[row][start].encode("utf-8", "replace")]
-            out[row] = np.array(full, np.int32).tobytes()
-        return out
+    def _segment_long(self, word: str, key: np.ndarray) -> np.ndarray:
+        """The pieces of a word of any length. Its agenda is a heap, and its pieces know their neighbours."""
+        codes = np.array([word]).view(np.uint32)
+        ids, end = self.chars[codes].tolist(), len(codes)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        agenda: list[tuple[int, int, int, int, int]] = []
+
+        def plan(at: int, gone: int) -> None:
+            if found := self.merges.get((ids[at], ids[gone])):
+                heapq.heappush(agenda, (found[0], at, gone, after[gone], found[1]))
+        for k in range(end - 1):
+            plan(k, k + 1)
+        turn, skips = 0, self._skipped_turns(key)
+        skip = next(skips)
+        while agenda:
+            _, at, gone, next_, piece = heapq.heappop(agenda)
+            if ids[at] == NONE or after[at] != gone or after[gone] != next_:
+                continue  # one of the two has grown since
+            turn += 1
+            if turn > skip:
+                skip = next(skips)
+                continue
+            ids[at], ids[gone], after[at] = piece, NONE, next_
+            if next_ < end:
+                before[next_] = at
+                plan(at, next_)
+            if before[at] >= 0:
+                plan(before[at], at)
+        left = np.array(ids, np.int32)
+        at = np.flatnonzero(left != NONE)
+        return self._spelled(left[at], codes[at], np.zeros(len(at), np.int64), 1)[0]
+
+    def _skipped_turns(self, key: np.ndarray) -> Iterator[int]:
+        turn = -1
+        for draw in count(0, 64):
+            for gap in self._gaps(np.repeat(key, 64), np.arange(draw, draw + 64)).tolist():
+                turn += 1 + gap
+                yield turn
+
+    def _spelled(self, ids: np.ndarray, codes: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """``ids`` with characters that have no piece written as UTF-8 bytes, and how many each row has."""
+        plain = ids != BYTES
+        if not plain.all():
+            spelled = [chr(c).encode("utf-8", "replace") for c in codes[~plain].tolist()]
+            times = np.ones(len(ids), np.int64)
+            times[~plain] = [len(b) for b in spelled]
+            ids, row = np.repeat(ids, times), np.repeat(row, times)
+            ids[ids == BYTES] = [self.byte_id[b] for b in b"".join(spelled)]
+        return ids, np.bincount(row, minlength=n)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded to ``ids``."""

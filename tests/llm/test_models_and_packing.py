@@ -53,6 +53,45 @@ def test_each_occurrence_of_a_word_is_segmented_anew(model):
             assert len(ways) == 500 and len(set(ways)) > 1 and tuple(whole.encode(word)) in ways[:250]
 
 
+def skipping_merges(encoder, word, skipped):
+    """The plain rule: at each turn take the best merge, or strike it out until its pieces change."""
+    parts = [(k, k + 1) for k in range(len(word))]
+    text = word.replace(" ", pieces.SPACE)
+    rank = {encoder.texts[k]: r for r, k in encoder.merges.values()}
+    struck, turn = set(), 0
+    while True:
+        ways = [(rank[text[a:c]], a, k) for k, ((a, b), (_, c)) in enumerate(zip(parts, parts[1:]))
+                if text[a:c] in rank and (a, b, c) not in struck]
+        if not ways:
+            return [text[a:b] for a, b in parts]
+        _, a, k = min(ways)
+        if turn in skipped:
+            struck.add((a, parts[k][1], parts[k + 1][1]))
+        else:
+            parts[k:k + 2] = [(a, parts[k + 1][1])]
+        turn += 1
+
+
+def test_short_and_long_words_follow_the_plain_rule(model):
+    encoder, rng = pieces.PieceEncoder(model, 0.3, 5), random.Random(4)
+    for k in range(400):
+        word = " " + "".join(rng.choice("aeinrst") for _ in range(rng.choice([1, 3, 8, 20, 21, 22, 40])))
+        key = np.array([k], np.uint64)
+        turns = encoder._skipped_turns(key)
+        expected = skipping_merges(encoder, word, {next(turns) for _ in range(130)})
+        assert [encoder.texts[x] for x in encoder._segment_long(word, key)] == expected
+        if len(word) <= pieces.SHORT:
+            which = int(encoder._segmentations([word], key)[0])
+            ids = encoder.ids[encoder.ends[which]:encoder.ends[which + 1]]
+            assert [encoder.texts[x] for x in ids] == expected
+
+
+def test_very_long_words_keep_their_text(model):
+    encoder = pieces.PieceEncoder(model, 0.1, 5)
+    text = "abcdefghij世\0" * 20_000 + "\0"
+    assert encoder.decode(encoder.encode(text)) == text
+
+
 def test_language_models_predict_held_out_texts(docs, spark):
     rng = random.Random(2)
     words = {"en": "the of and that with have this from they".split(), "de": "der und nicht auch über sich eine".split()}
