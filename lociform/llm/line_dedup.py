@@ -4,9 +4,11 @@ Texts are compared by their words in lower case, so white space and line breaks
 to a passage. Of equal places the one in the document with the smallest id stays, and within it the
 first. All others are removed from their documents, with their places in the original text kept.
 
-Passages are found in two steps, so that few words are shuffled. Of any 50 words in a row the same
-25 are chosen wherever they stand, by the smallest hash. Only around choices that occur more than
-once is every run of 50 words compared.
+Passages are found in steps, so that few rows are shuffled. Each 50 words in a row are represented by
+the 15 among them that have the smallest hash, wherever they stand. Neighbouring passages mostly have
+the same part, and form a stretch. Where all stretches with a part are equal, the first of them is
+known at once. Only of different stretches around the same part is every passage compared, once for
+each different stretch and not for each of its copies.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from lociform.llm.common import read_table, saved
 #: Shorter lines (headings, greetings, separators) repeat by chance; they go only with a whole passage.
 MIN_WORDS = 20
 #: Words of a passage, and of the part that is chosen from it.
-PASSAGE, PART = 50, 25
+PASSAGE, PART = 50, 15
 
 BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -33,85 +35,144 @@ WORD = re.compile(r"\S+")
 
 
 def long_lines(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[bytes, int, int]]:
-    """(digest, start, end) of each line of at least ``min_words`` words."""
-    start = 0
-    for line in text.split("\n"):
-        if len(line) >= 2 * min_words - 1 and len(words := line.lower().split()) >= min_words:
-            unit = " ".join(words).encode("utf-8", "replace")
-            yield xxhash.xxh3_128_digest(unit), start, start + len(line)
-        start += len(line) + 1
-
-
-def word_hashes(text: str) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in text.lower().split()],
-                    np.uint64)
-
-
-def run_hashes(words: np.ndarray, size: int, base: int = BASES[0]) -> np.ndarray:
-    """A hash of every ``size`` words in a row, from differences of one running sum."""
-    def powers(x: int) -> np.ndarray:
-        return np.cumprod(np.append(np.uint64(1), np.full(len(words), x, np.uint64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(base)[:-1], dtype=np.uint64)])
-    runs = (sums[size:] - sums[:-size]) * powers(pow(base, -1, 1 << 64))[:len(words) - size + 1]
-    runs = (runs ^ (runs >> np.uint64(32))) * MIX
-    return runs ^ (runs >> np.uint64(29))
-
-
-def chosen_parts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the parts that stand for the passages of ``text``."""
-    words = word_hashes(text)
-    if len(words) < PASSAGE:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    runs = run_hashes(words, PART)
-    near = np.lib.stride_tricks.sliding_window_view(runs, PASSAGE - PART + 1)
-    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    return runs[at].view(np.int64), at.astype(np.int32)
-
-
-def passages(text: str, parts: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
-    """(digest, start, end) of each passage with one of the ``parts``, given by their first words."""
-    words = word_hashes(text)
-    if len(words) < PASSAGE:
-        return
-    first = np.unique(parts[:, None] - np.arange(PASSAGE - PART + 1))
-    first = first[(first >= 0) & (first <= len(words) - PASSAGE)]
-    both = np.stack([run_hashes(words, PASSAGE, BASES[0])[first],
-                     run_hashes(words ^ (words >> np.uint64(31)), PASSAGE, BASES[1])[first]], axis=1).tobytes()
-    places = [m.span() for m in WORD.finditer(text)]
-    for k, at in enumerate(first.tolist()):
-        yield both[16 * k:16 * k + 16], places[at][0], places[at + PASSAGE - 1][1]
-
-
-def unit_table(docs: DataFrame, units) -> DataFrame:
-    """What ``units(text, parts)`` yields for each row of ``id, text, parts``: ``digest, id, start, end``."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, (text, parts) in enumerate(zip(batch.column("text"), batch.column("parts"))):
-                if found := [*units(text.as_py() or "", parts)]:
-                    digest, start, end = zip(*found)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(digest, pa.binary()), batch.column("id").take(pa.array([k] * len(found))),
-                         pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                        names=["digest", "id", "start", "end"])
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"digest binary, id {id_type}, start int, end int")
+    """(digest, first word, word behind the last) of each line of at least ``min_words`` words."""
+    at = 0
+    for line in text.lower().split("\n"):
+        words = line.split()
+        if len(words) >= min_words:
+            yield xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")), at, at + len(words)
+        at += len(words)
+
+
+class Hashes:
+    """Hashes of any words in a row of a text, from differences of running sums."""
+
+    def __init__(self, text: str):
+        words = text.lower().split()
+        self.n = len(words)
+        if self.n >= PASSAGE:
+            codes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in words),
+                                np.uint64, self.n)
+            self.sums = [self._sums(codes ^ (codes >> np.uint64(31 * k)) if k else codes, k) for k in (0, 1)]
+
+    def _sums(self, codes: np.ndarray, which: int) -> tuple[np.ndarray, np.ndarray]:
+        def powers(x: int) -> np.ndarray:
+            return np.cumprod(np.append(np.uint64(1), np.full(self.n, x, np.uint64)))
+        sums = np.append(np.uint64(0), np.cumsum(codes * powers(BASES[which])[:-1], dtype=np.uint64))
+        return sums, powers(pow(BASES[which], -1, 1 << 64))
+
+    def of(self, start: np.ndarray, size: np.ndarray | int, which: int = 0) -> np.ndarray:
+        """The hashes of ``size`` words from each ``start``; there are two kinds."""
+        sums, inverse = self.sums[which]
+        runs = (sums[start + size] - sums[start]) * inverse[start] + np.asarray(size).astype(np.uint64)
+        runs = (runs ^ (runs >> np.uint64(32))) * MIX
+        return runs ^ (runs >> np.uint64(29))
+
+
+def stretches(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All passages of ``text`` by the part that stands for them.
+
+    Returns the hash of each part, that of all words of its passages, the first word and the number of passages.
+    """
+    hashes = Hashes(text)
+    if hashes.n < PASSAGE:
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int32, np.int32))
+    parts = hashes.of(np.arange(hashes.n - PART + 1), PART)
+    near = np.lib.stride_tricks.sliding_window_view(parts, PASSAGE - PART + 1)
+    chosen = near.argmin(axis=1) + np.arange(len(near))
+    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+    n = np.diff(np.append(first, len(chosen)))
+    return (parts[chosen[first]].view(np.int64), hashes.of(first, n + PASSAGE - 1, 1).view(np.int64),
+            first.astype(np.int32), n.astype(np.int32))
 
 
-def repeated_parts(docs: DataFrame) -> DataFrame:
-    """The chosen parts of ``id, text`` that occur more than once: ``id, parts``, a list of first words."""
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [chosen_parts(t.as_py() or "") for t in batch.column("text")]
-            row = np.repeat(np.arange(len(found)), [len(at) for _, at in found])
+def _arrow_rows(batch: pa.RecordBatch, columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    """One row for each value that the texts of ``batch`` have, with the text's id."""
+    some = next(iter(columns.values()))
+    row = np.repeat(np.arange(len(some)), [len(x) for x in some])
+    return pa.RecordBatch.from_pydict(
+        {"id": batch.column("id").take(pa.array(row)), **{k: np.concatenate(v) for k, v in columns.items()}})
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
+def passage_places(docs: DataFrame) -> DataFrame:
+    """Passages of ``id, text`` that an earlier place has too: ``id, first, last, keep_id, keep``.
+
+    ``first`` and ``last`` number the words, the second one behind the end. ``keep`` is the first word of the
+    place that stays.
+    """
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_slices(batches):
+            found = zip(*(stretches(t.as_py() or "") for t in batch.column("text")))
+            yield _arrow_rows(batch, dict(zip(("part", "stretch", "first", "n"), map(list, found))))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_slices(batches):
+            out = {c: [np.empty(0, np.int64)] * len(batch) for c in ("a", "b", "part", "stretch", "step", "word")}
+            for row, (text, list_) in enumerate(zip(batch.column("text"), batch.column("found"))):
+                hashes = Hashes(text.as_py() or "")
+                part, stretch, first, n = (list_.values.field(k).to_numpy() for k in range(4))
+                here = first + n + PASSAGE - 1 <= hashes.n
+                # Another text may have the same id.
+                here[here] = hashes.of(first[here], n[here] + PASSAGE - 1, 1).view(np.int64) == stretch[here]
+                if not here.any():
+                    continue
+                part, stretch, first, n = (x[here] for x in (part, stretch, first, n))
+                step = np.concatenate([np.arange(k) for k in n.tolist()])
+                word = np.repeat(first, n) + step
+                for c, x in zip(out, (hashes.of(word, PASSAGE, 0).view(np.int64), hashes.of(word, PASSAGE, 1).view(
+                        np.int64), np.repeat(part, n), np.repeat(stretch, n), step, word.astype(np.int64))):
+                    out[c][row] = x
+            yield _arrow_rows(batch, out)
+
+    every = saved(docs.mapInArrow(find, f"id {id_type}, part long, stretch long, first int, n int"), "stretches")
+    parts = saved(every.groupBy("part").agg(
+        F.count("*").alias("places"), F.min(F.struct("id", "first")).alias("keep"),
+        (F.min("stretch") == F.max("stretch")).alias("alike")).where("places > 1").drop("places"), "repeated-parts")
+    again = saved(every.join(parts, "part"), "repeated-stretches")
+    alike = again.where("alike").select("id", "first", (F.col("first") + F.col("n") + PASSAGE - 1).alias("last"),
+                                        F.col("keep.id").alias("keep_id"), F.col("keep.first").alias("keep"))
+    different = again.where("not alike").groupBy("part", "stretch").agg(
+        F.min(F.struct("id", "first", "n")).alias("at")).groupBy(F.col("at.id").alias("id")).agg(
+        F.collect_list(F.struct("part", "stretch", "at.first", "at.n")).alias("found"))
+    compared = saved(docs.join(different, "id").select("id", "text", "found").mapInArrow(
+        compare, f"id {id_type}, a long, b long, part long, stretch long, step long, word long"), "passages")
+    earliest = compared.groupBy("a", "b").agg(F.min(F.struct("id", "word")).alias("keep"))
+    # Passages of a stretch that follow each other in their first place too are one run.
+    runs = compared.join(earliest, ["a", "b"]).groupBy(
+        "part", "stretch", F.col("keep.id").alias("keep_id"), (F.col("keep.word") - F.col("step")).alias("shift")).agg(
+        F.min("step").alias("from"), F.max("step").alias("to"))
+    others = again.where("not alike").select("part", "stretch", "id", "first").join(runs, ["part", "stretch"]).select(
+        "id", (F.col("first") + F.col("from")).cast("int").alias("first"),
+        (F.col("first") + F.col("to") + PASSAGE).cast("int").alias("last"), "keep_id",
+        (F.col("shift") + F.col("from")).cast("int").alias("keep"))
+    return alike.union(others).where("id != keep_id or first != keep")
+
+
+def line_places(docs: DataFrame, min_words: int) -> DataFrame:
+    """Long lines of ``id, text`` that an earlier place has too, as ``passage_places`` returns them."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_slices(batches):
+            found = [(k, *line) for k, t in enumerate(batch.column("text")) for line in
+                     long_lines(t.as_py() or "", min_words)]
+            row, digest, first, last = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.empty(0, np.int64), *[h for h, _ in found]])),
-                 batch.column("id").take(pa.array(row)),
-                 pa.array(np.concatenate([np.empty(0, np.int32), *[at for _, at in found]]))],
-                names=["part", "id", "at"])
+                [batch.column("id").take(pa.array(row, pa.int64())), pa.array(digest, pa.binary()),
+                 pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["id", "digest", "first", "last"])
     id_type = docs.schema["id"].dataType.simpleString()
-    parts = saved(docs.mapInArrow(choose, f"part long, id {id_type}, at int"), "parts")
-    again = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
-    return parts.join(again, "part").groupBy("id").agg(F.collect_set("at").alias("parts"))
+    lines = saved(docs.mapInArrow(find, f"id {id_type}, digest binary, first int, last int"), "lines")
+    again = lines.groupBy("digest").agg(F.min(F.struct("id", "first")).alias("keep"), F.count("*").alias("n")).where(
+        "n > 1")
+    return lines.join(again, "digest").select(
+        "id", "first", "last", F.col("keep.id").alias("keep_id"), F.col("keep.first").alias("keep")).where(
+        "id != keep_id or first != keep")
 
 
 def repeated_places(docs: DataFrame, id_column: str, text_column: str,
@@ -119,22 +180,23 @@ def repeated_places(docs: DataFrame, id_column: str, text_column: str,
     """Every line and passage to remove: ``id, start, end`` and ``keep_id``, where it stays.
 
     A null text has none, and rows without an id take no part. Rows that repeat an id count as
-    one document. Offsets count characters. Counts are summed before they are shuffled, and the
-    first places are joined back, so that a line in a third of all documents never meets in a task.
+    one document. ``start`` and ``end`` number the words. Counts and first places are found before rows are
+    shuffled, and joined back, so that a line in a third of all documents never meets in a task.
     """
     docs = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    lines = unit_table(docs.withColumn("parts", F.lit(0)), lambda text, _: long_lines(text, min_words))
-    runs = unit_table(docs.join(repeated_parts(docs), "id"),
-                      lambda text, parts: passages(text, parts.values.to_numpy()))
-    units = saved(lines.union(runs), "units")
-    first = units.groupBy("digest").agg(
-        F.min(F.struct("id", "start", "end")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    same = F.col("id") == F.col("first.id")
     # A passage that repeats itself at once, word by word, overlaps the place that stays.
-    return units.join(first, "digest").where(~same | (F.col("start") != F.col("first.start"))).select(
-        "id", F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start")).alias("start"),
-        "end", F.col("first.id").alias("keep_id"))
+    start = F.when(F.col("id") == F.col("keep_id"), F.greatest("first", F.col("keep") + PASSAGE)).otherwise(
+        F.col("first"))
+    return passage_places(docs).withColumn("first", start).union(line_places(docs, min_words)).select(
+        "id", F.col("first").alias("start"), F.col("last").alias("end"), "keep_id").where("start < end")
+
+
+def in_characters(text: str, places: list[dict]) -> list[dict]:
+    """``places`` with offsets of characters in ``text`` instead of numbers of words."""
+    words = [m.span() for m in WORD.finditer(text)] if places else []
+    return [p | {"start": words[p["start"]][0], "end": words[p["end"] - 1][1]} for p in places
+            if p["end"] <= len(words)]
 
 
 def merged(places: list[dict]) -> list[dict]:
@@ -186,7 +248,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str, text_column: str,
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [merged(p.as_py() or []) for p in batch.column("removed")]
+            removed = [in_characters(t.as_py() or "", merged(p.as_py() or []))
+                       for t, p in zip(batch.column("text"), batch.column("removed"))]
             texts = [without(t.as_py(), r) if r and t.is_valid else t.as_py()
                      for t, r in zip(batch.column("text"), removed)]
             yield pa.RecordBatch.from_arrays(

@@ -186,3 +186,26 @@ def test_repeated_passages_go_however_they_are_wrapped(docs):
     assert [rows[k]["text"] for k in range(6)] == [
         texts[0], "own words\nmore of it", " ".join(["ha"] * 50), table, texts[4], "one two"]
     assert [texts[1][r["start"]:r["end"]] for r in rows[1]["removed"]] == [wrapped]
+
+
+def repeated_words(texts, size=line_dedup.PASSAGE):
+    """The plain rule: (text, word) of each word in a passage that an earlier place has too."""
+    first, gone = {}, set()
+    for k, text in enumerate(texts):
+        words = (text or "").lower().split()
+        for at in range(len(words) - size + 1):
+            keep = first.setdefault(tuple(words[at:at + size]), (k, at))
+            if keep != (k, at):
+                gone |= {(k, w) for w in range(max(at, keep[1] + size) if keep[0] == k else at, at + size)}
+    return gone
+
+
+def test_passages_equal_the_plain_rule(docs):
+    rng = random.Random(8)
+    blocks = [" ".join(f"w{rng.randrange(300)}" for _ in range(rng.choice([5, 18, 30, 60, 90]))) for _ in range(14)]
+    texts = [None, "", "A b " * 90, *["\n ".join(rng.choice(blocks) for _ in range(rng.randint(1, 9)))
+                                      for _ in range(60)], " ".join(f"v{k}" for k in range(30_000))]
+    texts += [texts[9], texts[-1].upper(), texts[-1][:90_000]]
+    places = line_dedup.repeated_places(docs(texts), "doc_id", "text", min_words=10 ** 6).collect()
+    assert {(p["id"], w) for p in places for w in range(p["start"], p["end"])} == repeated_words(texts)
+    assert all(p["keep_id"] <= p["id"] for p in places)
