@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +101,22 @@ def _in_slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[p
             yield batch.slice(at, rows)
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``id, text`` with compressed texts, as they are to be shuffled."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(3)
+        for batch in batches:
+            texts = [packer.compress(t.as_buffer()) if t.is_valid else None for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(texts, pa.binary())], names=["id", "text"])
+    return docs.select("id", "text").mapInArrow(
+        pack, f"id {docs.schema['id'].dataType.simpleString()}, text binary")
+
+
+def unpacked(text: pa.Scalar) -> str | None:
+    return zstandard.decompress(text.as_py()).decode("utf-8") if text.is_valid else None
+
+
 def passage_places(docs: DataFrame) -> DataFrame:
     """Passages of ``id, text`` that an earlier place has too: ``id, first, last, keep_id, keep``.
 
@@ -115,9 +132,9 @@ def passage_places(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_slices(batches):
-            out = {c: [np.empty(0, np.int64)] * len(batch) for c in ("a", "b", "part", "stretch", "step", "word")}
+            out = {c: [np.empty(0, np.int64)] * len(batch) for c in ("part", "passage", "stretch", "step", "word")}
             for row, (text, list_) in enumerate(zip(batch.column("text"), batch.column("found"))):
-                hashes = Hashes(text.as_py() or "")
+                hashes = Hashes(unpacked(text) or "")
                 part, stretch, first, n = (list_.values.field(k).to_numpy() for k in range(4))
                 here = first + n + PASSAGE - 1 <= hashes.n
                 # Another text may have the same id.
@@ -127,8 +144,8 @@ def passage_places(docs: DataFrame) -> DataFrame:
                 part, stretch, first, n = (x[here] for x in (part, stretch, first, n))
                 step = np.concatenate([np.arange(k) for k in n.tolist()])
                 word = np.repeat(first, n) + step
-                for c, x in zip(out, (hashes.of(word, PASSAGE, 0).view(np.int64), hashes.of(word, PASSAGE, 1).view(
-                        np.int64), np.repeat(part, n), np.repeat(stretch, n), step, word.astype(np.int64))):
+                for c, x in zip(out, (np.repeat(part, n), hashes.of(word, PASSAGE, 1).view(np.int64),
+                                      np.repeat(stretch, n), step, word.astype(np.int64))):
                     out[c][row] = x
             yield _arrow_rows(batch, out)
 
@@ -142,11 +159,12 @@ def passage_places(docs: DataFrame) -> DataFrame:
     different = again.where("not alike").groupBy("part", "stretch").agg(
         F.min(F.struct("id", "first", "n")).alias("at")).groupBy(F.col("at.id").alias("id")).agg(
         F.collect_list(F.struct("part", "stretch", "at.first", "at.n")).alias("found"))
-    compared = saved(docs.join(different, "id").select("id", "text", "found").mapInArrow(
-        compare, f"id {id_type}, a long, b long, part long, stretch long, step long, word long"), "passages")
-    earliest = compared.groupBy("a", "b").agg(F.min(F.struct("id", "word")).alias("keep"))
+    compared = saved(packed_texts(docs).join(different, "id").select("id", "text", "found").mapInArrow(
+        compare, f"id {id_type}, part long, passage long, stretch long, step long, word long"), "passages")
+    # Both hashes together tell passages apart: that of the part and that of all words.
+    earliest = compared.groupBy("part", "passage").agg(F.min(F.struct("id", "word")).alias("keep"))
     # Passages of a stretch that follow each other in their first place too are one run.
-    runs = compared.join(earliest, ["a", "b"]).groupBy(
+    runs = compared.join(earliest, ["part", "passage"]).groupBy(
         "part", "stretch", F.col("keep.id").alias("keep_id"), (F.col("keep.word") - F.col("step")).alias("shift")).agg(
         F.min("step").alias("from"), F.max("step").alias("to"))
     others = again.where("not alike").select("part", "stretch", "id", "first").join(runs, ["part", "stretch"]).select(
@@ -248,16 +266,16 @@ def remove_repeated_lines(docs: DataFrame, id_column: str, text_column: str,
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [in_characters(t.as_py() or "", merged(p.as_py() or []))
-                       for t, p in zip(batch.column("text"), batch.column("removed"))]
-            texts = [without(t.as_py(), r) if r and t.is_valid else t.as_py()
-                     for t, r in zip(batch.column("text"), removed)]
+            whole = [unpacked(t) for t in batch.column("text")]
+            removed = [in_characters(t or "", merged(p.as_py() or [])) for t, p in zip(whole, batch.column("removed"))]
+            texts = [without(t, r) if r and t is not None else t for t, r in zip(whole, removed)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(removed, batch.column("removed").type), pa.array(texts, pa.string())],
                 names=["id", "removed", "text"])
-    joined = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+    joined = packed_texts(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))).join(
         places, F.col("id") == F.col("_id"), "left").select("id", "removed", "text")
-    return joined.mapInArrow(remove, joined.schema).select(
+    schema = joined.withColumn("text", F.col("text").cast("string")).schema
+    return joined.mapInArrow(remove, schema).select(
         F.col("id").alias(id_column), F.size("removed").alias("n_removed"), "removed",
         F.col("text").alias(text_column))
 
