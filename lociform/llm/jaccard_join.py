@@ -1,15 +1,13 @@
 """Exact Jaccard join of texts on word n-grams, and the groups that its links form.
 
-Two texts link when they share at least three quarters of all their distinct 5-word shingles. That
-leaves little room for differences: texts with r and s shingles differ in at most (r + s) / 7 of
-them. So the universe of shingles is cut into segments by hash, finer for bands of longer texts. Of a
-text's segments at most H can differ from those of a partner, and H + 1 of them are enough to find it
-(the pigeonhole principle). Which ones is a matter of cost: segments that only hold widespread
-shingles are left out as long as others remain. All texts rank segments alike, so two partners
-always pick a common one. Very short texts may differ in one shingle only; they are found by their
-whole set and by the set without each single shingle.
-
-Texts that meet in a segment are compared exactly, in groups around the smallest id that they met.
+Two texts link when they share at least three quarters of all their distinct 5-word shingles. All texts
+rank their shingles alike, widespread ones last. Two partners have so much in common that the first
+quarter of each must share a shingle (prefix filtering), so a text is looked up by these only, among
+texts of about its size. Very short texts may differ in one shingle only; they are found by their whole
+set and by the set without each single shingle.
+
+Texts that meet are compared in groups around the smallest id that they met: first by sketches of 64
+bytes, then those that are left exactly.
 """
 
 from __future__ import annotations
@@ -26,11 +24,9 @@ from lociform.llm.common import read_table, saved
 from lociform.llm.components import connected_components
 
 SHINGLE = 5
-#: Segments per segment that is needed: the more, the more choice by cost.
-SPARE = 2
-#: Texts whose shingles are counted to estimate costs. Costs decide about speed, not about results.
-COST_SAMPLE = 20_000
-#: Shingles found at least 3 times in the sample whose counts all tasks get, at most.
+#: Shingles that are counted together. Of these, the ones found at least 3 times are reported.
+COUNTED_SHINGLES = 1 << 22
+#: Widespread shingles whose counts all tasks get, at most. Counts decide about speed, not about results.
 COSTLY_SHINGLES = 200_000
 #: Members of a group that are compared in one task; larger groups are cut into parts.
 PART_MEMBERS = 4096
@@ -88,142 +84,161 @@ BANDS = band_starts()
 
 
 def signatures(tokens: np.ndarray, costly: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Hashes of the segments by which a text is found, for its band and for the next one."""
+    """Hashes by which a text meets its partners, for its band and for the next one."""
     n = len(tokens)
     if not n:
         return np.empty(0, np.uint64)
     band = int(np.searchsorted(BANDS, n, side="right")) - 1
-    cost = np.zeros(n, np.int64)
+    ranked = tokens
     if len(costly):
         at = np.minimum(np.searchsorted(costly, tokens), len(costly) - 1)
         cost = np.where(costly[at] == tokens, counts[at], 0)
-    mixed = _mix(tokens ^ PRIME)
+        ranked = tokens[np.argsort(cost, kind="stable")]
     found = []
-    for b in (band, band + 1):
-        allowed = int(2 * (BANDS[b + 1] - 1) // 7)
+    # Partners have three quarters of a text's size at least, and in the next band that band's smallest size.
+    for b, smallest in ((band, -(-3 * n // 4)), (band + 1, int(BANDS[band + 1]))):
         name = np.uint64(2 * b * int(PRIME) & 0xFFFFFFFFFFFFFFFF)
+        allowed = int(2 * (BANDS[b + 1] - 1) // 7)
         if allowed <= 1:
+            mixed = _mix(tokens ^ PRIME)
             whole = mixed.sum(dtype=np.uint64)
             found.append(_mix(np.append(whole - mixed, whole)[n * (1 - allowed):] + name))
             continue
-        segments = np.uint64(SPARE * (allowed + 1))
-        segment = ((tokens >> np.uint64(32)) * segments) >> np.uint64(32)
-        starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        found.append(_cheapest(_mix(np.add.reduceat(mixed, starts) + name),
-                               np.minimum.reduceat(cost, starts), allowed + 1))
-        if len(starts) <= allowed:  # too few segments with shingles: single ones do as well
-            found.append(_cheapest(_mix(mixed + name + PRIME), cost, allowed + 1))
+        common = -(-3 * (n + smallest) // 7)
+        found.append(_mix(ranked[:max(0, n - common + 1)] + name))
     return np.concatenate(found)
 
 
-def _cheapest(hashes: np.ndarray, cost: np.ndarray, n: int) -> np.ndarray:
-    return hashes[np.lexsort((hashes, cost))[:n]]
+def sketch(tokens: np.ndarray) -> bytes:
+    """One bit for each of 512 classes of shingles, set if the text has an odd number of them."""
+    odd = np.bincount((tokens & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def costly_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Widespread shingles and their counts, from a sample by hash of the id."""
-    share = COST_SAMPLE / max(1, docs.count())
+def measured_texts(docs: DataFrame) -> DataFrame:
+    """``id, n_shingles, sketch`` for each row of ``id, text``, and ``token, n`` for widespread shingles.
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+    A shingle can have several rows ``token, n``, one for each lot of texts that were counted together.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, held, size = Shingler(), [], 0
+
+        def widespread() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            found, n = found[n >= 3].view(np.int64), n[n >= 3]
+            return pa.RecordBatch.from_arrays(
+                [pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.binary()),
+                 pa.array(found), pa.array(n)], names=names)
+        names = ["id", "n_shingles", "sketch", "token", "n"]
         for batch in batches:
+            sizes, sketches = [], []
             for text in batch.column("text"):
-                yield pa.RecordBatch.from_pydict({"token": shingler.shingles(text.as_py()).view(np.int64)})
-    sample = docs.where(F.pmod(F.xxhash64(F.lit("cost"), "id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = sample.select("text").mapInArrow(shingles, "token long").groupBy("token").agg(
-        F.count("*").alias("n")).where("n >= 3").orderBy(F.desc("n"), "token").limit(COSTLY_SHINGLES).toArrow()
+                tokens = shingler.shingles(text.as_py())
+                sizes.append(len(tokens))
+                sketches.append(sketch(tokens))
+                held.append(tokens)
+                size += len(tokens)
+                if size >= COUNTED_SHINGLES:
+                    yield widespread()
+                    held, size = [], 0
+            none = pa.nulls(len(sizes), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), none, none], names=names)
+        if held:
+            yield widespread()
+    return docs.mapInArrow(measure, "id long, n_shingles long, sketch binary, token long, n long")
+
+
+def costly_shingles(measured: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most widespread shingles of all texts and their counts, sorted by shingle."""
+    rows = measured.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), "token").limit(COSTLY_SHINGLES).toArrow()
     tokens = rows["token"].to_numpy().view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], rows["n"].to_numpy()[order]
 
 
-def meeting_texts(docs: DataFrame) -> DataFrame:
-    """Who meets whom: ``head, id, n_shingles`` from ``id, text``.
+def meeting_texts(docs: DataFrame, costly: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Who meets whom: ``head, id`` from ``id, text``, where ``head`` is the smaller id. Pairs can repeat.
 
-    A row with ``n_shingles`` and no ``head`` states the size of each input row. The others say that
-    ``id`` shares a segment with the smaller ``head``. Of all texts with the same segment, each only
-    meets the smallest, so the table grows with the texts however many of them are alike. One segment
-    is one row in hundreds of each text, so even one that all texts share is a small part of a task.
+    Of all texts with the same signature, each only meets the smallest, so the table grows with the
+    texts however many of them are alike. One signature is one row in dozens of each text, so even one
+    that all texts share is a small part of a task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(costly_shingles(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(costly)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, (costly, counts) = Shingler(), shared.value
         for batch in batches:
-            parts, ids, sizes, rows = [], [], [], 0
+            parts, ids, rows = [], [], 0
             texts, all_ids = batch.column("text"), batch.column("id").to_pylist()
             for k, (text, own) in enumerate(zip(texts, all_ids), 1):
-                tokens = shingler.shingles(text.as_py())
-                found = signatures(tokens, costly, counts)
-                parts += [found, _mix(np.array([own], np.int64).view(np.uint64))]
-                ids.append(np.full(len(found) + 1, own, np.int64))
-                sizes.append(np.append(np.full(len(found), -1, np.int32), np.int32(len(tokens))))
-                rows += len(found) + 1
+                found = signatures(shingler.shingles(text.as_py()), costly, counts)
+                parts.append(found)
+                ids.append(np.full(len(found), own, np.int64))
+                rows += len(found)
                 if rows >= EMIT_ROWS or k == len(all_ids):
                     yield pa.RecordBatch.from_pydict({
-                        "segment": np.concatenate(parts).view(np.int64), "id": np.concatenate(ids),
-                        "size": np.concatenate(sizes)})
-                    parts, ids, sizes, rows = [], [], [], 0
+                        "signature": np.concatenate(parts).view(np.int64), "id": np.concatenate(ids)})
+                    parts, ids, rows = [], [], 0
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, head = None, None  # the segment that the previous batch ended with
+        last, head = None, None  # the signature that the previous batch ended with
         for batch in batches:
-            segment, ids, size = (batch.column(c).to_numpy() for c in ("segment", "id", "size"))
-            told = size >= 0
-            segment_, ids_ = segment[~told], ids[~told]
-            heads = np.empty(0, np.int64)
-            if len(ids_):
-                starts = np.flatnonzero(np.append(True, segment_[1:] != segment_[:-1]))
-                first = ids_[starts]
-                if segment_[0] == last:
-                    first[0] = head
-                heads = np.repeat(first, np.diff(np.append(starts, len(ids_))))
-                last, head = segment_[-1], heads[-1]
-            pairs = np.unique(np.stack([heads, ids_])[:, heads != ids_], axis=1)
-            none = len(pairs[0])
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.array(pairs[0]), pa.nulls(told.sum(), pa.int64())]),
-                 pa.array(np.concatenate([pairs[1], ids[told]])),
-                 pa.concat_arrays([pa.nulls(none, pa.int64()), pa.array(size[told].astype(np.int64))])],
-                names=["head", "id", "n_shingles"])
-
-    rows = docs.mapInArrow(emit, "segment long, id long, size int").repartition("segment")
-    return rows.sortWithinPartitions("segment", "id").mapInArrow(meet, "head long, id long, n_shingles long")
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray], np.ndarray]]:
-    """Rows of one (head, part) after the other: ids, token sets and labels."""
-    key, ids, sets, labels = None, [], [], []
+            signature, ids = (batch.column(c).to_numpy() for c in ("signature", "id"))
+            if not len(ids):
+                continue
+            starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+            first = ids[starts]
+            if signature[0] == last:
+                first[0] = head
+            heads = np.repeat(first, np.diff(np.append(starts, len(ids))))
+            last, head = signature[-1], heads[-1]
+            pairs = np.unique(np.stack([heads, ids])[:, heads != ids], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["head", "id"])
+
+    rows = docs.mapInArrow(emit, "signature long, id long").repartition("signature")
+    return rows.sortWithinPartitions("signature", "id").mapInArrow(meet, "head long, id long")
+
+
+def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[tuple[int, int], list, list, np.ndarray]]:
+    """Rows of one (head, part) after the other: the key, ids, values of ``column`` and labels."""
+    key, ids, values, labels = None, [], [], []
     for batch in batches:
-        columns = (batch.column(c).to_pylist() for c in ("head", "part", "id", "label"))
-        for head, part, own, label, tokens in zip(*columns, batch.column("tokens")):
+        for head, part, own, label, value in zip(*(batch.column(c).to_pylist() for c in (
+                "head", "part", "id", "label", column))):
             if (head, part) != key:
                 if len(ids) > 1:
-                    yield ids, sets, np.array(labels)
-                key, ids, sets, labels = (head, part), [], [], []
+                    yield key, ids, values, np.array(labels)
+                key, ids, values, labels = (head, part), [], [], []
             ids.append(own)
-            sets.append(np.array(tokens.values.to_numpy()))
+            values.append(value)
             labels.append(label)
     if len(ids) > 1:
-        yield ids, sets, np.array(labels)
+        yield key, ids, values, np.array(labels)
 
 
-def linked(ids: list[int], sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join all texts of a group which are connected; texts with equal labels are already.
+def _near(k: int, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which texts behind the one at ``k`` may link with it, by sizes and sketches.
 
-    A sketch has one bit for each of 512 classes of shingles, set if the text has an odd number of
-    them. Each shingle that only one text has changes one bit at most, so sketches that differ in more
+    Each shingle that only one of two texts has changes one bit at most, so sketches that differ in more
     bits than the texts may differ in shingles rule a pair out.
     """
-    sizes = np.array([len(s) for s in sets])
-    sketches = np.packbits(np.stack([np.bincount(s & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
-                                     for s in sets]).astype(np.uint8), axis=1).view(np.uint64)
+    room = (sizes[k] + sizes[k + 1:]) // 7
+    differ = np.bitwise_count(sketches[k + 1:] ^ sketches[k]).sum(axis=1)
+    return (differ <= room) & (np.abs(sizes[k + 1:] - sizes[k]) <= room)
+
+
+def _bits(sketches: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
+
+
+def linked(ids: list[int], sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all texts of a group which are connected; texts with equal labels are already."""
+    sizes, sketches = np.array([len(s) for s in sets]), _bits([sketch(s) for s in sets])
     found = []
     for k in range(len(ids) - 1):
-        room = (sizes[k] + sizes[k + 1:]) // 7
-        differ = np.bitwise_count(sketches[k + 1:] ^ sketches[k]).sum(axis=1)
-        near = (differ <= room) & (np.abs(sizes[k + 1:] - sizes[k]) <= room)
-        for other in np.flatnonzero(near & (labels[k + 1:] != labels[k])) + k + 1:
+        for other in np.flatnonzero(_near(k, sizes, sketches) & (labels[k + 1:] != labels[k])) + k + 1:
             if labels[other] == labels[k]:
                 continue
             common = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
@@ -233,34 +248,44 @@ def linked(ids: list[int], sets: list[np.ndarray], labels: np.ndarray) -> list[t
     return found
 
 
-def link_groups(docs: DataFrame, members: DataFrame) -> DataFrame:
+def likely_members(members: DataFrame, measured: DataFrame) -> DataFrame:
+    """The ``members`` that may link with another one of their (``head``, ``part``), by sketches."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (head, part), ids, values, labels in _groups(batches, "measures"):
+            sizes, sketches = np.array([v["n_shingles"] for v in values]), _bits([v["sketch"] for v in values])
+            likely = np.zeros(len(ids), bool)
+            for k in range(len(ids) - 1):
+                near = _near(k, sizes, sketches) & (labels[k + 1:] != labels[k])
+                likely[k] |= near.any()
+                likely[k + 1:] |= near
+            kept = dict(zip(np.array(ids)[likely].tolist(), labels[likely].tolist()))
+            if kept:
+                yield pa.RecordBatch.from_pydict({
+                    "head": pa.array([head] * len(kept), pa.int64()), "part": pa.array([part] * len(kept), pa.int64()),
+                    "id": pa.array(kept.keys(), pa.int64()), "label": pa.array(kept.values(), pa.int64())})
+    known = measured.where("id is not null").select("id", F.struct("n_shingles", "sketch").alias("measures"))
+    return members.join(known, "id").repartition("head", "part").sortWithinPartitions("head", "part", "id").mapInArrow(
+        compare, "head long, part long, id long, label long")
+
+
+def link_groups(docs: DataFrame, members: DataFrame, measured: DataFrame) -> DataFrame:
     """Compare the texts of each (``head``, ``part``) and return links ``a, b``.
 
-    ``members`` has ``head, part, id, label``. Its texts are fetched from ``docs``.
+    ``members`` has ``head, part, id, label``. Texts are fetched from ``docs`` for those that sketches
+    leave over.
     """
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            sets = [shingler.shingles(t.as_py()).view(np.int64) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("places"), pa.array(sets, pa.list_(pa.int64()))],
-                names=["id", "places", "tokens"])
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            if found := linked(*group):
+        shingler = Shingler()
+        for _, ids, texts, labels in _groups(batches, "text"):
+            if found := linked(ids, [shingler.shingles(t) for t in texts], labels):
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    # A text is read once, however many groups it is in; it has fewer groups than segments.
-    members = saved(members.groupBy("id").agg(F.collect_list(F.struct("head", "part", "label")).alias("places")),
-                    "meeting-members")
+    members = saved(likely_members(members, measured), "likely-members")
     small = members.count() <= BROADCAST_TEXTS
-    texts = docs.join(F.broadcast(members) if small else members, "id").select("id", "places", "text")
-    sets = texts.mapInArrow(tokens, "id long, places array<struct<head:long,part:long,label:long>>, "
-                            "tokens array<long>").select("id", "tokens", F.inline("places"))
+    texts = docs.join(F.broadcast(members) if small else members, "id").select("head", "part", "id", "label", "text")
     # The head comes first, as most texts of a group that link at all link with it.
-    return sets.repartition("head", "part").sortWithinPartitions("head", "part", "id").mapInArrow(
+    return texts.repartition("head", "part").sortWithinPartitions("head", "part", "id").mapInArrow(
         link, "a long, b long")
 
 
@@ -273,19 +298,19 @@ def similar_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     """
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    met = saved(meeting_texts(rows), "meeting-texts")
-    pairs = met.where("head is not null").select("head", "id").distinct()
+    measured = saved(measured_texts(rows), "measured-texts")
+    pairs = saved(meeting_texts(rows, costly_shingles(measured)).distinct(), "meeting-texts")
     parts = pairs.groupBy("head").agg(F.ceil(F.count("*") / PART_MEMBERS).alias("parts"))
     heads = parts.select("head", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
                          F.col("head").alias("id"), F.col("head").alias("label"))
     members = pairs.join(parts, "head").select(
         "head", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"), "id", F.col("id").alias("label"), "parts")
-    links = saved(link_groups(rows, members.drop("parts").union(heads)), "links")
+    links = saved(link_groups(rows, members.drop("parts").union(heads), measured), "links")
     groups = connected_components(links)
     across = saved(_across_parts(members.where("parts > 1"), groups), "links-across-parts")
     if not across.isEmpty():
-        groups = connected_components(links.union(link_groups(rows, across)))
-    sizes = met.where("n_shingles is not null").select("id", "n_shingles")
+        groups = connected_components(links.union(link_groups(rows, across, measured)))
+    sizes = measured.where("id is not null").select("id", "n_shingles")
     return sizes.join(groups, "id", "left").select(
         F.col("id").cast(docs.schema[id_column].dataType).alias(id_column), "n_shingles",
         F.coalesce("component", "id").cast(docs.schema[id_column].dataType).alias("component_id"))

@@ -162,6 +162,13 @@ def test_similar_texts_equal_brute_force(docs, monkeypatch):
     assert jaccard_join.similar_texts(docs([]), "doc_id", "text").count() == 0
 
 
+def test_texts_are_looked_up_by_less_than_half_of_their_shingles():
+    none = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for size in (20, 100, 485, 3000):
+        tokens = jaccard_join.Shingler().shingles(" ".join(f"w{k}" for k in range(size + 4)))
+        assert len(tokens) == size and len(jaccard_join.signatures(tokens, *none)) <= 0.45 * size + 2
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     found = {r["id"]: r["component"] for r in connected_components(
