@@ -52,6 +52,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                                                 F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (raw.join(splits.select("file", "_split", "_first", "_before"), ["file", "_split"])
+    # Spark can't tell how many lines a gzip file has, and might broadcast the lines instead of their counts.
+    return (raw.join(F.broadcast(splits.select("file", "_split", "_first", "_before")), ["file", "_split"])
             .select("file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
                     "line"))

@@ -40,6 +40,17 @@ def test_blocked_gzip_is_split_and_keeps_its_lines(spark, tmp_path, monkeypatch,
     assert parts.select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.bgz").write_bytes(gzip_blocks(b"x\ny\n"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if Spark knew no table to be small
+    try:
+        plan = read_text_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_damaged_file_is_an_error(tmp_path):
     (tmp_path / "cut.bgz").write_bytes(gzip_blocks(b"some text\n" * 50_000)[:-40])
     with open(tmp_path / "cut.bgz", "rb") as file, pytest.raises(ValueError, match="cut off"):
