@@ -169,6 +169,13 @@ def test_texts_are_looked_up_by_less_than_half_of_their_shingles():
         assert len(tokens) == size and len(jaccard_join.signatures(tokens, *none)) <= 0.45 * size + 2
 
 
+def test_widespread_shingles_are_counted_in_all_texts(docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COUNTED_SHINGLES", 60)  # so that texts are counted in several lots
+    texts = docs([f"own{k} a b c d e" for k in range(300)]).coalesce(1).selectExpr("doc_id AS id", "text")
+    tokens, counts = jaccard_join.costly_shingles(jaccard_join.measured_texts(texts))
+    assert tokens.tolist() == jaccard_join.Shingler().shingles("a b c d e").tolist() and counts.tolist() == [300]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     found = {r["id"]: r["component"] for r in connected_components(
