@@ -6,8 +6,8 @@ quarter of each must share a shingle (prefix filtering), so a text is looked up
 texts of about its size. Very short texts may differ in one shingle only; they are found by their whole
 set and by the set without each single shingle.
 
-Texts that meet are compared in groups around the smallest id that they met: first by sketches of 64
-bytes, then those that are left exactly.
+Texts that meet are compared in groups around the smallest id that they met: first by sketches, which
+take a few bits for each shingle, then those that are left exactly.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ COSTLY_SHINGLES = 200_000
 PART_MEMBERS = 4096
 #: Up to this many ids are broadcast, with their groups, to fetch their texts.
 BROADCAST_TEXTS = 200_000
-#: Bits of the sketches that rule out most comparisons.
+#: Bits of the shortest sketches. Longer texts have longer ones, or theirs would all look alike.
 SKETCH_BITS = 512
 EMIT_ROWS = 1 << 20
 
@@ -110,8 +110,13 @@ def signatures(tokens: np.ndarray, costly: np.ndarray, counts: np.ndarray) -> np
 
 
 def sketch(tokens: np.ndarray) -> bytes:
-    """One bit for each of 512 classes of shingles, set if the text has an odd number of them."""
-    odd = np.bincount((tokens & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """One bit for each of 512 or more classes of shingles, set if the text has an odd number of them.
+
+    The number of classes is a power of two and at least twice that of the shingles. The two halves of a
+    sketch, one xor the other, are the sketch of half the length.
+    """
+    bits = max(SKETCH_BITS, 1 << (2 * len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -218,31 +223,48 @@ def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[tu
         yield key, ids, values, np.array(labels)
 
 
-def _near(k: int, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """Which texts behind the one at ``k`` may link with it, by sizes and sketches.
+class Sketches:
+    """The sizes and sketches of a group's texts, which rule out most of its pairs."""
 
-    Each shingle that only one of two texts has changes one bit at most, so sketches that differ in more
-    bits than the texts may differ in shingles rule a pair out.
-    """
-    room = (sizes[k] + sizes[k + 1:]) // 7
-    differ = np.bitwise_count(sketches[k + 1:] ^ sketches[k]).sum(axis=1)
-    return (differ <= room) & (np.abs(sizes[k + 1:] - sizes[k]) <= room)
+    def __init__(self, sizes: list[int], sketches: list[bytes]) -> None:
+        self.sizes, self.lengths = np.array(sizes), np.array([len(s) for s in sketches])
+        #: For each length the rows of texts that have such a sketch or one twice as long, and these sketches.
+        self.levels = {}
+        for length in np.unique(self.lengths):
+            rows = np.full(len(sketches), -1)
+            own, longer = np.flatnonzero(self.lengths == length), np.flatnonzero(self.lengths == 2 * length)
+            rows[own], rows[longer] = np.arange(len(own)), np.arange(len(longer)) + len(own)
+            bits, halves = (np.frombuffer(b"".join(sketches[k] for k in some), np.uint64) for some in (own, longer))
+            halves = halves.reshape(len(longer), 2, -1) if len(longer) else np.empty((0, 2, length // 8), np.uint64)
+            self.levels[length] = rows, np.concatenate([bits.reshape(len(own), -1), halves[:, 0] ^ halves[:, 1]])
 
+    def near(self, k: int, other: np.ndarray) -> np.ndarray:
+        """Which texts behind the one at ``k``, of those marked in ``other``, may link with it.
 
-def _bits(sketches: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
+        Each shingle that only one of two texts has changes one bit at most, so sketches that differ in more
+        bits than the texts may differ in shingles rule a pair out. Partners' sketches are of the same length,
+        or one is twice as long.
+        """
+        room = (self.sizes[k] + self.sizes[k + 1:]) // 7
+        near = other & (np.abs(self.sizes[k + 1:] - self.sizes[k]) <= room)
+        shorter = np.minimum(self.lengths[k + 1:], self.lengths[k])
+        for length in (self.lengths[k] // 2, self.lengths[k]):
+            some = np.flatnonzero(near & (shorter == length))
+            if len(some):
+                rows, bits = self.levels[length]
+                near[some] = np.bitwise_count(bits[rows[some + k + 1]] ^ bits[rows[k]]).sum(axis=1) <= room[some]
+        return near
 
 
 def linked(ids: list[int], sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
     """Links that join all texts of a group which are connected; texts with equal labels are already."""
-    sizes, sketches = np.array([len(s) for s in sets]), _bits([sketch(s) for s in sets])
-    found = []
+    sketches, found = Sketches([len(s) for s in sets], [sketch(s) for s in sets]), []
     for k in range(len(ids) - 1):
-        for other in np.flatnonzero(_near(k, sizes, sketches) & (labels[k + 1:] != labels[k])) + k + 1:
+        for other in np.flatnonzero(sketches.near(k, labels[k + 1:] != labels[k])) + k + 1:
             if labels[other] == labels[k]:
                 continue
             common = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
-            if 7 * common >= 3 * (sizes[k] + sizes[other]):
+            if 7 * common >= 3 * (len(sets[k]) + len(sets[other])):
                 found.append((ids[k], ids[other]))
                 labels[labels == labels[other]] = labels[k]
     return found
@@ -252,10 +274,10 @@ def likely_members(members: DataFrame, measured: DataFrame) -> DataFrame:
     """The ``members`` that may link with another one of their (``head``, ``part``), by sketches."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (head, part), ids, values, labels in _groups(batches, "measures"):
-            sizes, sketches = np.array([v["n_shingles"] for v in values]), _bits([v["sketch"] for v in values])
+            sketches = Sketches([v["n_shingles"] for v in values], [v["sketch"] for v in values])
             likely = np.zeros(len(ids), bool)
             for k in range(len(ids) - 1):
-                near = _near(k, sizes, sketches) & (labels[k + 1:] != labels[k])
+                near = sketches.near(k, labels[k + 1:] != labels[k])
                 likely[k] |= near.any()
                 likely[k + 1:] |= near
             kept = dict(zip(np.array(ids)[likely].tolist(), labels[likely].tolist()))

@@ -176,6 +176,18 @@ def test_widespread_shingles_are_counted_in_all_texts(docs, monkeypatch):
     assert tokens.tolist() == jaccard_join.Shingler().shingles("a b c d e").tolist() and counts.tolist() == [300]
 
 
+def test_only_long_texts_that_may_link_are_fetched(docs):
+    rng = random.Random(9)
+    texts = [" ".join(["one passage that all share", *[f"{t}own{k}" for k in range(1500 + 40 * t)]]) for t in range(12)]
+    # Sketches double in length at 1,024 shingles; these near copies are on both sides of that.
+    base = [f"w{k}" for k in range(1045)]
+    texts += [changed(rng, base[:size], 3) for size in (1010, 1026, 1029, 1045)]
+    rows = docs(texts).selectExpr("doc_id AS id", "text")
+    members = rows.selectExpr("0L AS head", "0L AS part", "id", "id AS label")
+    likely = jaccard_join.likely_members(members, jaccard_join.measured_texts(rows)).collect()
+    assert sorted(r["id"] for r in likely) == [12, 13, 14, 15]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     found = {r["id"]: r["component"] for r in connected_components(
