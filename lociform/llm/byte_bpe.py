@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -31,7 +32,9 @@ BYTES_AT_ONCE = 1 << 20
 #: Pieces whose tokens a worker keeps, and the longest piece that it keeps.
 KEPT_PIECES, KEPT_BYTES = 300_000, 64
 #: The rank of two neighbours that form no token.
-NO_TOKEN = 1 << 40
+NO_TOKEN = (1 << 31) - 1
+#: Pieces up to these lengths are merged side by side, so many at once; longer ones alone.
+WIDTHS, PIECES_AT_ONCE = (8, 16, 32, KEPT_BYTES), 1 << 15
 
 #: Classes of characters.
 LETTER, NUMBER, SIGN, SPACE = range(4)
@@ -145,16 +148,18 @@ class ByteEncoder:
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.binary())
         self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.of_byte = np.array([self.ranks[bytes([k])] for k in range(256)], np.int32)
+        # All ways to make a token of two, as one number for each pair, and the tokens that they make.
+        pairs = sorted((self.ranks[token[:k]] * len(tokens) + self.ranks[token[k:]], rank)
+                       for token, rank in self.ranks.items() for k in range(1, len(token))
+                       if token[:k] in self.ranks and token[k:] in self.ranks)
+        self.pairs, self.made = np.array([(-1, NO_TOKEN), *pairs], np.int64).T.copy()
         #: The ids of pieces, as bytes.
         self.known: dict[bytes, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the two neighbours that form the token of lowest rank, leftmost first, while there are any."""
         n, ranks = len(piece), self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        if n <= KEPT_BYTES:
-            return self._merge_short(piece)
         ends, before = [*range(1, n + 1), 0], [*range(-1, n)]
         agenda = [(ranks[piece[k:k + 2]], k, k + 2) for k in range(n - 1) if piece[k:k + 2] in ranks]
         heapify(agenda)
@@ -173,19 +178,45 @@ class ByteEncoder:
             start = ends[start]
         return out
 
-    def _merge_short(self, piece: bytes) -> list[int]:
-        """The same without an agenda, which pays only for long pieces."""
-        parts, rank_of = [piece[k:k + 1] for k in range(len(piece))], self.ranks.get
-        ranks = [*[rank_of(piece[k:k + 2], NO_TOKEN) for k in range(len(piece) - 1)], NO_TOKEN]
-        while (best := min(ranks)) != NO_TOKEN:
-            k = ranks.index(best)
-            parts[k] += parts.pop(k + 1)
-            del ranks[k]
-            if k + 1 < len(parts):
-                ranks[k] = rank_of(parts[k] + parts[k + 1], NO_TOKEN)
-            if k:
-                ranks[k - 1] = rank_of(parts[k - 1] + parts[k], NO_TOKEN)
-        return [self.ranks[part] for part in parts]
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The tokens that pairs of tokens form."""
+        pair = left.astype(np.int64) * len(self.sizes) + right
+        at = np.searchsorted(self.pairs, pair, side="right") - 1
+        return np.where(self.pairs[at] == pair, self.made[at], NO_TOKEN)
+
+    def merge_together(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """``merge`` for many pieces of 2 to ``width`` bytes: in each step every piece joins two neighbours.
+
+        The ids of a piece are returned as bytes.
+        """
+        sizes = np.array([len(piece) for piece in pieces])
+        rows = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8).reshape(-1, width)
+        ids, place = self.of_byte[rows], np.arange(width)
+        there = place < sizes[:, None]
+        ranks = np.full(rows.shape, NO_TOKEN, np.int32)
+        ranks[:, :-1][there[:, 1:]] = self._rank(ids[:, :-1][there[:, 1:]], ids[:, 1:][there[:, 1:]])
+        # Where the neighbours of each token start. A column more takes what is written beyond the ends.
+        after = np.tile(np.minimum(place + 1, width), (len(pieces), 1))
+        before = np.tile(np.arange(-1, width), (len(pieces), 1))
+        active = np.arange(len(pieces))
+        while True:
+            at = ranks[active].argmin(axis=1)
+            best = ranks[active, at]
+            some = best != NO_TOKEN
+            active, at, best = active[some], at[some], best[some]
+            if not len(active):
+                break
+            joined = after[active, at]
+            follower, leader = after[active, joined], before[active, at]
+            ids[active, at], there[active, joined], ranks[active, joined] = best, False, NO_TOKEN
+            after[active, at], before[active, follower] = follower, at
+            ranks[active, at] = NO_TOKEN
+            some = follower < sizes[active]
+            ranks[active[some], at[some]] = self._rank(best[some], ids[active[some], follower[some]])
+            some = leader >= 0
+            ranks[active[some], leader[some]] = self._rank(ids[active[some], leader[some]], best[some])
+        data, ends = ids[there].tobytes(), (4 * np.cumsum(there.sum(axis=1))).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode(self, texts: pa.StringArray) -> pa.StructArray:
         """``ids`` and ``offsets`` of every text; a token's offset is its first byte in the UTF-8 text."""
@@ -207,7 +238,7 @@ class ByteEncoder:
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)])
         distinct = pieces.dictionary_encode()
-        found = [self._merged(piece) for piece in distinct.dictionary.to_pylist()]
+        found = self._merged(distinct.dictionary.to_pylist())
         merged = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32) // 4,
                                           pa.array(np.frombuffer(b"".join(found), np.int32)))
         tokens = merged.take(distinct.indices)
@@ -219,15 +250,25 @@ class ByteEncoder:
             [pa.ListArray.from_arrays(rows.astype(np.int32), pa.array(values, pa.int32()))
              for values in (ids, offsets.astype(np.int32))], names=["ids", "offsets"], mask=texts.is_null())
 
-    def _merged(self, piece: bytes) -> bytes:
-        ids = self.known.get(piece)
-        if ids is None:
-            ids = array("i", self.merge(piece)).tobytes()
-            if len(piece) <= KEPT_BYTES:
-                if len(self.known) >= KEPT_PIECES:
-                    self.known.clear()
-                self.known[piece] = ids
-        return ids
+    def _merged(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each of some distinct pieces, as bytes."""
+        found = list(map(self.known.get, pieces))
+        unseen, short = {}, {width: [] for width in WIDTHS}
+        for piece in [piece for piece, ids in zip(pieces, found) if ids is None]:
+            if (rank := self.ranks.get(piece)) is not None:
+                unseen[piece] = rank.to_bytes(4, sys.byteorder)
+            elif len(piece) > KEPT_BYTES:
+                unseen[piece] = array("i", self.merge(piece)).tobytes()
+            else:
+                short[next(width for width in WIDTHS if len(piece) <= width)].append(piece)
+        for width, pieces_of_width in short.items():
+            for k in range(0, len(pieces_of_width), PIECES_AT_ONCE):
+                some = pieces_of_width[k:k + PIECES_AT_ONCE]
+                unseen.update(zip(some, self.merge_together(some, width)))
+        if len(self.known) + len(unseen) > KEPT_PIECES:
+            self.known.clear()
+        self.known.update((piece, ids) for piece, ids in unseen.items() if len(piece) <= KEPT_BYTES)
+        return [unseen[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
 
     def decode(self, tokens: pa.StructArray) -> pa.BinaryArray:
         """The bytes that the tokens of every row stand for; the offsets tell where they begin and end."""

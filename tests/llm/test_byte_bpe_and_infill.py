@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -49,6 +50,15 @@ def test_ids_equal_the_library_and_offsets_lead_to_the_tokens(ranks, library, mo
     assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
 
 
+def test_pieces_merged_together_equal_those_merged_alone(ranks):
+    rng, encoder = random.Random(10), byte_bpe.ByteEncoder(ranks)
+    for width in byte_bpe.WIDTHS:
+        pieces = [bytes(rng.choice(b"aaabcdeinrst \xc3\xa9\0") for _ in range(rng.randint(2, width))) for _ in range(3000)]
+        pieces = [piece for piece in pieces if piece not in encoder.ranks]
+        for piece, ids in zip(pieces, encoder.merge_together(pieces, width), strict=True):
+            assert np.frombuffer(ids, np.int32).tolist() == encoder.merge(piece)
+
+
 def test_columns_encode_whole_texts_and_slices_decode(docs, ranks, library):
     texts = [*odd_texts(random.Random(6), 300), "word's end " * 100_000, "same", "same"]
     tokens = F.col("t")
