@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +35,12 @@ BROADCAST_TEXTS = 200_000
 SKETCH_BITS = 512
 EMIT_ROWS = 1 << 20
 
+#: Bytes of a text that are hashed together.
+HASHED_BYTES = 1 << 16
+
 PRIME, MULTIPLIER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-KEPT_WORDS = 1_000_000
+#: For each byte whether it is part of a word.
+IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -46,25 +49,38 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def word_codes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word of ``text``, in order: A-Z in lower case, words split at white space.
+
+    A word's hash is the sum of one number for each of its bytes and their places, so no words are kept.
+    """
+    raw = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
+    inside = IN_WORD[raw]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    letters, starts = raw[inside], np.flatnonzero(first[inside])
+    codes = np.zeros(len(starts), np.uint64)
+    for low in range(0, len(letters), HASHED_BYTES):
+        some = letters[low:low + HASHED_BYTES]
+        # The words that these bytes belong to; the first and last one may go on in other blocks.
+        begin, end = np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, low + len(some))
+        at = np.maximum(starts[begin:end] - low, 0)
+        place = np.arange(low, low + len(some)) - np.repeat(starts[begin:end], np.diff(at, append=len(some)))
+        codes[begin:end] += np.add.reduceat(_mix((place << 8 | some).astype(np.uint64) + PRIME), at)
+    return codes
+
+
 class Shingler:
     """Turns texts into sorted arrays of 64-bit shingle hashes."""
 
-    def __init__(self) -> None:
-        self.known: dict[bytes, int] = {}
-
     def shingles(self, text: str | None) -> np.ndarray:
         """The distinct shingles of ``text``: A-Z in lower case, words split at white space.
 
         A text with fewer than five words has one shingle; one without words has none.
         """
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
-        if unseen := set(words).difference(self.known):
-            if len(self.known) > KEPT_WORDS:
-                self.known, unseen = {}, set(words)
-            self.known.update((w, xxhash.xxh3_64_intdigest(w)) for w in unseen)
-        codes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+        codes = word_codes(text or "")
+        if not len(codes):
+            return codes
         n = min(SHINGLE, len(codes))
         sums = np.full(len(codes) - n + 1, n, np.uint64)
         for k in range(n):
@@ -72,6 +88,15 @@ class Shingler:
         return np.unique(_mix(sums))
 
 
+def repeated(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values found at least three times in ``tokens``, which is sorted in place, and their counts."""
+    tokens.sort()
+    # Between the places of two such values there is always one that is not marked.
+    edges = np.flatnonzero(np.diff(tokens[2:] == tokens[:-2], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    return tokens[starts], ends - starts + 2
+
+
 def band_starts(longest: int = 1 << 31) -> np.ndarray:
     """First sizes of the bands. Partners are in one band or in neighbouring ones."""
     starts = [1, 4]
@@ -129,11 +154,12 @@ def measured_texts(docs: DataFrame) -> DataFrame:
         shingler, held, size = Shingler(), [], 0
 
         def widespread() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            found, n = found[n >= 3].view(np.int64), n[n >= 3]
+            tokens = np.concatenate(held)
+            held.clear()
+            found, n = repeated(tokens)
             return pa.RecordBatch.from_arrays(
                 [pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.binary()),
-                 pa.array(found), pa.array(n)], names=names)
+                 pa.array(found.view(np.int64)), pa.array(n)], names=names)
         names = ["id", "n_shingles", "sketch", "token", "n"]
         for batch in batches:
             sizes, sketches = [], []
@@ -145,7 +171,7 @@ def measured_texts(docs: DataFrame) -> DataFrame:
                 size += len(tokens)
                 if size >= COUNTED_SHINGLES:
                     yield widespread()
-                    held, size = [], 0
+                    size = 0
             none = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), none, none], names=names)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -176,6 +177,26 @@ def test_widespread_shingles_are_counted_in_all_texts(docs, monkeypatch):
     assert tokens.tolist() == jaccard_join.Shingler().shingles("a b c d e").tolist() and counts.tolist() == [300]
 
 
+def test_words_are_hashed_without_keeping_them():
+    shingler = jaccard_join.Shingler()
+    shingler.shingles("first text of all")
+    tracemalloc.start()
+    for t in range(100):
+        shingler.shingles(" ".join(f"{t}word{k}" for k in range(500)))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1 << 20
+
+
+def test_words_have_the_same_hash_wherever_blocks_of_bytes_end(monkeypatch):
+    words = ["a", "ab", "ba", "é" * 9, "x" * 40, "abc", "a"]
+    whole = [jaccard_join.word_codes(w)[0] for w in words]
+    assert len(set(whole)) == len(set(words))
+    for size in (1, 5, 7, 1 << 16):
+        monkeypatch.setattr(jaccard_join, "HASHED_BYTES", size)
+        assert jaccard_join.word_codes("\n " + " \t".join(words).upper().replace("É", "é") + "\r").tolist() == whole
+
+
 def test_only_long_texts_that_may_link_are_fetched(docs):
     rng = random.Random(9)
     texts = [" ".join(["one passage that all share", *[f"{t}own{k}" for k in range(1500 + 40 * t)]]) for t in range(12)]
