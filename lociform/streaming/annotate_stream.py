@@ -30,6 +30,14 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int =
             .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
 
 
+def spread_lines(batch: DataFrame) -> DataFrame:
+    """The lines of a micro-batch dealt out evenly, as a large file that has landed may be a single row group.
+
+    Copies of a line stay together, so that dropping them needs no other shuffle.
+    """
+    return batch.repartition("file", "line_no")
+
+
 def lines_not_in(lines: DataFrame, path: str, batch_id: int) -> DataFrame:
     """The distinct ``lines`` of which no batch but ``batch_id`` has left rows below ``path``.
 
@@ -46,7 +54,7 @@ def lines_not_in(lines: DataFrame, path: str, batch_id: int) -> DataFrame:
 
 def _annotate_batch(sources: Sequence[Source], out_path: str, genome: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread_lines(batch).persist()
         try:
             alleles = keyed_sample_alleles(lines_not_in(batch, out_path, batch_id))
             annotated = annotate_many(batch.sparkSession, alleles, sources, genome)

@@ -34,7 +34,7 @@ from lociform.plans.vcf_sources import POPV4_COLUMNS, popv4_rows
 from lociform.sinks.database import DatabaseInfo, manifest_schema, read_manifest, write_manifest
 from lociform.sinks.files import exists
 from lociform.sources.lines import select_files
-from lociform.streaming.annotate_stream import lines_not_in, read_line_stream
+from lociform.streaming.annotate_stream import lines_not_in, read_line_stream, spread_lines
 
 COHORTS = ("exomes", "genomes")
 #: Positions that are merged and rewritten together.
@@ -46,14 +46,15 @@ def _upsert_batch(out_dir: str):
     staging, rejects, database = f"{out_dir}/staging", f"{out_dir}/rejects", f"{out_dir}/database"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread_lines(batch).persist()
         try:
             keyed, bad = popv4_rows(select_files(batch, r"^popv4_(exomes|genomes)_"))
             lines_not_in(bad, rejects, batch_id).write.mode("overwrite").parquet(
                 f"{rejects}/batch_id={batch_id}")
             winners = keep_first(keyed.select(*POPV4_COLUMNS, *ORDER), ["cohort", *KEY_COLUMNS], ORDER)
             winners = winners.withColumn("_part", F.floor(F.col("_pos") / PART_BASES).cast("int"))
-            (winners.write.mode("overwrite").option("compression", "zstd")
+            # Without this each task would write a small file for every part of the genome.
+            (winners.hint("rebalance", *PART).write.mode("overwrite").option("compression", "zstd")
              .partitionBy(*PART).parquet(f"{staging}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
