@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,21 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, limit: str = "4m") -> Iterator[None]:
+    """Hand Python workers at most ``limit`` bytes of rows at once, in jobs that run within the block.
+
+    By default a batch of long texts takes up to 64 MB, several times over in Spark and in the worker.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def words(text: Column) -> Column:
     """The words of ``text``, split at white space; none for null or blank texts."""
     trimmed = F.btrim(text, F.lit(SPACES))

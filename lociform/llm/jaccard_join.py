@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lociform.llm.common import read_table, saved
+from lociform.llm.common import read_table, saved, small_batches
 from lociform.llm.components import connected_components
 
 SHINGLE = 5
@@ -344,6 +344,11 @@ def similar_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     text, or one without words, has no shingles and no links. Ids are whole numbers; rows without one
     are left out, and of rows that repeat an id each is returned, with the links of all of them.
     """
+    with small_batches(docs.sparkSession):
+        return _similar_texts(docs, id_column, text_column)
+
+
+def _similar_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     measured = saved(measured_texts(rows), "measured-texts")
