@@ -66,3 +66,20 @@ def test_frequency_stream_survives_restarts(spark, tmp_path):
     assert same(rejects, spark.read.parquet(f"{out}/rejects"))
     files = verify_manifest(spark, f"{out}/database/cohort=exomes").collect()
     assert len(files) == 2 and all(f["verified"] for f in files)
+
+
+def test_frequency_stream_spreads_lines_and_stages_one_file_for_each_part(spark, tmp_path):
+    records = [f"chr1\t{pos}\t.\tA\tC\t.\tPASS\tAF=0.5" for pos in range(1, 401)]
+    out, landing = str(tmp_path / "out"), str(tmp_path / "landing")
+    lines_of(spark, "popv4_exomes_chr1_1.vcf", records).coalesce(1).write.parquet(f"{landing}/0")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as with much data, where all tasks have rows
+    try:
+        spread = annotate_stream.spread_lines(spark.read.parquet(f"{landing}/0"))
+        assert spread.selectExpr("spark_partition_id() AS task").distinct().count() > 4
+        popv4_stream.start_popv4_stream(spark, f"{landing}/*", out).awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    staged = spark.read.parquet(f"{out}/staging")
+    assert staged.count() == 400 and len(staged.inputFiles()) == 1
