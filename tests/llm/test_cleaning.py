@@ -44,6 +44,12 @@ def test_host_verdict_drops_failing_hosts_and_keeps_columns(docs, spark):
     assert quality.keep_good_documents(table.limit(0)).count() == 0
 
 
+def test_quality_rules_leave_texts_where_they_are(docs):
+    kept = quality.keep_good_documents(docs(["one two", None]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_prior_shrinks_small_hosts():
     alpha, beta = quality.beta_prior(n=1000, hosts=10, failed=100, squares=30.0)
     assert 0.09 < alpha / (alpha + beta) < 0.11
