@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lociform.functions.contig import normalize_contig
+from lociform.session import stored
 
 BLOCK_LINES = 20_000
 DEFAULT_TILE = 10_000
@@ -63,7 +64,8 @@ def genome_window_tiles(lines: DataFrame, tile: int = DEFAULT_TILE, flank: int =
     instead of joins between neighbouring tiles.  A tile holds at most
     ``tile + 2 * flank`` bases, so no group grows with the genome.
     """
-    g = genome_lines(lines).withColumn("_len", F.length("bases").cast("long"))
+    # Stored, as the tiles and the contig lengths both need the offsets.
+    g = stored(genome_lines(lines), "genome-lines").withColumn("_len", F.length("bases").cast("long"))
     lo = F.greatest(F.floor((F.col("offset") - flank) / tile), F.lit(0))
     hi = F.floor((F.col("offset") + F.col("_len") - 1 + flank) / tile)
     pieces = (g.withColumn("tile", F.explode(F.sequence(lo, hi)))

@@ -9,6 +9,7 @@ from lociform.operators.intervals import expand_intervals
 from lociform.operators.liftover import lift
 from lociform.operators.reference import check_reference, extended_tiles, left_align
 from lociform.plans.annotate import annotate_by_region
+from lociform.sources.fasta import genome_window_tiles
 from lociform.sources.vcf import InfoField, extract_info, split_alleles, vcf_records
 
 
@@ -255,3 +256,12 @@ def test_left_align_continues_through_long_repeats(spark):
     # Deleting one CA unit anywhere in the repeat gives the same sequence; leftmost is its start.
     assert (r.norm_pos, r.norm_ref, r.norm_alt) == (len(left), "GCA", "G")
     assert (r._pos, r._del, r._ins) == (len(left), 2, "")
+
+
+def test_genome_tiles_find_the_place_of_each_line_once(spark):
+    lines = spark.createDataFrame([("g.fa", 1, ">chr1"), ("g.fa", 2, "ACGT"), ("g.fa", 3, "TTA")],
+                                  "file string, line_no long, line string")
+    tiles = genome_window_tiles(lines, 4, 1)
+    # Places are found with window functions, whose result is read from storage here.
+    assert "Window" not in tiles._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, tiles.collect())) == [("1", 0, 0, "ACGTT", 7), ("1", 1, 3, "TTTA", 7)]
